@@ -150,3 +150,8 @@ def join_names(*parts) -> Column:
 def rejected(c, parsed: Column) -> Column:
     """True when a non-missing source text failed to parse."""
     return is_present(c) & parsed.isNull()
+
+
+def ntz_literal(moment) -> Column:
+    """A zoneless timestamp literal of a wall-clock datetime (any tzinfo is ignored)."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

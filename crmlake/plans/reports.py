@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crmlake.functions.clean import ntz_literal
 from crmlake.plans.entities import (
     ACTIVITY_COLUMNS,
     COMPANY_COLUMNS,
@@ -275,7 +276,7 @@ def stale_deals(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime
                 min_touches: int = 5, idle_days: int = 7) -> DataFrame:
     """Open deals with few touches whose last contact is over ``idle_days`` before ``as_of``."""
     df = _deals_with_patterns(Warehouse(spark, root))
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz_literal(as_of)
     cutoff = F.timestamp_add("DAY", F.lit(-idle_days), as_of_col)
     stale = df.where(
         (F.col("stage_semantic_id") == OPEN)

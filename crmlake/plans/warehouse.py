@@ -8,13 +8,15 @@ columns it needs so the scan reads only those source fields.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.operators.stubs import missing_parents, stub_rows, with_stubs
 from crmlake.plans import dictionaries as D
-from crmlake.plans.entities import load_entity
-from crmlake.sources.landed import read_table
+from crmlake.plans.entities import load_entity, normalize
+from crmlake.sources.landed import RECORD_TABLES, read_table
 from crmlake.sources.pages import read_pages
 
 # Manager id columns of each typed table.
@@ -111,3 +113,25 @@ class Warehouse:
 
     def contacts_with_stubs(self, columns: list[str] | None = None) -> DataFrame:
         return with_stubs(self.contacts(columns), self.contact_stubs())
+
+
+class FilteredWarehouse(Warehouse):
+    """The warehouse built from a subset of the landed rows.
+
+    ``keep(df, table_name)`` filters each landed table (records, pages,
+    transcripts) before anything is derived from it, e.g. rows landed
+    before a moment, or versions modified up to a moment.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: Callable[[DataFrame, str], DataFrame]):
+        super().__init__(spark, root)
+        self.keep = keep
+
+    def table(self, name: str) -> DataFrame:
+        return self.keep(super().table(name), name)
+
+    def entity(self, entity: str, columns: list[str] | None = None) -> DataFrame:
+        return normalize(self.table(RECORD_TABLES[entity]), entity, columns)
+
+    def pages(self) -> DataFrame:
+        return self.keep(super().pages(), "crm_pages")
