@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 ORDER_COL = "_version"
 
 
-def latest_versions(df: DataFrame, key: str | list[str], order: str | Column = ORDER_COL) -> DataFrame:
+def latest_versions(df: DataFrame, key: str | list[str], order: str | Column = ORDER_COL,
+                    keep_order: bool = False) -> DataFrame:
     """One row per key: the row whose ``order`` struct is greatest.
 
     ``order`` must be a struct whose fields, compared left to right, rank
-    versions; it is dropped from the result.
+    versions; it is dropped from the result unless ``keep_order`` is set.
     """
     keys = [key] if isinstance(key, str) else list(key)
     order_col = F.col(order) if isinstance(order, str) else order
     order_name = order if isinstance(order, str) else None
-    values = [c for c in df.columns if c not in keys and c != order_name]
+    values = [c for c in df.columns if c not in keys and (keep_order or c != order_name)]
     if not values:
         return df.select(*keys).distinct()
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*values), order_col).alias("_latest"))
