@@ -62,9 +62,14 @@ def blank_to_null(c) -> Column:
 
 
 def clean_integer(c) -> Column:
-    """Integer from text: decimal or exponent, truncated toward zero; else NULL."""
+    """Integer from text: decimal or exponent, truncated toward zero; else NULL.
+
+    Plain integer text takes the strict cast; only the rest (fractions,
+    exponents, junk) goes through the regex guard and the double parse.
+    """
     c = _col(c)
-    return F.when(c.rlike(NUMBER_RE), strip(c).try_cast("double").try_cast("bigint"))
+    slow = F.when(c.rlike(NUMBER_RE), strip(c).try_cast("double").try_cast("bigint"))
+    return F.coalesce(c.try_cast("bigint"), slow)
 
 
 def clean_amount(c, scale: str = "decimal(18,2)") -> Column:
@@ -80,18 +85,23 @@ def clean_id(c) -> Column:
 
 
 def wall_clock(c) -> Column:
-    """ISO-8601 text as a zoneless timestamp of its own wall-clock time."""
+    """ISO-8601 text as a zoneless timestamp of its own wall-clock time.
+
+    The regex only guards the format; the ``timestamp_ntz`` cast parses the
+    text and drops an explicit offset, keeping the wall-clock time.
+    """
     c = _col(c)
-    day = F.regexp_extract(c, ISO_RE, 1)
-    tod = F.regexp_extract(c, ISO_RE, 2)
-    local = F.when(tod == "", day).otherwise(F.concat_ws(" ", day, tod))
-    return F.when(c.rlike(ISO_RE), local.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(ISO_RE), c.try_cast("timestamp_ntz"))
+
+
+# The offset at the end of an ISO time of day (not the day part of a bare date).
+OFFSET_RE = r"[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?(Z|[+-]\d{2}(?::?\d{2})?)$"
 
 
 def offset_minutes(c) -> Column:
     """Offset of an ISO time in minutes east of UTC; the portal zone when absent."""
     c = _col(c)
-    off = F.regexp_extract(c, ISO_RE, 3)
+    off = F.regexp_extract(c, OFFSET_RE, 1)
     sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     digits = F.regexp_replace(F.substring(off, 2, 5), ":", "")
     hours = F.substring(digits, 1, 2).try_cast("int")

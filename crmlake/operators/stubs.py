@@ -13,16 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def referenced_ids(refs: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Distinct non-NULL, non-zero ids used by the given (table, column) pairs."""
-    parts = [df.select(F.col(col).cast("bigint").alias("id")) for df, col in refs]
+def referenced_ids(refs: list[tuple[DataFrame, str | list[str]]]) -> DataFrame:
+    """Distinct non-NULL, non-zero ids used by the given (table, column or columns) pairs.
+
+    Several columns of one table are read in one pass (``explode`` of an
+    array of the columns), so each table is scanned once.
+    """
+    parts = []
+    for df, cols in refs:
+        cols = [cols] if isinstance(cols, str) else list(cols)
+        ref = F.col(cols[0]) if len(cols) == 1 else F.explode(F.array(*[F.col(c).cast("bigint") for c in cols]))
+        parts.append(df.select(ref.alias("id")).select(F.col("id").cast("bigint").alias("id")))
     ids = parts[0]
     for p in parts[1:]:
         ids = ids.unionByName(p)
     return ids.where(F.col("id").isNotNull() & (F.col("id") != 0)).distinct()
 
 
-def missing_parents(refs: list[tuple[DataFrame, str]], parents: DataFrame, key: str = "id") -> DataFrame:
+def missing_parents(refs: list[tuple[DataFrame, str | list[str]]], parents: DataFrame, key: str = "id") -> DataFrame:
     """Referenced ids that no parent row has (one row each)."""
     return referenced_ids(refs).join(parents.select(F.col(key).alias("id")), "id", "left_anti")
 
@@ -32,7 +40,13 @@ def stub_rows(ids: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return ids.select("id", *[expr.alias(name) for name, expr in columns.items()])
 
 
-def with_stubs(real: DataFrame, stubs: DataFrame) -> DataFrame:
-    """Real rows plus placeholders; a placeholder never replaces a real row."""
-    stubs = stubs.join(real.select("id"), "id", "left_anti")
+def with_stubs(real: DataFrame, stubs: DataFrame, stubs_are_missing: bool = False) -> DataFrame:
+    """Real rows plus placeholders; a placeholder never replaces a real row.
+
+    Set ``stubs_are_missing`` when the placeholders were built from ids
+    absent from ``real`` (as :func:`missing_parents` does), which makes the
+    guarding anti join redundant.
+    """
+    if not stubs_are_missing:
+        stubs = stubs.join(real.select("id"), "id", "left_anti")
     return real.unionByName(stubs, allowMissingColumns=True)

@@ -71,12 +71,8 @@ class Warehouse:
         return D.stages(pages, D.categories(pages))
 
     # -- placeholders ----------------------------------------------------------------
-    def manager_refs(self) -> list[tuple[DataFrame, str]]:
-        refs = []
-        for entity, cols in MANAGER_REFS.items():
-            df = self.entity(entity, cols)
-            refs.extend((df, c) for c in cols)
-        return refs
+    def manager_refs(self) -> list[tuple[DataFrame, list[str]]]:
+        return [(self.entity(entity, cols), cols) for entity, cols in MANAGER_REFS.items()]
 
     def manager_stubs(self) -> DataFrame:
         ids = missing_parents(self.manager_refs(), self.users())
@@ -106,13 +102,13 @@ class Warehouse:
 
     def managers(self) -> DataFrame:
         """Staff list plus placeholder managers for every unknown referenced id."""
-        return with_stubs(self.users(), self.manager_stubs())
+        return with_stubs(self.users(), self.manager_stubs(), stubs_are_missing=True)
 
     def companies_with_stubs(self, columns: list[str] | None = None) -> DataFrame:
-        return with_stubs(self.companies(columns), self.company_stubs())
+        return with_stubs(self.companies(columns), self.company_stubs(), stubs_are_missing=True)
 
     def contacts_with_stubs(self, columns: list[str] | None = None) -> DataFrame:
-        return with_stubs(self.contacts(columns), self.contact_stubs())
+        return with_stubs(self.contacts(columns), self.contact_stubs(), stubs_are_missing=True)
 
 
 class FilteredWarehouse(Warehouse):
