@@ -23,9 +23,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "crmlake", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(master: str = "local[*]", app: str = "crmlake", shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create a session for local runs and tests, with the UI server off."""
     builder = SparkSession.builder.master(master).appName(app)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     builder = builder.config("spark.ui.enabled", "false")
     builder = builder.config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -49,16 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     machine), a fresh folder is created and registered; on a cluster the
     setting is required, because a machine-local folder is not shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="crmlake-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="crmlake-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
