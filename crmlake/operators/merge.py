@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from crmlake.operators.versions import latest_versions
 
-MATCH = "_in_batch"
+MATCH = "__in_batch"
 
 
 def keyed_upsert(target: DataFrame, batch: DataFrame, key: str, order: Column | None = None) -> DataFrame:
@@ -26,28 +26,28 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, key: str, order: Column |
     nothing.  Columns absent from the batch keep their stored values.
     """
     if order is not None:
-        batch = latest_versions(batch.withColumn("_o", order), key, "_o").drop("_o")
+        batch = latest_versions(batch.withColumn("__order", order), key, "__order")
     cols = [c for c in batch.columns if c != key]
-    t = target.select(key, *[F.col(c).alias(f"_t_{c}") for c in target.columns if c != key],
-                      (order.alias("_t_o") if order is not None else F.lit(None).alias("_t_o")))
-    b = batch.select(key, *[F.col(c).alias(f"_b_{c}") for c in cols],
-                     (order.alias("_b_o") if order is not None else F.lit(None).alias("_b_o")),
+    t = target.select(key, *[F.col(c).alias(f"__stored_{c}") for c in target.columns if c != key],
+                      (order.alias("__stored_order") if order is not None else F.lit(None).alias("__stored_order")))
+    b = batch.select(key, *[F.col(c).alias(f"__batch_{c}") for c in cols],
+                     (order.alias("__batch_order") if order is not None else F.lit(None).alias("__batch_order")),
                      F.lit(True).alias(MATCH))
     j = t.join(b, key, "full_outer")
     take_new = F.coalesce(F.col(MATCH), F.lit(False))
     if order is not None:
-        take_new = take_new & (F.col("_t_o").isNull() | (F.col("_b_o") >= F.col("_t_o")))
+        take_new = take_new & (F.col("__stored_order").isNull() | (F.col("__batch_order") >= F.col("__stored_order")))
     out = [F.col(key)]
     for c in target.columns:
         if c == key:
             continue
         if c in cols:
-            out.append(F.when(take_new, F.col(f"_b_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
+            out.append(F.when(take_new, F.col(f"__batch_{c}")).otherwise(F.col(f"__stored_{c}")).alias(c))
         else:
-            out.append(F.col(f"_t_{c}").alias(c))
+            out.append(F.col(f"__stored_{c}").alias(c))
     for c in cols:
         if c not in target.columns:
-            out.append(F.when(take_new, F.col(f"_b_{c}")).alias(c))
+            out.append(F.when(take_new, F.col(f"__batch_{c}")).alias(c))
     return j.select(*out)
 
 
@@ -58,19 +58,19 @@ def column_patch(target: DataFrame, patch: DataFrame, key: str, columns: list[st
     With ``insert=False`` (update-only) patch keys missing from the target
     are dropped; with ``insert=True`` they become new rows.
     """
-    p = patch.select(key, *[F.col(c).alias(f"_p_{c}") for c in columns], F.lit(True).alias(MATCH))
+    p = patch.select(key, *[F.col(c).alias(f"__patch_{c}") for c in columns], F.lit(True).alias(MATCH))
     how = "full_outer" if insert else "left"
     j = target.join(p, key, how)
     hit = F.coalesce(F.col(MATCH), F.lit(False))
     out = []
     for c in target.columns:
         if c in columns:
-            out.append(F.when(hit, F.col(f"_p_{c}")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(hit, F.col(f"__patch_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     for c in columns:
         if c not in target.columns:
-            out.append(F.col(f"_p_{c}").alias(c))
+            out.append(F.col(f"__patch_{c}").alias(c))
     return j.select(*out)
 
 

@@ -50,10 +50,6 @@ def record_id(c: str = "ID") -> Column:
     return clean_integer(c)
 
 
-def modified_instant(entity: str) -> Column:
-    return instant_micros(F.col(MODIFIED_FIELD[entity]))
-
-
 # --- change windows ----------------------------------------------------------------------
 
 
@@ -101,7 +97,8 @@ def incremental_changes(spark: SparkSession, root: str, as_of: dt.datetime = DEF
     for entity in ENTITIES:
         recs = read_records(spark, root, entity)
         window = changes_after(recs, entity, cutoff, end)
-        prior = recs.select(record_id().alias("id"), modified_instant(entity).alias("_i")).where(
+        # An unparseable modification time sorts earliest, so such a version belongs to the prior state.
+        prior = recs.select(record_id().alias("id"), order_micros(F.col(MODIFIED_FIELD[entity])).alias("_i")).where(
             F.col("id").isNotNull() & (F.col("_i") <= cutoff)
         ).select("id").distinct()
         tagged = window.join(prior.withColumn("_known", F.lit(True)), "id", "left")
