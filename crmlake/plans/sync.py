@@ -20,6 +20,7 @@ from crmlake.functions.clean import (
     clean_integer,
     instant_micros,
     is_present,
+    ntz_literal,
     order_micros,
     wall_clock,
 )
@@ -159,26 +160,33 @@ def recent_runs(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 
 def sync_cursor(spark: SparkSession, root: str) -> DataFrame:
-    """Per entity: start of its last completed run and the ids changed since then."""
+    """Per entity: start of its last completed run and the ids changed since then.
+
+    The cursor is one timestamp per entity type (a handful of rows from the
+    run log), read once and applied as a literal filter on the record scan.
+    """
     log = run_ledger(spark, root)
     cursors = log.groupBy("entity_type").agg(
         F.max(F.when(F.col("status") == "completed", F.col("started_at"))).alias("last_completed_start")
     )
+    starts = {r["entity_type"]: r["last_completed_start"] for r in cursors.collect()}
     changed = None
     for entity in ENTITIES:
+        if entity not in starts:
+            continue
         recs = read_records(spark, root, entity).select(
             record_id().alias("id"), wall_clock(MODIFIED_FIELD[entity]).alias("modified")
         ).where(F.col("id").isNotNull())
-        cur = cursors.where(F.col("entity_type") == entity)
-        # At most one cursor row per entity type: a bounded broadcast, joined without a shuffle.
-        hit = recs.withColumn("entity_type", F.lit(entity)).join(F.broadcast(cur), "entity_type").where(
-            F.col("last_completed_start").isNull() | (F.col("modified") > F.col("last_completed_start"))
-        )
-        part = hit.select("entity_type", "id").distinct().groupBy("entity_type").agg(
-            F.count(F.lit(1)).alias("changed")
+        start = starts[entity]
+        if start is not None:
+            recs = recs.where(F.col("modified") > ntz_literal(start))
+        part = recs.select("id").distinct().agg(F.count(F.lit(1)).alias("changed")).select(
+            F.lit(entity).alias("entity_type"), "changed"
         )
         changed = part if changed is None else changed.unionByName(part)
-    out = cursors.join(changed, "entity_type", "left")
+    out = cursors if changed is None else cursors.join(changed, "entity_type", "left")
+    if changed is None:
+        out = out.withColumn("changed", F.lit(None))
     return out.select(
         "entity_type", "last_completed_start", F.coalesce(F.col("changed"), F.lit(0)).cast("bigint").alias("changed")
     )
