@@ -30,9 +30,21 @@ def referenced_ids(refs: list[tuple[DataFrame, str | list[str]]]) -> DataFrame:
     return ids.where(F.col("id").isNotNull() & (F.col("id") != 0)).distinct()
 
 
+def without_matches(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Rows of ``left`` whose key has no row in ``right``.
+
+    Written as an outer join plus a NULL filter rather than an anti join:
+    the optimizer pushes anti joins below unions and aggregates, which here
+    would rebuild the (derived) parent table once per union branch.  The
+    outer join keeps one parent side, deduplicated first.
+    """
+    marks = right.select(*on).distinct().withColumn("__matched", F.lit(True))
+    return left.join(marks, on, "left").where(F.col("__matched").isNull()).drop("__matched")
+
+
 def missing_parents(refs: list[tuple[DataFrame, str | list[str]]], parents: DataFrame, key: str = "id") -> DataFrame:
     """Referenced ids that no parent row has (one row each)."""
-    return referenced_ids(refs).join(parents.select(F.col(key).alias("id")), "id", "left_anti")
+    return without_matches(referenced_ids(refs), parents.select(F.col(key).alias("id")), ["id"])
 
 
 def stub_rows(ids: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -48,5 +60,5 @@ def with_stubs(real: DataFrame, stubs: DataFrame, stubs_are_missing: bool = Fals
     guarding anti join redundant.
     """
     if not stubs_are_missing:
-        stubs = stubs.join(real.select("id"), "id", "left_anti")
+        stubs = without_matches(stubs, real.select("id"), ["id"])
     return real.unionByName(stubs, allowMissingColumns=True)
