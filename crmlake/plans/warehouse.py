@@ -19,23 +19,6 @@ from crmlake.plans.entities import load_entity, normalize
 from crmlake.sources.landed import RECORD_TABLES, read_table
 from crmlake.sources.pages import read_pages
 
-# Columns each entity is normalized with when a job asks for a subset of them: every request
-# inside one job then shares one plan, so Spark computes the version choice once and reuses
-# its exchange.  Long texts are left out; a request needing them gets its own plan.
-WORKING_SETS = {
-    "deal": [
-        "id", "title", "type_id", "stage_id", "stage_semantic_id", "category_id", "opportunity", "closedate",
-        "date_create", "date_modify", "company_id", "contact_id", "lead_id", "assigned_by_id", "created_by_id",
-        "modify_by_id", "utm_source",
-    ],
-    "activity": [
-        "id", "owner_type_id", "owner_id", "type_id", "direction", "created", "call_duration", "responsible_id",
-        "author_id", "editor_id",
-    ],
-    "company": ["id", "title", "company_type", "date_create", "assigned_by_id", "created_by_id"],
-    "contact": ["id", "full_name", "company_id", "date_create", "assigned_by_id", "created_by_id"],
-}
-
 # Manager id columns of each typed table.
 MANAGER_REFS = {
     "company": ["assigned_by_id", "created_by_id"],
@@ -57,8 +40,7 @@ class Warehouse:
         return read_table(self.spark, self.root, name)
 
     def entity(self, entity: str, columns: list[str] | None = None) -> DataFrame:
-        if columns is not None and set(columns) <= set(WORKING_SETS[entity]):
-            return self._normalized(entity, WORKING_SETS[entity]).select(*columns)
+        """The typed table of ``entity``; naming ``columns`` prunes the scan to their source fields."""
         return self._normalized(entity, columns)
 
     def _normalized(self, entity: str, columns: list[str] | None) -> DataFrame:
