@@ -88,7 +88,8 @@ ACTIVITIES_SELECT = f"""
 
 COMPANIES_SELECT = f"""
   {_int('ID')} AS id, {_text('TITLE')} AS title, {_text('COMPANY_TYPE')} AS company_type,
-  EMAIL[1].VALUE AS email, PHONE[1].VALUE AS phone, {_text('ADDRESS')} AS address,
+  EMAIL[1].VALUE AS email, PHONE[1].VALUE AS phone,
+  CASE WHEN WEB IS NOT NULL THEN CAST(to_json(WEB) AS VARCHAR) END AS web, {_text('ADDRESS')} AS address,
   {_ts('DATE_CREATE')} AS date_create, {_ts('DATE_MODIFY')} AS date_modify,
   {_ref('ASSIGNED_BY_ID')} AS assigned_by_id, {_ref('CREATED_BY_ID')} AS created_by_id, false AS is_stub"""
 
@@ -276,6 +277,252 @@ SELECT s.entity, CAST(s.year AS BIGINT) AS year,
           AND t.ts < make_timestamp(s.year + 1, 1, 1, 0, 0, 0)) AS BIGINT) AS records
 FROM spine s"""
 
+
+# --- staff list, placeholders and rankings --------------------------------------------------
+
+_PAGES = """pg AS (SELECT DISTINCT entity, run_id, shard, page_start, params, body, landed_at FROM crm_pages)"""
+
+_USER_RECORDS = """ur AS (
+  SELECT landed_at, run_id, page_start, unnest(json_extract(body, '$.result[*]')) AS rec,
+         unnest(range(len(json_extract(body, '$.result[*]')))) AS pos
+  FROM pg WHERE entity = 'user' AND json_type(body, '$.result') = 'ARRAY')"""
+
+_USERS = f"""users AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT {_int("rec->>'ID'")} AS id, nullif(rec->>'NAME', '') AS name, nullif(rec->>'LAST_NAME', '') AS last_name,
+      nullif(rec->>'EMAIL', '') AS email, {_flag("rec->>'ACTIVE'")} AS active, {_flag("rec->>'IS_ADMIN'")} AS is_admin,
+      nullif(rec->>'WORK_POSITION', '') AS work_position, nullif(rec->>'PERSONAL_MOBILE', '') AS personal_mobile,
+      nullif(rec->>'TIME_ZONE', '') AS time_zone, {_ts("rec->>'DATE_REGISTER'")} AS date_register,
+      {_ts("rec->>'LAST_ACTIVITY_DATE'")} AS last_activity_date, false AS is_stub,
+      row_number() OVER (PARTITION BY {_int("rec->>'ID'")}
+                         ORDER BY landed_at DESC, run_id DESC, page_start DESC, pos DESC) AS rn
+    FROM ur WHERE {_int("rec->>'ID'")} IS NOT NULL) WHERE rn = 1)"""
+
+_ALL = (f"{_BASE}, companies AS ({NORMALIZE_COMPANIES}), contacts AS ({NORMALIZE_CONTACTS}), {_PAGES}, "
+        f"{_USER_RECORDS}, {_USERS}")
+
+_MANAGER_STUBS = """mstubs AS (
+  SELECT DISTINCT r AS id FROM (
+    SELECT unnest([assigned_by_id, created_by_id]) AS r FROM companies
+    UNION ALL SELECT unnest([assigned_by_id, created_by_id]) FROM contacts
+    UNION ALL SELECT unnest([assigned_by_id, created_by_id, modify_by_id]) FROM deals
+    UNION ALL SELECT unnest([responsible_id, author_id, editor_id]) FROM activities)
+  WHERE r IS NOT NULL AND r <> 0 AND r NOT IN (SELECT id FROM users))"""
+
+_MANAGERS = f"""{_MANAGER_STUBS},
+managers AS (SELECT id, name, last_name FROM users
+             UNION ALL SELECT id, 'User ' || CAST(id AS VARCHAR), NULL FROM mstubs)"""
+
+_COMPANY_STUBS = """cstubs AS (
+  SELECT DISTINCT r AS id FROM (SELECT company_id AS r FROM contacts UNION ALL SELECT company_id FROM deals)
+  WHERE r IS NOT NULL AND r <> 0 AND r NOT IN (SELECT id FROM companies))"""
+
+_CONTACT_STUBS = """kstubs AS (
+  SELECT DISTINCT contact_id AS id FROM deals
+  WHERE contact_id IS NOT NULL AND contact_id <> 0 AND contact_id NOT IN (SELECT id FROM contacts))"""
+
+NORMALIZE_USERS = f"""WITH {_PAGES}, {_USER_RECORDS}, {_USERS} SELECT * FROM users"""
+
+MANAGER_STUBS = f"""WITH {_ALL}, {_MANAGER_STUBS}
+SELECT id, 'User ' || CAST(id AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS last_name, true AS active,
+  false AS is_admin, true AS is_stub FROM mstubs"""
+
+COMPANY_STUBS = f"""WITH {_ALL}, {_COMPANY_STUBS}
+SELECT id, 'Company ' || CAST(id AS VARCHAR) AS title, true AS is_stub FROM cstubs"""
+
+CONTACT_STUBS = f"""WITH {_ALL}, {_CONTACT_STUBS}
+SELECT id, 'Contact ' || CAST(id AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS full_name, true AS is_stub FROM kstubs"""
+
+_TOP = f"""{_DA}, {_PATTERNS}, {_MANAGERS},
+top AS (
+  SELECT m.id, m.name || ' ' || m.last_name AS manager_name,
+    CAST(count(d.id) AS BIGINT) AS total_deals,
+    CAST(count(d.id) FILTER (WHERE d.stage_semantic_id = 'S') AS BIGINT) AS won_deals,
+    CAST(count(d.id) FILTER (WHERE d.stage_semantic_id = 'F') AS BIGINT) AS lost_deals,
+    CAST(round(100.0 * count(d.id) FILTER (WHERE d.stage_semantic_id = 'S')
+      / nullif(count(d.id) FILTER (WHERE d.stage_semantic_id IN ('S', 'F')), 0), 2) AS DOUBLE) AS win_rate,
+    CAST(sum(d.opportunity) FILTER (WHERE d.stage_semantic_id = 'S') AS DECIMAL(28,2)) AS total_revenue,
+    avg(p.touches_count) AS avg_touches, avg(p.days_to_close) AS avg_days_to_close
+  FROM managers m LEFT JOIN deals d ON d.assigned_by_id = m.id LEFT JOIN p ON p.deal_id = d.id
+  GROUP BY m.id, m.name, m.last_name)"""
+
+TOP_MANAGERS = f"WITH {_ALL}, {_TOP} SELECT * FROM top"
+
+MANAGER_LEADERBOARD = f"""WITH {_ALL}, {_TOP}
+SELECT CAST(row_number() OVER (ORDER BY win_rate DESC NULLS FIRST, id) AS BIGINT) AS rank, id, manager_name,
+  won_deals, lost_deals, win_rate, total_revenue
+FROM top ORDER BY win_rate DESC NULLS FIRST, id LIMIT 10"""
+
+TABLE_COUNTS = f"""WITH {_ALL}, {_MANAGERS}, {_CONTACT_STUBS}
+SELECT 'deals' AS table_name, CAST(count(*) AS BIGINT) AS count FROM deals
+UNION ALL SELECT 'activities', count(*) FROM activities
+UNION ALL SELECT 'contacts', (SELECT count(*) FROM contacts) + (SELECT count(*) FROM kstubs)
+UNION ALL SELECT 'managers', count(*) FROM managers"""
+
+CLOSED_DEAL_FEATURES = f"""WITH {_ALL}, {_DA}, {_PATTERNS}, {_MANAGERS}
+SELECT d.id, d.title, d.stage_semantic_id AS result, d.opportunity, p.touches_count, p.calls_count, p.emails_count,
+  p.days_to_close, m.name || ' ' || m.last_name AS manager
+FROM deals d LEFT JOIN p ON p.deal_id = d.id LEFT JOIN managers m ON m.id = d.assigned_by_id
+WHERE d.stage_semantic_id IN ('S', 'F') ORDER BY d.id LIMIT 200"""
+
+DEALS_ANALYTICS = f"""WITH {_ALL}, {_DA}, {_PATTERNS}, {_MANAGERS}, {_COMPANY_STUBS}, {_CONTACT_STUBS}
+SELECT d.id, d.title, d.stage_semantic_id, d.opportunity, d.assigned_by_id, p.total_activities, p.calls_count,
+  p.emails_count, p.touches_count, p.days_to_close, m.name || ' ' || m.last_name AS manager_name,
+  k.full_name AS contact_name, c.title AS company_name
+FROM deals d LEFT JOIN p ON p.deal_id = d.id LEFT JOIN managers m ON m.id = d.assigned_by_id
+LEFT JOIN (SELECT id, full_name FROM contacts UNION ALL SELECT id, NULL FROM kstubs) k ON k.id = d.contact_id
+LEFT JOIN (SELECT id, title FROM companies UNION ALL SELECT id, 'Company ' || CAST(id AS VARCHAR) FROM cstubs) c
+  ON c.id = d.company_id"""
+
+_LEADS = f"""lr AS (
+  SELECT landed_at, run_id, page_start, unnest(json_extract(body, '$.result[*]')) AS rec,
+         unnest(range(len(json_extract(body, '$.result[*]')))) AS pos
+  FROM pg WHERE entity = 'lead' AND json_type(body, '$.result') = 'ARRAY'),
+leads AS (SELECT DISTINCT {_int("rec->>'ID'")} AS id FROM lr WHERE {_int("rec->>'ID'")} IS NOT NULL)"""
+
+FK_VIOLATIONS = f"""WITH {_ALL}, {_LEADS},
+refs AS (
+  SELECT 'contacts' AS child_table, 'company_id' AS child_column, 'companies' AS parent, company_id AS ref FROM contacts
+  UNION ALL SELECT 'deals', 'company_id', 'companies', company_id FROM deals
+  UNION ALL SELECT 'deals', 'contact_id', 'contacts', contact_id FROM deals
+  UNION ALL SELECT 'deals', 'lead_id', 'leads', lead_id FROM deals
+  UNION ALL SELECT 'companies', 'assigned_by_id', 'managers', assigned_by_id FROM companies
+  UNION ALL SELECT 'companies', 'created_by_id', 'managers', created_by_id FROM companies
+  UNION ALL SELECT 'contacts', 'assigned_by_id', 'managers', assigned_by_id FROM contacts
+  UNION ALL SELECT 'contacts', 'created_by_id', 'managers', created_by_id FROM contacts
+  UNION ALL SELECT 'deals', 'assigned_by_id', 'managers', assigned_by_id FROM deals
+  UNION ALL SELECT 'deals', 'created_by_id', 'managers', created_by_id FROM deals
+  UNION ALL SELECT 'deals', 'modify_by_id', 'managers', modify_by_id FROM deals
+  UNION ALL SELECT 'activities', 'responsible_id', 'managers', responsible_id FROM activities
+  UNION ALL SELECT 'activities', 'author_id', 'managers', author_id FROM activities
+  UNION ALL SELECT 'activities', 'editor_id', 'managers', editor_id FROM activities
+  UNION ALL SELECT 'activities', 'owner_id',
+    CASE owner_type_id WHEN 1 THEN 'leads' WHEN 2 THEN 'deals' WHEN 3 THEN 'contacts' WHEN 4 THEN 'companies' END,
+    owner_id FROM activities),
+parents AS (SELECT 'companies' AS parent, id FROM companies UNION ALL SELECT 'contacts', id FROM contacts
+  UNION ALL SELECT 'managers', id FROM users UNION ALL SELECT 'deals', id FROM deals
+  UNION ALL SELECT 'leads', id FROM leads)
+SELECT child_table, child_column, ref AS missing_id, CAST(count(*) AS BIGINT) AS ref_count
+FROM refs r WHERE ref IS NOT NULL AND parent IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM parents q WHERE q.parent = r.parent AND q.id = r.ref)
+GROUP BY ALL"""
+
+# --- transcripts and texts ---------------------------------------------------------------------
+
+_TRANSCRIPTS = """tr AS (SELECT activity_id AS id, arg_max(transcript, transcribed_at) AS call_transcript
+                        FROM call_transcripts GROUP BY activity_id)"""
+
+TRANSCRIPT_PATCH = f"""WITH raw AS ({_latest("activity_records", "LAST_UPDATED",
+    _int("ID") + " AS id, nullif(CALL_RECORD_URL, '') AS call_recording_url")}), {_TRANSCRIPTS}
+SELECT raw.id, tr.call_transcript, raw.call_recording_url FROM raw LEFT JOIN tr ON tr.id = raw.id"""
+
+ACTIVITY_TEXT = f"""WITH {_BASE}, {_TRANSCRIPTS}
+SELECT a.id, a.owner_type_id, a.owner_id,
+  CASE WHEN tr.call_transcript IS NOT NULL AND tr.call_transcript <> '' THEN tr.call_transcript ELSE a.description END
+    AS text
+FROM activities a LEFT JOIN tr ON tr.id = a.id WHERE a.description IS NOT NULL"""
+
+ACTIVITY_SEARCH = f"""WITH {_BASE}
+SELECT id, owner_type_id, owner_id FROM activities
+WHERE list_contains(regexp_extract_all(lower(concat_ws(' ', subject, description)), '[\\p{{L}}\\p{{N}}]+'), 'коммерческое')
+  AND list_contains(regexp_extract_all(lower(concat_ws(' ', subject, description)), '[\\p{{L}}\\p{{N}}]+'), 'предложение')"""
+
+# --- reports on deals --------------------------------------------------------------------------
+
+ENRICHMENT_CANDIDATES = f"""WITH {_BASE}
+SELECT id, type_id, category_id FROM deals WHERE type_id IS NULL OR category_id IS NULL ORDER BY id LIMIT 1000"""
+
+WIN_RATE_BY_SEGMENT = f"""WITH {_BASE}, companies AS ({NORMALIZE_COMPANIES}),
+closed AS (SELECT d.*, c.company_type FROM deals d LEFT JOIN companies c ON c.id = d.company_id
+           WHERE d.stage_semantic_id IN ('S', 'F')),
+seg AS (
+  SELECT 'all' AS segment_kind, CAST(NULL AS VARCHAR) AS segment_value, stage_semantic_id FROM closed
+  UNION ALL SELECT 'manager', CAST(assigned_by_id AS VARCHAR), stage_semantic_id FROM closed
+  UNION ALL SELECT 'utm_source', nullif(lower(trim(utm_source)), ''), stage_semantic_id FROM closed
+  UNION ALL SELECT 'company_type', company_type, stage_semantic_id FROM closed)
+SELECT segment_kind, segment_value, CAST(count(*) AS BIGINT) AS closed,
+  CAST(count(*) FILTER (WHERE stage_semantic_id = 'S') AS BIGINT) AS won,
+  CAST(round(100.0 * count(*) FILTER (WHERE stage_semantic_id = 'S') / count(*), 2) AS DOUBLE) AS win_rate
+FROM seg GROUP BY ALL"""
+
+PREDICTED_CLOSE = f"""WITH {_BASE}, {_DA}, {_PATTERNS},
+med AS (SELECT d.category_id, CAST(floor(quantile_cont(p.days_to_close, 0.5)) AS BIGINT) AS median_days
+        FROM deals d JOIN p ON p.deal_id = d.id
+        WHERE d.stage_semantic_id = 'S' AND p.days_to_close IS NOT NULL GROUP BY d.category_id)
+SELECT d.id AS deal_id, med.median_days,
+  CAST(CAST(d.date_create AS DATE) + CAST(med.median_days AS INTEGER) AS DATE) AS predicted_close_date
+FROM deals d LEFT JOIN med ON med.category_id = d.category_id WHERE d.stage_semantic_id = 'P'"""
+
+DEAL_RISK = f"""WITH {_BASE}, {_DA}, {_PATTERNS},
+g AS (SELECT deal_id, created - lag(created) OVER (PARTITION BY deal_id ORDER BY created, activity_id) AS gap
+      FROM da WHERE created IS NOT NULL),
+m AS (SELECT deal_id, CASE WHEN count(*) >= 2 THEN CAST(trunc(max(epoch(gap)) / 86400) AS BIGINT) END AS days
+      FROM g GROUP BY deal_id),
+f AS (SELECT d.id AS deal_id, coalesce(m.days > 7, false) AS long_pause, coalesce(p.touches_count < 5, false) AS few_touches,
+        coalesce(p.emails_count > 0 AND p.calls_count = 0, false) AS email_only,
+        coalesce(p.meetings_count = 0, false) AS no_meeting
+      FROM deals d LEFT JOIN p ON p.deal_id = d.id LEFT JOIN m ON m.deal_id = d.id WHERE d.stage_semantic_id = 'P')
+SELECT *, (CAST(long_pause AS INTEGER) + CAST(few_touches AS INTEGER) + CAST(email_only AS INTEGER)
+           + CAST(no_meeting AS INTEGER)) / 4.0 AS risk_score FROM f"""
+
+WEEKLY_TREND = f"""WITH {_BASE},
+c AS (SELECT CAST(date_trunc('week', date_create) AS DATE) AS w, count(*) AS created FROM deals
+      WHERE date_create IS NOT NULL GROUP BY 1),
+o AS (SELECT CAST(date_trunc('week', closedate) AS DATE) AS w, count(*) FILTER (WHERE stage_semantic_id = 'S') AS won,
+        count(*) FILTER (WHERE stage_semantic_id = 'F') AS lost,
+        sum(opportunity) FILTER (WHERE stage_semantic_id = 'S') AS revenue
+      FROM deals WHERE stage_semantic_id IN ('S', 'F') AND closedate IS NOT NULL GROUP BY 1),
+b AS (SELECT min(w) AS lo, max(w) AS hi FROM (SELECT w FROM c UNION ALL SELECT w FROM o)),
+weeks AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 7 DAY)) AS DATE) AS week_start FROM b),
+t AS (SELECT weeks.week_start, CAST(coalesce(c.created, 0) AS BIGINT) AS created, CAST(coalesce(o.won, 0) AS BIGINT) AS won,
+        CAST(coalesce(o.lost, 0) AS BIGINT) AS lost, CAST(coalesce(o.revenue, 0) AS DECIMAL(28,2)) AS revenue
+      FROM weeks LEFT JOIN c ON c.w = weeks.week_start LEFT JOIN o ON o.w = weeks.week_start)
+SELECT *, created - lag(created) OVER (ORDER BY week_start) AS created_change,
+  won - lag(won) OVER (ORDER BY week_start) AS won_change,
+  CAST(revenue - lag(revenue) OVER (ORDER BY week_start) AS DECIMAL(28,2)) AS revenue_change
+FROM t"""
+
+UPSERT_REPLAY = f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT {_int('ID')} AS id, {_text('STAGE_ID')} AS stage_id, {_amount('OPPORTUNITY')} AS opportunity,
+    {_ts('DATE_MODIFY')} AS date_modify, run_id,
+    row_number() OVER (PARTITION BY {_int('ID')}
+      ORDER BY coalesce({_instant('DATE_MODIFY')}, -9223372036854775807) DESC, landed_at DESC, run_id DESC,
+               shard DESC, page_start DESC, page_pos DESC) AS rn
+  FROM deal_records
+  WHERE {_int('ID')} IS NOT NULL
+    AND strptime(regexp_extract(run_id, '(\\d{{8}}T\\d{{4}})', 1), '%Y%m%dT%H%M')
+        <= TIMESTAMP '2025-11-15 00:00:00'
+) WHERE rn = 1"""
+
+RECENT_RUNS = f"""WITH l AS ({RUN_LEDGER})
+SELECT CAST(row_number() OVER (ORDER BY started_at DESC, run_id, entity_type) AS BIGINT) AS rank, run_id, entity_type,
+  status, records_processed, duration_seconds
+FROM l ORDER BY started_at DESC, run_id, entity_type LIMIT 20"""
+
+FIELD_COMPLETENESS = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, '{col}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count({col}) AS BIGINT) AS filled, count({col}) / count(*) AS share FROM ({sql})"""
+    for table, sql, cols in [
+        ("companies", NORMALIZE_COMPANIES, ["id", "title", "company_type", "email", "phone", "web", "address",
+                                            "date_create", "date_modify", "assigned_by_id", "created_by_id",
+                                            "is_stub"]),
+        ("contacts", NORMALIZE_CONTACTS, ["id", "name", "second_name", "last_name", "full_name", "post",
+                                          "company_id", "email", "phone", "birthdate", "source_id", "date_create",
+                                          "date_modify", "assigned_by_id", "created_by_id", "is_stub"]),
+        ("deals", NORMALIZE_DEALS, ["id", "title", "type_id", "stage_id", "stage_semantic_id", "category_id",
+                                    "opportunity", "currency_id", "tax_value", "begindate", "closedate",
+                                    "date_create", "date_modify", "closed", "company_id", "contact_id", "lead_id",
+                                    "assigned_by_id", "created_by_id", "modify_by_id", "source_id", "utm_source",
+                                    "utm_medium", "utm_campaign"]),
+        ("activities", NORMALIZE_ACTIVITIES, ["id", "owner_type_id", "owner_id", "type_id", "provider_id",
+                                              "direction", "subject", "description", "description_type", "created",
+                                              "last_updated", "start_time", "end_time", "deadline", "completed",
+                                              "is_completed", "call_duration", "responsible_id", "author_id",
+                                              "editor_id"]),
+    ]
+    for col in cols
+)
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "normalize_deals": NORMALIZE_DEALS,
@@ -300,4 +547,27 @@ REFERENCE_SQL = {
     "changed_since": CHANGED_SINCE,
     "run_ledger": RUN_LEDGER,
     "year_range_counts": YEAR_RANGE_COUNTS,
+    "normalize_companies": NORMALIZE_COMPANIES,
+    "normalize_contacts": NORMALIZE_CONTACTS,
+    "normalize_users": NORMALIZE_USERS,
+    "manager_stubs": MANAGER_STUBS,
+    "company_stubs": COMPANY_STUBS,
+    "contact_stubs": CONTACT_STUBS,
+    "top_managers": TOP_MANAGERS,
+    "manager_leaderboard": MANAGER_LEADERBOARD,
+    "table_counts": TABLE_COUNTS,
+    "closed_deal_features": CLOSED_DEAL_FEATURES,
+    "deals_analytics": DEALS_ANALYTICS,
+    "fk_violations": FK_VIOLATIONS,
+    "transcript_patch": TRANSCRIPT_PATCH,
+    "activity_text": ACTIVITY_TEXT,
+    "activity_search": ACTIVITY_SEARCH,
+    "enrichment_candidates": ENRICHMENT_CANDIDATES,
+    "win_rate_by_segment": WIN_RATE_BY_SEGMENT,
+    "predicted_close": PREDICTED_CLOSE,
+    "deal_risk": DEAL_RISK,
+    "weekly_trend": WEEKLY_TREND,
+    "upsert_replay": UPSERT_REPLAY,
+    "recent_runs": RECENT_RUNS,
+    "field_completeness": FIELD_COMPLETENESS,
 }
