@@ -523,6 +523,222 @@ FIELD_COMPLETENESS = "\nUNION ALL\n".join(
     for col in cols
 )
 
+# --- lexicon matching ----------------------------------------------------------------------------
+
+_TOKENS = "regexp_extract_all(lower({x}), '[\\p{{L}}\\p{{N}}]+')"
+_MARKUP = "regexp_replace({x}, '<[^>]*>|\\[[^\\]]*\\]', ' ', 'g')"
+
+
+def _tokens(x: str, markup: bool = True) -> str:
+    inner = _MARKUP.format(x=x) if markup else x
+    return _TOKENS.format(x=f"coalesce({inner}, '')")
+
+
+_LEXICON = f"""lex AS (SELECT DISTINCT kind, label, array_to_string({_tokens('trim(term)')}, ' ') AS key,
+                        len({_tokens('trim(term)')}) AS n FROM phrase_lexicon),
+lexn AS (SELECT * FROM lex WHERE key <> '')"""
+
+_DEAL_TEXTS = f"""{_TRANSCRIPTS},
+txt AS (SELECT a.id, a.owner_type_id, a.owner_id, a.responsible_id, a.created,
+          {_tokens("CASE WHEN tr.call_transcript IS NOT NULL AND tr.call_transcript <> '' THEN tr.call_transcript ELSE a.description END")}
+            AS toks
+        FROM activities a LEFT JOIN tr ON tr.id = a.id WHERE a.description IS NOT NULL)"""
+
+_HITS = """hits AS (
+  SELECT t.id, l.kind, l.label,
+    len(list_filter(range(1, len(t.toks) - l.n + 2),
+                    lambda i: array_to_string(t.toks[i:i + l.n - 1], ' ') = l.key)) AS k
+  FROM txt t, lexn l)"""
+
+_SCORES = """sc AS (
+  SELECT t.id, t.owner_type_id, t.owner_id, t.responsible_id, t.created,
+    coalesce(sum(h.k) FILTER (WHERE h.label = 'positive'), 0) AS p,
+    coalesce(sum(h.k) FILTER (WHERE h.label = 'negative'), 0) AS q
+  FROM txt t LEFT JOIN hits h ON h.id = t.id AND h.kind = 'sentiment' AND h.label IN ('positive', 'negative')
+  GROUP BY ALL),
+scored AS (SELECT *, CASE WHEN p + q > 0 THEN (p - q) / (p + q) ELSE 0.0 END AS score FROM sc)"""
+
+DEAL_SENTIMENT = f"""WITH {_BASE}, {_DEAL_TEXTS}, {_LEXICON}, {_HITS}, {_SCORES}
+SELECT owner_id AS deal_id, CAST(count(*) AS BIGINT) AS texts, avg(score) AS sentiment_score,
+  count(*) FILTER (WHERE score > 0) / count(*) AS positive_ratio
+FROM scored WHERE owner_type_id = 2 AND owner_id IN (SELECT id FROM deals) GROUP BY owner_id"""
+
+MANAGER_MONTHLY_SENTIMENT = f"""WITH {_BASE}, {_DEAL_TEXTS}, {_LEXICON}, {_HITS}, {_SCORES}
+SELECT responsible_id, CAST(date_trunc('month', created) AS DATE) AS month, CAST(count(*) AS BIGINT) AS texts,
+  avg(score) AS sentiment_score
+FROM scored GROUP BY ALL"""
+
+_TAGS = f"""WITH {_BASE}, {_DEAL_TEXTS}, {_LEXICON}, {_HITS},
+dt AS (SELECT * FROM txt WHERE owner_type_id = 2 AND owner_id IN (SELECT id FROM deals)),
+found AS (SELECT DISTINCT dt.owner_id AS deal_id, h.kind, h.label FROM dt JOIN hits h ON h.id = dt.id
+          WHERE h.k > 0 AND h.kind IN ('objection', 'pain_point', 'email_class')),
+tags AS (SELECT d.deal_id,
+  coalesce(list_sort(list(f.label) FILTER (WHERE f.kind = 'objection')), []) AS objections,
+  coalesce(list_sort(list(f.label) FILTER (WHERE f.kind = 'pain_point')), []) AS pain_points,
+  coalesce(list_sort(list(f.label) FILTER (WHERE f.kind = 'email_class')), []) AS email_classes
+  FROM (SELECT DISTINCT owner_id AS deal_id FROM dt) d LEFT JOIN found f ON f.deal_id = d.deal_id
+  GROUP BY d.deal_id)"""
+
+PHRASE_TAGS = f"{_TAGS} SELECT * FROM tags"
+
+PHRASE_TAG_FREQUENCY = f"""{_TAGS},
+flat AS (SELECT deal_id, 'objection' AS kind, unnest(objections) AS label FROM tags
+  UNION ALL SELECT deal_id, 'pain_point', unnest(pain_points) FROM tags
+  UNION ALL SELECT deal_id, 'email_class', unnest(email_classes) FROM tags)
+SELECT kind, label, CAST(count(*) AS BIGINT) AS deals, count(*) / (SELECT count(*) FROM tags) AS share
+FROM flat GROUP BY ALL"""
+
+DEAL_KEYWORDS = f"""WITH {_BASE}, {_DEAL_TEXTS},
+dt AS (SELECT * FROM txt WHERE owner_type_id = 2 AND owner_id IN (SELECT id FROM deals)),
+words AS (SELECT owner_id AS deal_id, unnest(toks) AS term FROM dt),
+tf AS (SELECT deal_id, term, count(*) AS tf FROM words GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+nd AS (SELECT count(DISTINCT deal_id) AS n FROM tf),
+s AS (SELECT tf.deal_id, tf.term, tf.tf * ln(nd.n / df.df) AS score FROM tf JOIN df USING (term), nd),
+r AS (SELECT *, row_number() OVER (PARTITION BY deal_id ORDER BY score DESC, term) AS rank FROM s WHERE score > 0)
+SELECT deal_id, CAST(rank AS BIGINT) AS rank, term, score FROM r WHERE rank <= 5"""
+
+TRANSCRIPTION_BACKLOG = f"""WITH raw AS ({_latest("activity_records", "LAST_UPDATED",
+    _int("ID") + " AS id, " + _int("TYPE_ID") + " AS type_id, nullif(CALL_RECORD_URL, '') AS call_recording_url, "
+    + _ts("CREATED") + " AS created")}), {_TRANSCRIPTS}
+SELECT raw.id, raw.call_recording_url, raw.created FROM raw LEFT JOIN tr ON tr.id = raw.id
+WHERE raw.type_id = 2 AND raw.call_recording_url IS NOT NULL AND tr.call_transcript IS NULL
+ORDER BY raw.id LIMIT 10"""
+
+RAW_FIELD_LOOKUP = f"""WITH d AS ({_latest("deal_records", "DATE_MODIFY", _int("ID") + " AS id, UF_CRM_FIELDS AS f")})
+SELECT id,
+  CASE WHEN json_valid(f) THEN json_extract_string(f, '$.UF_CRM_DELIVERY') END AS delivery,
+  CASE WHEN json_valid(f) THEN TRY_CAST(json_extract_string(f, '$.UF_CRM_PRIORITY') AS BIGINT) END AS priority,
+  CASE WHEN json_valid(f) THEN json_extract_string(f, '$.UF_CRM_CONTRACT_NO') END AS contract_no
+FROM d"""
+
+DEAL_BACKFILL = f"""WITH {_BASE}, {_PAGES},
+det AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT {_int("json_extract_string(body, '$.result.ID')")} AS id,
+    nullif(json_extract_string(body, '$.result.TYPE_ID'), '') AS type_id,
+    {_int("json_extract_string(body, '$.result.CATEGORY_ID')")} AS category_id,
+    row_number() OVER (PARTITION BY {_int("json_extract_string(body, '$.result.ID')")}
+                       ORDER BY landed_at DESC, run_id DESC) AS rn
+  FROM pg WHERE entity = 'deal_detail' AND json_type(body, '$.result') = 'OBJECT'
+    AND {_int("json_extract_string(body, '$.result.ID')")} IS NOT NULL) WHERE rn = 1),
+cand AS (SELECT id FROM deals WHERE type_id IS NULL OR category_id IS NULL ORDER BY id LIMIT 1000),
+hit AS (SELECT det.* FROM det JOIN cand USING (id))
+SELECT d.id, CASE WHEN h.id IS NOT NULL THEN h.type_id ELSE d.type_id END AS type_id,
+  CASE WHEN h.id IS NOT NULL THEN h.category_id ELSE d.category_id END AS category_id,
+  h.id IS NOT NULL AS backfilled
+FROM deals d LEFT JOIN hit h ON h.id = d.id"""
+
+SYNC_CURSOR = f"""WITH l AS ({RUN_LEDGER}),
+cur AS (SELECT entity_type, max(started_at) FILTER (WHERE status = 'completed') AS last_completed_start FROM l GROUP BY 1),
+mods AS (
+  SELECT 'company' AS e, {_int('ID')} AS id, {_ts('DATE_MODIFY')} AS m FROM company_records
+  UNION ALL SELECT 'contact', {_int('ID')}, {_ts('DATE_MODIFY')} FROM contact_records
+  UNION ALL SELECT 'deal', {_int('ID')}, {_ts('DATE_MODIFY')} FROM deal_records
+  UNION ALL SELECT 'activity', {_int('ID')}, {_ts('LAST_UPDATED')} FROM activity_records)
+SELECT cur.entity_type, cur.last_completed_start,
+  CAST((SELECT count(DISTINCT id) FROM mods WHERE mods.e = cur.entity_type AND mods.id IS NOT NULL
+        AND (cur.last_completed_start IS NULL OR mods.m > cur.last_completed_start)) AS BIGINT) AS changed
+FROM cur"""
+
+SOURCE_PROFILE = f"""WITH {_PAGES},
+pr AS (SELECT json_extract_string(params, '$.probe') AS probe,
+         CAST(json_extract(params, '$.filter') AS VARCHAR) AS filter,
+         json_extract(body, '$.error') IS NULL AND json_extract(body, '$.error_description') IS NULL AS available,
+         coalesce(TRY_CAST(TRY_CAST(json_extract_string(body, '$.total') AS DOUBLE) AS BIGINT), 0) AS total,
+         CAST(CASE WHEN json_type(body, '$.result') = 'ARRAY' THEN json_array_length(body, '$.result') ELSE 0 END
+              AS BIGINT) AS returned,
+         json_extract_string(body, '$.result[0].ID') AS first_id,
+         coalesce(json_extract_string(body, '$.error_description'), json_extract_string(body, '$.error')) AS error,
+         row_number() OVER (PARTITION BY json_extract_string(params, '$.probe'),
+                            CAST(json_extract(params, '$.filter') AS VARCHAR) ORDER BY landed_at DESC) AS rn
+       FROM pg WHERE entity = 'probe')
+SELECT probe, filter, available, total, returned, first_id, error FROM pr WHERE rn = 1"""
+
+_CATEGORY_RECORDS = f"""{_PAGES},
+cp AS (SELECT run_id, landed_at, json_extract(body, '$.result') AS res FROM pg WHERE entity = 'deal_category'),
+items AS (
+  SELECT run_id, landed_at, unnest(json_extract(res, '$[*]')) AS it, unnest(range(CAST(json_array_length(res) AS BIGINT))) AS pos
+  FROM cp WHERE json_type(res) = 'ARRAY'
+  UNION ALL
+  SELECT run_id, landed_at, unnest(json_extract(res, '$.categories[*]')), unnest(range(CAST(json_array_length(res, '$.categories') AS BIGINT)))
+  FROM cp WHERE json_type(res) = 'OBJECT' AND json_type(res, '$.categories') = 'ARRAY'
+  UNION ALL
+  SELECT run_id, landed_at, json_extract(res, '$.categories'), 0
+  FROM cp WHERE json_type(res) = 'OBJECT' AND json_type(res, '$.categories') = 'OBJECT'
+  UNION ALL
+  SELECT run_id, landed_at, unnest(json_extract(res, '$.*')), unnest(range(CAST(len(json_keys(res)) AS BIGINT)))
+  FROM cp WHERE json_type(res) = 'OBJECT' AND json_extract(res, '$.categories') IS NULL),
+cats AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT run_id, landed_at, TRY_CAST(trunc(TRY_CAST(json_extract_string(it, '$.id') AS DOUBLE)) AS BIGINT) AS id,
+    json_extract_string(it, '$.name') AS name, json_extract_string(it, '$.sort') AS sort,
+    json_extract_string(it, '$.isDefault') AS is_default,
+    row_number() OVER (PARTITION BY run_id, TRY_CAST(trunc(TRY_CAST(json_extract_string(it, '$.id') AS DOUBLE)) AS BIGINT)
+                       ORDER BY landed_at DESC, pos DESC) AS rn
+  FROM items WHERE json_type(it) = 'OBJECT') WHERE rn = 1 AND id IS NOT NULL)"""
+
+ENVELOPE_NORMALIZE = f"WITH {_CATEGORY_RECORDS} SELECT run_id, id, name, sort, is_default FROM cats"
+
+_CATEGORIES = f"""{_CATEGORY_RECORDS},
+latest_run AS (SELECT arg_max(run_id, landed_at) AS run_id FROM cats),
+categories AS (SELECT id, CASE WHEN name IS NULL OR name = '' THEN 'Category ' || CAST(id AS VARCHAR) ELSE name END AS name,
+    CAST(CASE WHEN {_int('sort')} IS NULL OR {_int('sort')} = 0 THEN 500 ELSE {_int('sort')} END AS BIGINT) AS sort,
+    coalesce(is_default = 'Y', false) AS is_default
+  FROM cats WHERE run_id = (SELECT run_id FROM latest_run))"""
+
+NORMALIZE_CATEGORIES = f"WITH {_CATEGORIES} SELECT * FROM categories"
+
+_STAGES = f"""{_CATEGORIES},
+sp AS (SELECT json_extract_string(params, '$.filter.ENTITY_ID') AS entity_id, run_id, shard, page_start, landed_at, body,
+         row_number() OVER (PARTITION BY json_extract_string(params, '$.filter.ENTITY_ID')
+                            ORDER BY landed_at DESC, run_id DESC) AS rn
+       FROM pg WHERE entity = 'deal_stage'),
+srec AS (SELECT entity_id, unnest(json_extract(body, '$.result[*]')) AS rec, unnest(range(CAST(json_array_length(body, '$.result') AS BIGINT))) AS pos
+         FROM sp WHERE rn = 1 AND json_type(body, '$.result') = 'ARRAY'),
+stages AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT rec->>'STATUS_ID' AS id, c.id AS category_id, rec->>'STATUS_ID' AS status_id,
+    CASE WHEN coalesce(rec->>'NAME', '') = '' THEN rec->>'STATUS_ID' ELSE rec->>'NAME' END AS name,
+    CAST(CASE WHEN {_int("rec->>'SORT'")} IS NULL OR {_int("rec->>'SORT'")} = 0 THEN 500 ELSE {_int("rec->>'SORT'")} END
+         AS BIGINT) AS sort,
+    rec->>'COLOR' AS color, rec->>'SEMANTICS' AS semantics,
+    row_number() OVER (PARTITION BY rec->>'STATUS_ID' ORDER BY c.id DESC, pos DESC) AS rn
+  FROM srec JOIN categories c ON srec.entity_id = 'DEAL_STAGE_' || CAST(c.id AS VARCHAR)
+  WHERE rec->>'STATUS_ID' IS NOT NULL) WHERE rn = 1)"""
+
+NORMALIZE_STAGES = f"WITH {_STAGES} SELECT * FROM stages"
+
+STAGE_FUNNEL = f"""WITH {_BASE}, {_STAGES},
+agg AS (SELECT category_id, stage_id, count(*) AS deals, sum(opportunity) AS amount FROM deals GROUP BY ALL),
+j AS (SELECT coalesce(agg.category_id, s.category_id) AS category_id, coalesce(agg.stage_id, s.id) AS stage_id,
+        s.name AS stage_name, s.sort, CAST(coalesce(agg.deals, 0) AS BIGINT) AS deals,
+        CAST(agg.amount AS DECIMAL(28,2)) AS amount
+      FROM agg FULL OUTER JOIN stages s ON s.id = agg.stage_id)
+SELECT *, CASE WHEN sum(deals) OVER (PARTITION BY category_id) > 0
+               THEN deals / sum(deals) OVER (PARTITION BY category_id) END AS share FROM j"""
+
+NORMALIZE_LEAD_STATUSES = f"""WITH {_PAGES},
+sp AS (SELECT body, row_number() OVER (ORDER BY landed_at DESC, run_id DESC) AS rn FROM pg
+       WHERE entity = 'lead_status' AND json_extract_string(params, '$.filter.ENTITY_ID') = 'STATUS'),
+srec AS (SELECT unnest(json_extract(body, '$.result[*]')) AS rec, unnest(range(CAST(json_array_length(body, '$.result') AS BIGINT))) AS pos
+         FROM sp WHERE rn = 1 AND json_type(body, '$.result') = 'ARRAY')
+SELECT * EXCLUDE (rn) FROM (
+  SELECT rec->>'STATUS_ID' AS id,
+    CASE WHEN coalesce(rec->>'NAME', '') = '' THEN rec->>'STATUS_ID' ELSE rec->>'NAME' END AS name,
+    CAST(CASE WHEN {_int("rec->>'SORT'")} IS NULL OR {_int("rec->>'SORT'")} = 0 THEN 500 ELSE {_int("rec->>'SORT'")} END
+         AS BIGINT) AS sort,
+    rec->>'COLOR' AS color, rec->>'SEMANTICS' AS semantics,
+    row_number() OVER (PARTITION BY rec->>'STATUS_ID' ORDER BY pos DESC) AS rn
+  FROM srec WHERE rec->>'STATUS_ID' IS NOT NULL) WHERE rn = 1"""
+
+WON_LOST_CONTRAST = f"""WITH {_BASE}, {_DA}, {_PATTERNS},
+c AS (SELECT p.*, CASE WHEN d.stage_semantic_id = 'S' THEN 1.0 ELSE 0.0 END AS won
+      FROM deals d JOIN p ON p.deal_id = d.id WHERE d.stage_semantic_id IN ('S', 'F')),
+l AS (UNPIVOT c ON total_activities, calls_count, emails_count, meetings_count, tasks_count, touches_count,
+      total_call_duration, avg_call_duration, days_to_close INTO NAME feature VALUE value),
+g AS (SELECT feature, avg(value) FILTER (WHERE won = 1.0) AS won_mean, avg(value) FILTER (WHERE won = 0.0) AS lost_mean,
+        corr(value, won) AS correlation FROM l WHERE value IS NOT NULL GROUP BY feature),
+h AS (SELECT feature, won_mean, lost_mean, CASE WHEN isnan(correlation) THEN NULL ELSE correlation END AS correlation FROM g)
+SELECT *, CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature) AS BIGINT) AS rank FROM h"""
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "normalize_deals": NORMALIZE_DEALS,
@@ -570,4 +786,20 @@ REFERENCE_SQL = {
     "upsert_replay": UPSERT_REPLAY,
     "recent_runs": RECENT_RUNS,
     "field_completeness": FIELD_COMPLETENESS,
+    "deal_sentiment": DEAL_SENTIMENT,
+    "manager_monthly_sentiment": MANAGER_MONTHLY_SENTIMENT,
+    "phrase_tags": PHRASE_TAGS,
+    "phrase_tag_frequency": PHRASE_TAG_FREQUENCY,
+    "deal_keywords": DEAL_KEYWORDS,
+    "transcription_backlog": TRANSCRIPTION_BACKLOG,
+    "raw_field_lookup": RAW_FIELD_LOOKUP,
+    "deal_backfill": DEAL_BACKFILL,
+    "sync_cursor": SYNC_CURSOR,
+    "source_profile": SOURCE_PROFILE,
+    "envelope_normalize": ENVELOPE_NORMALIZE,
+    "normalize_categories": NORMALIZE_CATEGORIES,
+    "normalize_stages": NORMALIZE_STAGES,
+    "stage_funnel": STAGE_FUNNEL,
+    "normalize_lead_statuses": NORMALIZE_LEAD_STATUSES,
+    "won_lost_contrast": WON_LOST_CONTRAST,
 }
