@@ -739,6 +739,168 @@ g AS (SELECT feature, avg(value) FILTER (WHERE won = 1.0) AS won_mean, avg(value
 h AS (SELECT feature, won_mean, lost_mean, CASE WHEN isnan(correlation) THEN NULL ELSE correlation END AS correlation FROM g)
 SELECT *, CAST(row_number() OVER (ORDER BY abs(correlation) DESC NULLS LAST, feature) AS BIGINT) AS rank FROM h"""
 
+# --- pages, landings and quality ---------------------------------------------------------------
+
+NORMALIZE_LEADS = f"""WITH {_PAGES},
+lr AS (SELECT landed_at, run_id, page_start, unnest(json_extract(body, '$.result[*]')) AS rec,
+              unnest(range(len(json_extract(body, '$.result[*]')))) AS pos
+       FROM pg WHERE entity = 'lead' AND json_type(body, '$.result') = 'ARRAY')
+SELECT * EXCLUDE (rn) FROM (
+  SELECT {_int("rec->>'ID'")} AS id, nullif(rec->>'TITLE', '') AS title, nullif(rec->>'NAME', '') AS name,
+    nullif(rec->>'LAST_NAME', '') AS last_name, nullif(rec->>'COMPANY_TITLE', '') AS company_title,
+    nullif(rec->>'STATUS_ID', '') AS status_id, nullif(rec->>'STATUS_SEMANTIC_ID', '') AS status_semantic_id,
+    nullif(rec->>'SOURCE_ID', '') AS source_id, {_amount("rec->>'OPPORTUNITY'")} AS opportunity,
+    coalesce(nullif(rec->>'CURRENCY_ID', ''), 'RUB') AS currency_id,
+    json_extract_string(rec, '$.PHONE[0].VALUE') AS phone, json_extract_string(rec, '$.EMAIL[0].VALUE') AS email,
+    {_ref("rec->>'ASSIGNED_BY_ID'")} AS assigned_by_id, {_ref("rec->>'CREATED_BY_ID'")} AS created_by_id,
+    {_ts("rec->>'DATE_CREATE'")} AS date_create, {_ts("rec->>'DATE_MODIFY'")} AS date_modify,
+    {_ts("rec->>'DATE_CLOSED'")} AS date_closed, nullif(rec->>'COMMENTS', '') AS comments,
+    row_number() OVER (PARTITION BY {_int("rec->>'ID'")}
+      ORDER BY coalesce({_instant("rec->>'DATE_MODIFY'")}, -9223372036854775807) DESC, landed_at DESC, run_id DESC,
+               page_start DESC, pos DESC) AS rn
+  FROM lr WHERE {_int("rec->>'ID'")} IS NOT NULL) WHERE rn = 1"""
+
+_ENTITY_TABLES = [("company", "company_records", "DATE_MODIFY"), ("contact", "contact_records", "DATE_MODIFY"),
+                  ("deal", "deal_records", "DATE_MODIFY"), ("activity", "activity_records", "LAST_UPDATED")]
+
+PAGE_AUDIT = "\nUNION ALL\n".join(f"""SELECT * FROM (
+  WITH pos AS (SELECT run_id, shard, page_start, page_pos, count(DISTINCT hash(t)) AS versions, max(total) AS total
+               FROM {table} t GROUP BY ALL),
+  pages AS (SELECT run_id, shard, page_start, count(*) AS n FROM pos GROUP BY ALL),
+  per AS (SELECT run_id, shard, CAST(count(*) AS BIGINT) AS loaded, CAST(max(total) AS BIGINT) AS reported_total,
+            CAST(count(*) FILTER (WHERE versions > 1) AS BIGINT) AS repeated_positions FROM pos GROUP BY ALL),
+  pg2 AS (SELECT run_id, shard, CAST(count(*) AS BIGINT) AS pages, max(page_start) AS last FROM pages GROUP BY ALL),
+  sh AS (SELECT p.run_id, p.shard, CAST(count(*) FILTER (WHERE p.n < 50 AND p.page_start <> g.last) AS BIGINT) AS short_pages
+         FROM pages p JOIN pg2 g USING (run_id, shard) GROUP BY ALL),
+  grid AS (SELECT run_id, shard, unnest(generate_series(0, last, 50)) AS off FROM pg2 WHERE last >= 0),
+  miss AS (SELECT g.run_id, g.shard, CAST(count(*) FILTER (WHERE p.page_start IS NULL) AS BIGINT) AS missing_offsets
+           FROM grid g LEFT JOIN pages p ON p.run_id = g.run_id AND p.shard = g.shard AND p.page_start = g.off
+           GROUP BY ALL)
+  SELECT '{entity}' AS entity, per.run_id, per.shard, per.loaded, per.reported_total, pg2.pages, sh.short_pages,
+    coalesce(miss.missing_offsets, 0) AS missing_offsets, per.repeated_positions,
+    coalesce(per.loaded = per.reported_total AND sh.short_pages = 0 AND coalesce(miss.missing_offsets, 0) = 0
+             AND per.repeated_positions = 0, false) AS is_complete
+  FROM per JOIN pg2 USING (run_id, shard) JOIN sh USING (run_id, shard)
+  LEFT JOIN miss USING (run_id, shard))""" for entity, table, _mod in _ENTITY_TABLES)
+
+LATE_VERSIONS = "\nUNION ALL\n".join(f"""SELECT * FROM (
+  WITH b AS (SELECT run_id, shard, page_start, page_pos, landed_at,
+               coalesce(CAST({_int('ID')} AS VARCHAR), ID) AS rid, {mod} AS mtext,
+               coalesce({_instant(mod)}, -9223372036854775807) AS inst, hash(t) AS h FROM {table} t),
+  c AS (SELECT *, row_number() OVER (PARTITION BY h, run_id, shard, page_start, page_pos
+                                     ORDER BY landed_at, run_id, shard, page_start, page_pos) > 1 AS copy FROM b),
+  r AS (SELECT *, CASE WHEN NOT copy THEN row_number() OVER (PARTITION BY rid, mtext, copy
+                                                             ORDER BY landed_at, run_id, shard, page_start, page_pos) > 1
+                       ELSE false END AS relisted,
+          inst < max(inst) OVER (PARTITION BY rid ORDER BY landed_at, run_id, shard, page_start, page_pos
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late FROM c)
+  SELECT '{entity}' AS entity, run_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE copy) AS BIGINT) AS copies,
+    CAST(count(*) FILTER (WHERE relisted) AS BIGINT) AS relisted, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late
+  FROM r GROUP BY run_id)""" for entity, table, mod in _ENTITY_TABLES)
+
+_REJECT_COLUMNS = {
+    "companies": ("company_records", "DATE_MODIFY", [("id", "ID", "int"), ("assigned_by_id", "ASSIGNED_BY_ID", "int"),
+        ("created_by_id", "CREATED_BY_ID", "int"), ("date_create", "DATE_CREATE", "ts"), ("date_modify", "DATE_MODIFY", "ts")]),
+    "contacts": ("contact_records", "DATE_MODIFY", [("id", "ID", "int"), ("company_id", "COMPANY_ID", "int"),
+        ("assigned_by_id", "ASSIGNED_BY_ID", "int"), ("created_by_id", "CREATED_BY_ID", "int"),
+        ("birthdate", "BIRTHDATE", "ts"), ("date_create", "DATE_CREATE", "ts"), ("date_modify", "DATE_MODIFY", "ts")]),
+    "deals": ("deal_records", "DATE_MODIFY", [("id", "ID", "int"), ("category_id", "CATEGORY_ID", "int"),
+        ("opportunity", "OPPORTUNITY", "amount"), ("tax_value", "TAX_VALUE", "amount"), ("begindate", "BEGINDATE", "ts"),
+        ("closedate", "CLOSEDATE", "ts"), ("date_create", "DATE_CREATE", "ts"), ("date_modify", "DATE_MODIFY", "ts"),
+        ("company_id", "COMPANY_ID", "int"), ("contact_id", "CONTACT_ID", "int"), ("lead_id", "LEAD_ID", "int"),
+        ("assigned_by_id", "ASSIGNED_BY_ID", "int"), ("created_by_id", "CREATED_BY_ID", "int"),
+        ("modify_by_id", "MODIFY_BY_ID", "int")]),
+    "activities": ("activity_records", "LAST_UPDATED", [("id", "ID", "int"), ("owner_type_id", "OWNER_TYPE_ID", "int"),
+        ("owner_id", "OWNER_ID", "int"), ("type_id", "TYPE_ID", "int"), ("direction", "DIRECTION", "int"),
+        ("description_type", "DESCRIPTION_TYPE", "int"), ("created", "CREATED", "ts"),
+        ("last_updated", "LAST_UPDATED", "ts"), ("start_time", "START_TIME", "ts"), ("end_time", "END_TIME", "ts"),
+        ("deadline", "DEADLINE", "ts"), ("completed", "COMPLETED", "ts"), ("call_duration", "CALL_SRC", "int"),
+        ("responsible_id", "RESPONSIBLE_ID", "int"), ("author_id", "AUTHOR_ID", "int"), ("editor_id", "EDITOR_ID", "int")]),
+}
+_PARSE = {"int": _int, "amount": _amount, "ts": _ts}
+
+
+def _reject_query(table_name: str) -> str:
+    table, mod, cols = _REJECT_COLUMNS[table_name]
+    srcs = sorted({src for _, src, _ in cols} - {"CALL_SRC"})
+    extra = ", CASE WHEN PROVIDER_ID = 'VOXIMPLANT' THEN RESULT_VALUE END AS CALL_SRC" if table_name == "activities" else ""
+    latest = _latest(table, mod, ", ".join(srcs) + extra)
+    parts = []
+    for col, src, kind in cols:
+        present = f"({src} IS NOT NULL AND lower(trim({src})) NOT IN ('', 'null'))"
+        parts.append(f"""SELECT '{table_name}' AS table_name, '{col}' AS column_name,
+  CAST(count(*) FILTER (WHERE {present}) AS BIGINT) AS present,
+  CAST(count(*) FILTER (WHERE {present} AND {_PARSE[kind](src)} IS NULL) AS BIGINT) AS rejects FROM v""")
+    return f"SELECT * FROM (WITH v AS ({latest}) " + " UNION ALL ".join(parts) + ") WHERE present > 0"
+
+
+FIELD_REJECT_COUNTS = "\nUNION ALL\n".join(_reject_query(t) for t in _REJECT_COLUMNS)
+
+TABLE_CONFORM = f"""WITH
+bad AS (SELECT DISTINCT 'deal' AS entity, run_id, shard, page_start, page_pos, ID AS raw_id FROM deal_records
+        WHERE {_int('ID')} IS NULL
+        UNION ALL SELECT DISTINCT 'activity', run_id, shard, page_start, page_pos, ID FROM activity_records
+        WHERE {_int('ID')} IS NULL),
+d AS ({_latest("deal_records", "DATE_MODIFY", "ID AS raw_id, " + _text("STAGE_ID") + " AS stage_id")}),
+a AS ({_latest("activity_records", "LAST_UPDATED", "ID AS raw_id, " + _ref("OWNER_ID") + " AS owner_id, "
+                + _int("OWNER_TYPE_ID") + " AS owner_type_id, " + _int("TYPE_ID") + " AS type_id")})
+SELECT entity, raw_id, 'id' AS reason FROM bad
+UNION ALL SELECT 'deal', raw_id, 'stage_id' FROM d WHERE stage_id IS NULL
+UNION ALL SELECT 'activity', raw_id, CASE WHEN owner_id IS NULL THEN 'owner_id' WHEN owner_type_id IS NULL
+  THEN 'owner_type_id' ELSE 'type_id' END FROM a WHERE owner_id IS NULL OR owner_type_id IS NULL OR type_id IS NULL"""
+
+_AS_OF = "epoch_us(TIMESTAMP '2025-12-14 21:00:00')"
+_CUTOFF = "epoch_us(TIMESTAMP '2025-12-13 21:00:00')"
+
+INCREMENTAL_SYNC = "\nUNION ALL\n".join(f"""SELECT * FROM (
+  WITH v AS (SELECT {_int('ID')} AS id, {_instant(mod)} AS inst, {_ts(mod)} AS m, landed_at, run_id, shard, page_start,
+                    page_pos, coalesce({_instant(mod)}, -9223372036854775807) AS ord FROM {table} WHERE {_int('ID')} IS NOT NULL),
+  w AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ord DESC, landed_at DESC,
+          run_id DESC, shard DESC, page_start DESC, page_pos DESC) AS rn FROM v
+          WHERE inst > {_CUTOFF} AND inst <= {_AS_OF}) WHERE rn = 1)
+  SELECT '{entity}' AS entity, w.id, CASE WHEN EXISTS (SELECT 1 FROM v WHERE v.id = w.id AND v.ord <= {_CUTOFF})
+    THEN 'update' ELSE 'insert' END AS action, w.m AS modified_at FROM w)""" for entity, table, mod in _ENTITY_TABLES)
+
+_CUT_PLAIN = "epoch_us(TIMESTAMP '2025-12-14 21:00:00')"
+
+REFRESH_PATTERNS = f"""WITH {_BASE}, {_DA}, {_PATTERNS},
+changed_acts AS (SELECT DISTINCT {_int('ID')} AS id FROM activity_records WHERE {_instant('LAST_UPDATED')} > {_CUT_PLAIN}),
+before AS ({_latest("(SELECT * FROM activity_records WHERE " + _instant("LAST_UPDATED") + " <= " + _CUT_PLAIN + ")",
+                    "LAST_UPDATED", _int("OWNER_TYPE_ID") + " AS owner_type_id, " + _ref("OWNER_ID") + " AS owner_id, "
+                    + _int("ID") + " AS id")}),
+affected AS (
+  SELECT {_int('ID')} AS deal_id FROM deal_records WHERE {_instant('DATE_MODIFY')} > {_CUT_PLAIN}
+  UNION SELECT owner_id FROM activities WHERE owner_type_id = 2 AND id IN (SELECT id FROM changed_acts)
+  UNION SELECT owner_id FROM before WHERE owner_type_id = 2 AND id IN (SELECT id FROM changed_acts))
+SELECT deal_id, total_activities, calls_count, touches_count, last_activity_date, days_to_close
+FROM p WHERE deal_id IN (SELECT deal_id FROM affected)"""
+
+FULL_SYNC = f"""WITH {_ALL}, {_MANAGER_STUBS}, {_COMPANY_STUBS}, {_CONTACT_STUBS},
+cats AS ({NORMALIZE_CATEGORIES}), stg AS ({NORMALIZE_STAGES}), lst AS ({NORMALIZE_LEAD_STATUSES}),
+lds AS ({NORMALIZE_LEADS})
+SELECT 'managers' AS table_name, CAST((SELECT count(*) FROM users) + (SELECT count(*) FROM mstubs) AS BIGINT) AS rows,
+  CAST((SELECT count(*) FROM mstubs) AS BIGINT) AS stubs
+UNION ALL SELECT 'deal_categories', (SELECT count(*) FROM cats), 0
+UNION ALL SELECT 'deal_stages', (SELECT count(*) FROM stg), 0
+UNION ALL SELECT 'lead_statuses', (SELECT count(*) FROM lst), 0
+UNION ALL SELECT 'companies', (SELECT count(*) FROM companies) + (SELECT count(*) FROM cstubs), (SELECT count(*) FROM cstubs)
+UNION ALL SELECT 'contacts', (SELECT count(*) FROM contacts) + (SELECT count(*) FROM kstubs), (SELECT count(*) FROM kstubs)
+UNION ALL SELECT 'leads', (SELECT count(*) FROM lds), 0
+UNION ALL SELECT 'deals', (SELECT count(*) FROM deals), 0
+UNION ALL SELECT 'activities', (SELECT count(*) FROM activities), 0"""
+
+ANALYTICS_REFRESH = f"""WITH {_ALL}, {_MANAGERS}
+SELECT 'deal_patterns' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM deals
+UNION ALL SELECT 'deals_analytics', count(*) FROM deals
+UNION ALL SELECT 'top_managers', count(*) FROM managers"""
+
+OUTCOME_SAMPLES = f"""WITH a AS ({DEALS_ANALYTICS})
+SELECT * FROM (SELECT 'won' AS outcome, id, title, opportunity, total_activities, calls_count, emails_count, touches_count,
+                 days_to_close, manager_name FROM a WHERE stage_semantic_id = 'S' ORDER BY id LIMIT 100)
+UNION ALL
+SELECT * FROM (SELECT 'lost', id, title, opportunity, total_activities, calls_count, emails_count, touches_count,
+                 days_to_close, manager_name FROM a WHERE stage_semantic_id = 'F' ORDER BY id LIMIT 100)"""
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "normalize_deals": NORMALIZE_DEALS,
@@ -802,4 +964,14 @@ REFERENCE_SQL = {
     "stage_funnel": STAGE_FUNNEL,
     "normalize_lead_statuses": NORMALIZE_LEAD_STATUSES,
     "won_lost_contrast": WON_LOST_CONTRAST,
+    "normalize_leads": NORMALIZE_LEADS,
+    "page_audit": PAGE_AUDIT,
+    "late_versions": LATE_VERSIONS,
+    "field_reject_counts": FIELD_REJECT_COUNTS,
+    "table_conform": TABLE_CONFORM,
+    "incremental_sync": INCREMENTAL_SYNC,
+    "refresh_patterns": REFRESH_PATTERNS,
+    "full_sync": FULL_SYNC,
+    "analytics_refresh": ANALYTICS_REFRESH,
+    "outcome_samples": OUTCOME_SAMPLES,
 }
