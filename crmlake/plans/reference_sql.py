@@ -901,6 +901,31 @@ UNION ALL
 SELECT * FROM (SELECT 'lost', id, title, opportunity, total_activities, calls_count, emails_count, touches_count,
                  days_to_close, manager_name FROM a WHERE stage_semantic_id = 'F' ORDER BY id LIMIT 100)"""
 
+# --- streamed tables equal their batch tables -------------------------------------------------------
+
+STREAM_UPSERT_DEALS = f"SELECT id, stage_semantic_id, opportunity, date_modify FROM ({NORMALIZE_DEALS})"
+STREAM_UPSERT_ACTIVITIES = (f"SELECT id, owner_type_id, owner_id, type_id, created, call_duration "
+                            f"FROM ({NORMALIZE_ACTIVITIES})")
+STREAM_DEAL_PATTERNS = (f"SELECT deal_id, total_activities, calls_count, emails_count, touches_count, total_call_duration, "
+                        f"avg_call_duration, last_activity_date, days_to_close FROM ({DEAL_PATTERNS})")
+
+PAGE_INGEST = f"""WITH {_CATEGORY_RECORDS.replace("cats AS", "unused_cats AS")},
+lp AS (SELECT entity, run_id, shard, page_start, json_extract(body, '$.result') AS res FROM pg
+       WHERE entity IN ('lead', 'user', 'deal_stage', 'lead_status', 'deal')),
+recs AS (
+  SELECT entity, run_id, shard, page_start, unnest(range(CAST(json_array_length(res) AS BIGINT))) AS pos,
+         unnest(json_extract(res, '$[*]')) AS rec FROM lp WHERE json_type(res) = 'ARRAY'
+  UNION ALL
+  SELECT entity, run_id, shard, page_start, unnest(range(CAST(len(json_keys(res)) AS BIGINT))),
+         unnest(json_extract(res, '$.*')) FROM lp WHERE json_type(res) = 'OBJECT'
+  UNION ALL
+  SELECT 'deal_category', i.run_id, p.shard, p.page_start, i.pos, i.it
+  FROM items i JOIN (SELECT DISTINCT run_id, shard, page_start, landed_at FROM pg WHERE entity = 'deal_category') p
+    ON p.run_id = i.run_id AND p.landed_at = i.landed_at
+  WHERE json_type(i.it) = 'OBJECT')
+SELECT entity, run_id, shard, CAST(page_start AS BIGINT) AS page_start, CAST(pos AS BIGINT) AS pos,
+  CAST(rec AS VARCHAR) AS record FROM recs WHERE rec IS NOT NULL"""
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "normalize_deals": NORMALIZE_DEALS,
@@ -974,4 +999,8 @@ REFERENCE_SQL = {
     "full_sync": FULL_SYNC,
     "analytics_refresh": ANALYTICS_REFRESH,
     "outcome_samples": OUTCOME_SAMPLES,
+    "stream_upsert_deals": STREAM_UPSERT_DEALS,
+    "stream_upsert_activities": STREAM_UPSERT_ACTIVITIES,
+    "stream_deal_patterns": STREAM_DEAL_PATTERNS,
+    "page_ingest": PAGE_INGEST,
 }
