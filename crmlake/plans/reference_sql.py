@@ -10,6 +10,8 @@ with these statements.
 
 from __future__ import annotations
 
+import re
+
 NUM = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
 ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?))?(Z|[+-]\d{2}(?::?\d{2})?)?$"
 
@@ -926,6 +928,43 @@ recs AS (
 SELECT entity, run_id, shard, CAST(page_start AS BIGINT) AS page_start, CAST(pos AS BIGINT) AS pos,
   CAST(rec AS VARCHAR) AS record FROM recs WHERE rec IS NOT NULL"""
 
+# --- placeholder repair -------------------------------------------------------------------------
+
+_BEFORE = "TIMESTAMP '2025-12-01 00:00:00'"
+
+
+def _earlier(fragment: str) -> str:
+    """A fragment rewritten to read only rows landed before the repair cutoff, under e-prefixed names."""
+    for table in ["deal_records", "activity_records", "company_records", "contact_records", "crm_pages"]:
+        fragment = fragment.replace(f"FROM {table}", f"FROM (SELECT * FROM {table} WHERE landed_at < {_BEFORE})")
+    for name in ["pg", "ur", "users", "deals", "activities", "companies", "contacts", "mstubs", "cstubs", "kstubs"]:
+        fragment = re.sub(rf"\b{name}\b", f"e{name}", fragment)
+    return fragment
+
+
+_EARLIER = _earlier(f"""deals AS ({NORMALIZE_DEALS}), activities AS ({NORMALIZE_ACTIVITIES}),
+companies AS ({NORMALIZE_COMPANIES}), contacts AS ({NORMALIZE_CONTACTS}), {_PAGES}, {_USER_RECORDS}, {_USERS},
+{_MANAGER_STUBS}, {_COMPANY_STUBS}, {_CONTACT_STUBS}""")
+
+STUB_REPAIR = f"""WITH {_ALL}, {_EARLIER},
+refs AS (
+  SELECT 'contacts' AS child, id AS row_id, 'company' AS dimension, company_id AS ref FROM contacts
+  UNION ALL SELECT 'deals', id, 'company', company_id FROM deals
+  UNION ALL SELECT 'deals', id, 'contact', contact_id FROM deals
+  UNION ALL SELECT 'companies', id, 'manager', unnest([assigned_by_id, created_by_id]) FROM companies
+  UNION ALL SELECT 'contacts', id, 'manager', unnest([assigned_by_id, created_by_id]) FROM contacts
+  UNION ALL SELECT 'deals', id, 'manager', unnest([assigned_by_id, created_by_id, modify_by_id]) FROM deals
+  UNION ALL SELECT 'activities', id, 'manager', unnest([responsible_id, author_id, editor_id]) FROM activities
+  UNION ALL SELECT 'activities', id, CASE owner_type_id WHEN 3 THEN 'contact' WHEN 4 THEN 'company' END, owner_id
+    FROM activities),
+counts AS (SELECT dimension, ref AS id, count(*) AS ref_count
+           FROM (SELECT DISTINCT * FROM refs WHERE ref IS NOT NULL AND dimension IS NOT NULL) GROUP BY ALL),
+stubs AS (SELECT 'manager' AS dimension, id, id IN (SELECT id FROM users) AS repaired FROM emstubs
+  UNION ALL SELECT 'company', id, id IN (SELECT id FROM companies) FROM ecstubs
+  UNION ALL SELECT 'contact', id, id IN (SELECT id FROM contacts) FROM ekstubs)
+SELECT s.dimension, s.id, CAST(coalesce(c.ref_count, 0) AS BIGINT) AS ref_count, s.repaired
+FROM stubs s LEFT JOIN counts c USING (dimension, id)"""
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "normalize_deals": NORMALIZE_DEALS,
@@ -1003,4 +1042,5 @@ REFERENCE_SQL = {
     "stream_upsert_activities": STREAM_UPSERT_ACTIVITIES,
     "stream_deal_patterns": STREAM_DEAL_PATTERNS,
     "page_ingest": PAGE_INGEST,
+    "stub_repair": STUB_REPAIR,
 }
