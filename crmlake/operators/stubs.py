@@ -4,7 +4,7 @@ References are collected as one narrow column per referencing column,
 unioned, de-duplicated (a hash aggregate that combines map-side, so a
 manager referenced by a third of all rows costs one row per partition),
 and anti-joined against the parent keys.  No id set is ever collected to
-the driver.
+the Spark driver.
 """
 
 from __future__ import annotations

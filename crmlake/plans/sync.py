@@ -4,7 +4,7 @@ The landed tables are the change feed: every export run re-lists the
 records changed in its look-back window.  Version order is the
 modification instant (offset applied, no offset meaning the portal zone),
 then landing time.  Every job here is a grouped aggregate or a join on
-the record key; none loops over runs or ids on the driver.
+the record key; none loops over runs or ids on the Spark driver.
 """
 
 from __future__ import annotations
