@@ -1,10 +1,10 @@
 """Placeholder rows for references whose parent row is missing.
 
-References are collected as one narrow column per referencing column,
-unioned, de-duplicated (a hash aggregate that combines map-side, so a
-manager referenced by a third of all rows costs one row per partition),
-and anti-joined against the parent keys.  No id set is ever collected to
-the Spark driver.
+References are collected with one pass per referencing table (its
+reference columns exploded into rows), unioned and de-duplicated (a hash
+aggregate that combines map-side, so a manager referenced by a third of
+all rows costs one row per partition), then matched against the parent
+keys.  No id set is ever collected to the Spark driver.
 """
 
 from __future__ import annotations
