@@ -965,6 +965,23 @@ stubs AS (SELECT 'manager' AS dimension, id, id IN (SELECT id FROM users) AS rep
 SELECT s.dimension, s.id, CAST(coalesce(c.ref_count, 0) AS BIGINT) AS ref_count, s.repaired
 FROM stubs s LEFT JOIN counts c USING (dimension, id)"""
 
+# --- workload and lead sources ----------------------------------------------------------------------
+
+MANAGER_ACTIVITY_LOAD = f"""WITH {_BASE}
+SELECT responsible_id, CAST(date_trunc('week', created) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS activities,
+  CAST(count(*) FILTER (WHERE type_id = 2) AS BIGINT) AS calls, CAST(count(*) FILTER (WHERE type_id = 4) AS BIGINT) AS emails,
+  CAST(count(*) FILTER (WHERE type_id = 1) AS BIGINT) AS meetings, CAST(count(*) FILTER (WHERE type_id = 3) AS BIGINT) AS tasks,
+  sum(call_duration) FILTER (WHERE type_id = 2) / 60.0 AS call_minutes,
+  CAST(count(DISTINCT owner_id) FILTER (WHERE owner_type_id = 2) AS BIGINT) AS deals_touched
+FROM activities WHERE created IS NOT NULL GROUP BY ALL"""
+
+LEAD_CONVERSION = f"""WITH l AS ({NORMALIZE_LEADS})
+SELECT source_id, CAST(count(*) AS BIGINT) AS leads,
+  CAST(count(*) FILTER (WHERE status_semantic_id = 'S') AS BIGINT) AS converted,
+  CAST(count(*) FILTER (WHERE status_semantic_id = 'F') AS BIGINT) AS lost,
+  CAST(round(100.0 * count(*) FILTER (WHERE status_semantic_id = 'S') / count(*), 2) AS DOUBLE) AS conversion_rate
+FROM l GROUP BY source_id"""
+
 # Query name -> reference SQL, for the queries stated here.
 REFERENCE_SQL = {
     "normalize_deals": NORMALIZE_DEALS,
@@ -1043,4 +1060,6 @@ REFERENCE_SQL = {
     "stream_deal_patterns": STREAM_DEAL_PATTERNS,
     "page_ingest": PAGE_INGEST,
     "stub_repair": STUB_REPAIR,
+    "manager_activity_load": MANAGER_ACTIVITY_LOAD,
+    "lead_conversion": LEAD_CONVERSION,
 }

@@ -524,3 +524,43 @@ def field_completeness(spark: SparkSession, root: str) -> DataFrame:
         ).select("table_name", F.col("x.c").alias("column_name"), "rows", F.col("x.f").alias("filled"))
         out = long if out is None else out.unionByName(long)
     return out.select("*", F.try_divide(F.col("filled"), F.col("rows")).cast("double").alias("share"))
+
+
+# --- workload and lead sources --------------------------------------------------------------------
+
+
+def manager_activity_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per responsible manager and Monday week: activity mix, call minutes and deals touched.
+
+    One aggregate over the typed activities (map-side combined per manager
+    and week); distinct deals are counted from (manager, week, deal) keys.
+    """
+    acts = Warehouse(spark, root).activities(
+        ["type_id", "owner_type_id", "owner_id", "created", "call_duration", "responsible_id"]
+    ).where(F.col("created").isNotNull())
+    t = F.col("type_id")
+    deal = F.when(F.col("owner_type_id") == 2, F.col("owner_id"))
+    return acts.groupBy("responsible_id", _week("created").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("activities"),
+        F.count_if(t == CALL).alias("calls"),
+        F.count_if(t == EMAIL).alias("emails"),
+        F.count_if(t == MEETING).alias("meetings"),
+        F.count_if(t == TASK).alias("tasks"),
+        (F.sum(F.when(t == CALL, F.col("call_duration"))) / F.lit(60.0)).alias("call_minutes"),
+        F.count_distinct(deal).alias("deals_touched"),
+    )
+
+
+def lead_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per lead source: leads, converted (status semantics S), lost (F) and the conversion rate.
+
+    The rate is 100 * converted / leads, rounded to two places; a NULL source is its own group.
+    """
+    leads = Warehouse(spark, root).leads()
+    per = leads.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("leads"),
+        F.count_if(F.col("status_semantic_id") == "S").alias("converted"),
+        F.count_if(F.col("status_semantic_id") == "F").alias("lost"),
+    )
+    return per.select("source_id", "leads", "converted", "lost",
+                      rate(F.col("converted"), F.col("leads"), 2).alias("conversion_rate"))

@@ -81,6 +81,8 @@ QUERIES = {
     "outcome_samples": loads.outcome_samples,
     "page_ingest": pages.page_ingest,
     "stub_repair": integrity.stub_repair,
+    "manager_activity_load": reports.manager_activity_load,
+    "lead_conversion": reports.lead_conversion,
 }
 
 
