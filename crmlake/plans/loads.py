@@ -94,10 +94,21 @@ def _quarantine_of(wh: Warehouse) -> DataFrame:
     return out
 
 
+def load_warehouse(spark: SparkSession, root: str, target: str | None = None,
+                   run_id: str = "full-sync") -> tuple[str, DataFrame]:
+    """Write the warehouse of the landed rows below ``root``; its folder and per-table counts.
+
+    The folder can be passed as ``root`` to the report, feature and
+    integrity jobs, which then read the written tables.
+    """
+    store = TableStore(spark, target, name="full-sync")
+    counts = write_warehouse(Warehouse(spark, root), store, run_id, "full")
+    return store.root, counts
+
+
 def full_sync(spark: SparkSession, root: str, run_id: str = "full-sync") -> DataFrame:
     """Build every warehouse table from all landed rows; row and placeholder counts per table."""
-    wh = Warehouse(spark, root)
-    return write_warehouse(wh, TableStore(spark, name="full-sync"), run_id, "full")
+    return load_warehouse(spark, root, run_id=run_id)[1]
 
 
 # --- incremental --------------------------------------------------------------------------

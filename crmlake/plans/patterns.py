@@ -225,7 +225,7 @@ DEAL_INPUT = ["id", "stage_semantic_id", "date_create", "closedate"]
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     return wh.deals(DEAL_INPUT), wh.activities(ACTIVITY_INPUT)
 
 

@@ -90,7 +90,7 @@ def top_managers_from(managers: DataFrame, deal_features: DataFrame) -> DataFram
 
 def top_managers(spark: SparkSession, root: str) -> DataFrame:
     """Manager ranking: deals, wins, losses, win rate over closed deals, revenue, averages."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     ranked = top_managers_from(wh.managers(), _deals_with_patterns(wh))
     return ranked.orderBy(F.col("won_deals").desc(), F.col("id"))
 
@@ -108,13 +108,13 @@ def leaderboard(top: DataFrame, k: int = 10, nulls_first: bool = True) -> DataFr
 
 def manager_leaderboard(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten best managers by win rate, managers without closed deals first."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     return leaderboard(top_managers_from(wh.managers(), _deals_with_patterns(wh)), k)
 
 
 def manager_win_share(spark: SparkSession, root: str) -> DataFrame:
     """Per assigned manager id (NULL included): deals, wins, losses, wins as a share of all."""
-    deals = Warehouse(spark, root).deals(["id", "assigned_by_id", "stage_semantic_id"])
+    deals = Warehouse.open(spark, root).deals(["id", "assigned_by_id", "stage_semantic_id"])
     per = deals.groupBy("assigned_by_id").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("stage_semantic_id") == WON).alias("won"),
@@ -128,7 +128,7 @@ def manager_win_share(spark: SparkSession, root: str) -> DataFrame:
 
 def won_deal_averages(spark: SparkSession, root: str) -> DataFrame:
     """One row of averages over won deals: touches, calls, emails, days to close, call minutes."""
-    df = _deals_with_patterns(Warehouse(spark, root)).where(F.col("stage_semantic_id") == WON)
+    df = _deals_with_patterns(Warehouse.open(spark, root)).where(F.col("stage_semantic_id") == WON)
     return df.agg(
         F.avg("touches_count").cast("double").alias("avg_touches"),
         F.avg("calls_count").cast("double").alias("avg_calls"),
@@ -140,7 +140,7 @@ def won_deal_averages(spark: SparkSession, root: str) -> DataFrame:
 
 def won_by_touches(spark: SparkSession, root: str) -> DataFrame:
     """Won deals per number of touch days with their mean amount (2 places)."""
-    df = _deals_with_patterns(Warehouse(spark, root)).where(F.col("stage_semantic_id") == WON)
+    df = _deals_with_patterns(Warehouse.open(spark, root)).where(F.col("stage_semantic_id") == WON)
     per = df.groupBy("touches_count").agg(
         F.count(F.lit(1)).alias("won_deals"),
         F.avg("opportunity").alias("avg_amount"),
@@ -152,7 +152,7 @@ def won_by_touches(spark: SparkSession, root: str) -> DataFrame:
 
 def win_rate_by_touches(spark: SparkSession, root: str) -> DataFrame:
     """Per number of touch days: deals and the percentage of them won."""
-    df = _deals_with_patterns(Warehouse(spark, root))
+    df = _deals_with_patterns(Warehouse.open(spark, root))
     per = df.groupBy("touches_count").agg(
         F.count(F.lit(1)).alias("deals"),
         F.count_if(F.col("stage_semantic_id") == WON).alias("won"),
@@ -164,7 +164,7 @@ def win_rate_by_touches(spark: SparkSession, root: str) -> DataFrame:
 
 def touch_distribution(spark: SparkSession, root: str) -> DataFrame:
     """For deals touched at least once: deals and wins per number of touch days."""
-    df = _deals_with_patterns(Warehouse(spark, root)).where(F.col("touches_count") > 0)
+    df = _deals_with_patterns(Warehouse.open(spark, root)).where(F.col("touches_count") > 0)
     return df.groupBy("touches_count").agg(
         F.count(F.lit(1)).alias("deals"),
         F.count_if(F.col("stage_semantic_id") == WON).alias("won_deals"),
@@ -176,7 +176,7 @@ def touch_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def call_hour_success(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of day: calls made on deals and the share of those calls whose deal was won."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     calls = deal_owned(wh.activities(ACTIVITY_INPUT)).where(
         (F.col("type_id") == CALL) & F.col("created").isNotNull()
     )
@@ -194,7 +194,7 @@ def call_hour_success(spark: SparkSession, root: str) -> DataFrame:
 
 def call_hour_duration(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of day: number and mean minutes of calls with a positive duration, any owner."""
-    acts = Warehouse(spark, root).activities(["type_id", "call_duration", "created"])
+    acts = Warehouse.open(spark, root).activities(["type_id", "call_duration", "created"])
     calls = acts.where((F.col("type_id") == CALL) & (F.col("call_duration") > 0) & F.col("created").isNotNull())
     return calls.groupBy(F.hour("created").cast("bigint").alias("hour")).agg(
         F.count(F.lit(1)).alias("calls"),
@@ -207,7 +207,7 @@ def call_hour_duration(spark: SparkSession, root: str) -> DataFrame:
 
 def deals_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Deals created and their total amount per creation year (NULL year included)."""
-    deals = Warehouse(spark, root).deals(["id", "date_create", "opportunity"])
+    deals = Warehouse.open(spark, root).deals(["id", "date_create", "opportunity"])
     return deals.groupBy(F.year("date_create").cast("bigint").alias("year")).agg(
         F.count(F.lit(1)).alias("deals"),
         F.sum("opportunity").cast("decimal(28,2)").alias("amount"),
@@ -223,7 +223,7 @@ CREATION_COLUMN = {"deal": "date_create", "activity": "created", "contact": "dat
 def year_range_counts(spark: SparkSession, root: str, years: list[int] | None = None) -> DataFrame:
     """Deals, activities, contacts and companies created in each listed year; empty years give 0."""
     years = years or PROFILE_YEARS
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     counts = None
     for entity, col in CREATION_COLUMN.items():
         df = wh.entity(entity, [col])
@@ -242,7 +242,7 @@ def year_range_counts(spark: SparkSession, root: str, years: list[int] | None =
 
 def activity_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Total activities and counts of calls, emails, meetings and tasks."""
-    acts = Warehouse(spark, root).activities(["type_id"])
+    acts = Warehouse.open(spark, root).activities(["type_id"])
     t = F.col("type_id")
     return acts.agg(
         F.count(F.lit(1)).alias("total"),
@@ -255,7 +255,7 @@ def activity_type_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the deals, activities, contacts (with stubs) and managers (with stubs) tables."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     parts = [
         ("deals", wh.deals(["id"])),
         ("activities", wh.activities(["id"])),
@@ -275,7 +275,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 def stale_deals(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime(2026, 1, 1),
                 min_touches: int = 5, idle_days: int = 7) -> DataFrame:
     """Open deals with few touches whose last contact is over ``idle_days`` before ``as_of``."""
-    df = _deals_with_patterns(Warehouse(spark, root))
+    df = _deals_with_patterns(Warehouse.open(spark, root))
     as_of_col = ntz_literal(as_of)
     cutoff = F.timestamp_add("DAY", F.lit(-idle_days), as_of_col)
     stale = df.where(
@@ -291,7 +291,7 @@ def stale_deals(spark: SparkSession, root: str, as_of: dt.datetime = dt.datetime
 
 def closed_deal_features(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     """Won and lost deals with touches, calls, emails, days to close and manager; lowest ids."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     df = _deals_with_patterns(wh).where(F.col("stage_semantic_id").isin(WON, LOST))
     first = df.orderBy("id").limit(n)
     mgr = wh.managers().select(
@@ -333,7 +333,7 @@ def deals_analytics_from(wh: Warehouse) -> DataFrame:
 
 def deals_analytics(spark: SparkSession, root: str) -> DataFrame:
     """Every deal with its communication features and its manager, contact and company names."""
-    return deals_analytics_from(Warehouse(spark, root)).select(*ANALYTICS_COLUMNS)
+    return deals_analytics_from(Warehouse.open(spark, root)).select(*ANALYTICS_COLUMNS)
 
 
 # --- segments, funnel, contrast ---------------------------------------------------------------
@@ -345,7 +345,7 @@ def win_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
     Each closed deal emits one row per segment kind (explode of a 4-element
     array), so all segments come from one scan and one aggregate.
     """
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     deals = wh.deals(["id", "stage_semantic_id", "assigned_by_id", "utm_source", "company_id"]).where(
         F.col("stage_semantic_id").isin(WON, LOST)
     )
@@ -370,7 +370,7 @@ def win_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Deals, amount and share per current stage within each pipeline, in stage order."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     deals = wh.deals(["id", "category_id", "stage_id", "opportunity"])
     per = deals.groupBy("category_id", "stage_id").agg(
         F.count(F.lit(1)).alias("deals"), F.sum("opportunity").alias("amount")
@@ -401,7 +401,7 @@ CONTRAST_FEATURES = [
 
 def won_lost_contrast(spark: SparkSession, root: str) -> DataFrame:
     """Per feature: mean among won and among lost deals, and correlation with winning."""
-    df = _deals_with_patterns(Warehouse(spark, root)).where(F.col("stage_semantic_id").isin(WON, LOST))
+    df = _deals_with_patterns(Warehouse.open(spark, root)).where(F.col("stage_semantic_id").isin(WON, LOST))
     won = (F.col("stage_semantic_id") == WON).cast("double")
     long = df.select(
         F.explode(F.array(*[
@@ -422,7 +422,7 @@ def won_lost_contrast(spark: SparkSession, root: str) -> DataFrame:
 
 def deal_risk(spark: SparkSession, root: str, pause_days: int = 7, min_touches: int = 5) -> DataFrame:
     """Risk score of each open deal: the share of four warning signals that hold."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     deals = wh.deals(["id", "stage_semantic_id", "date_create", "closedate"])
     acts = wh.activities(ACTIVITY_INPUT)
     pats = deal_patterns_from(deals, acts)
@@ -448,7 +448,7 @@ def _week(c: str) -> Column:
 
 def weekly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Deals created, won and lost, and won revenue per Monday week, with weekly changes."""
-    deals = Warehouse(spark, root).deals(["id", "date_create", "closedate", "stage_semantic_id", "opportunity"])
+    deals = Warehouse.open(spark, root).deals(["id", "date_create", "closedate", "stage_semantic_id", "opportunity"])
     created = deals.where(F.col("date_create").isNotNull()).groupBy(_week("date_create").alias("week_start")).agg(
         F.count(F.lit(1)).alias("created")
     )
@@ -484,7 +484,7 @@ def predicted_close(spark: SparkSession, root: str) -> DataFrame:
     ``percentile`` keeps a count per distinct value, and days to close are
     bounded by the calendar span, so each pipeline's state stays small.
     """
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     deals = wh.deals(["id", "stage_semantic_id", "category_id", "date_create", "closedate"])
     pats = deal_patterns_from(deals, wh.activities(ACTIVITY_INPUT)).select("deal_id", "days_to_close")
     won = deals.where(F.col("stage_semantic_id") == WON).select(F.col("id").alias("deal_id"), "category_id")
@@ -512,7 +512,7 @@ COMPLETENESS_TABLES = {
 
 def field_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Share of non-NULL values of every column of the typed tables (no placeholders)."""
-    wh = Warehouse(spark, root)
+    wh = Warehouse.open(spark, root)
     out = None
     for table, (entity, cols) in COMPLETENESS_TABLES.items():
         df = wh.entity(entity, cols)
@@ -535,7 +535,7 @@ def manager_activity_load(spark: SparkSession, root: str) -> DataFrame:
     One aggregate over the typed activities (map-side combined per manager
     and week); distinct deals are counted from (manager, week, deal) keys.
     """
-    acts = Warehouse(spark, root).activities(
+    acts = Warehouse.open(spark, root).activities(
         ["type_id", "owner_type_id", "owner_id", "created", "call_duration", "responsible_id"]
     ).where(F.col("created").isNotNull())
     t = F.col("type_id")
@@ -556,7 +556,7 @@ def lead_conversion(spark: SparkSession, root: str) -> DataFrame:
 
     The rate is 100 * converted / leads, rounded to two places; a NULL source is its own group.
     """
-    leads = Warehouse(spark, root).leads()
+    leads = Warehouse.open(spark, root).leads()
     per = leads.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("leads"),
         F.count_if(F.col("status_semantic_id") == "S").alias("converted"),

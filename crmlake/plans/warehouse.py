@@ -18,6 +18,13 @@ from crmlake.plans import dictionaries as D
 from crmlake.plans.entities import load_entity, normalize
 from crmlake.sources.landed import RECORD_TABLES, read_table
 from crmlake.sources.pages import read_pages
+from crmlake.sources.store import path_exists
+
+# Table written last by a warehouse load; its presence marks a folder as a written warehouse.
+WRITTEN_MARKER = "activities"
+
+# Written table of each entity.
+TABLE_OF = {"company": "companies", "contact": "contacts", "deal": "deals", "activity": "activities"}
 
 # Manager id columns of each typed table.
 MANAGER_REFS = {
@@ -35,6 +42,13 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
+    @staticmethod
+    def open(spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse of a folder: written tables if it holds a load's output, else landed exports."""
+        if path_exists(spark, f"{root.rstrip('/')}/{WRITTEN_MARKER}/_SUCCESS"):
+            return MaterializedWarehouse(spark, root)
+        return Warehouse(spark, root)
+
     # -- typed tables ----------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -135,3 +149,56 @@ class FilteredWarehouse(Warehouse):
 
     def pages(self) -> DataFrame:
         return self.keep(super().pages(), "crm_pages")
+
+
+class MaterializedWarehouse(Warehouse):
+    """Typed tables and placeholders read from a written warehouse (the output of a load).
+
+    Repeated reporting at scale reads these tables instead of choosing
+    versions from the landed exports again; placeholders are the rows
+    flagged ``is_stub``.
+    """
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}")
+
+    def _normalized(self, entity: str, columns: list[str] | None) -> DataFrame:
+        df = self.read(TABLE_OF[entity])
+        if "is_stub" in df.columns:
+            df = df.where(~F.col("is_stub"))
+        return df.select(*columns) if columns else df
+
+    def pages(self) -> DataFrame:
+        raise ValueError("a written warehouse holds no response pages")
+
+    def users(self) -> DataFrame:
+        return self.read("managers").where(~F.col("is_stub"))
+
+    def leads(self) -> DataFrame:
+        return self.read("leads")
+
+    def categories(self) -> DataFrame:
+        return self.read("deal_categories")
+
+    def stages(self) -> DataFrame:
+        return self.read("deal_stages")
+
+    def manager_stubs(self) -> DataFrame:
+        return self.read("managers").where(F.col("is_stub"))
+
+    def company_stubs(self) -> DataFrame:
+        return self.read("companies").where(F.col("is_stub"))
+
+    def contact_stubs(self) -> DataFrame:
+        return self.read("contacts").where(F.col("is_stub"))
+
+    def managers(self) -> DataFrame:
+        return self.read("managers")
+
+    def companies_with_stubs(self, columns: list[str] | None = None) -> DataFrame:
+        df = self.read("companies")
+        return df.select(*columns) if columns else df
+
+    def contacts_with_stubs(self, columns: list[str] | None = None) -> DataFrame:
+        df = self.read("contacts")
+        return df.select(*columns) if columns else df

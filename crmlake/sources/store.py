@@ -32,3 +32,10 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
