@@ -81,3 +81,12 @@ def test_cascade_delete_keeps_other_rows(spark):
 def test_landing_times_are_zoneless(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 1, 1),)], "t timestamp_ntz")
     assert df.schema["t"].dataType.typeName() == "timestamp_ntz"
+
+
+def test_refresh_overwrites_features_and_keeps_scores(spark):
+    from crmlake.plans.loads import apply_refresh
+
+    stored = spark.createDataFrame([(1, 3, 0.9), (2, 5, 0.1)], "deal_id bigint, total_activities bigint, risk_score double")
+    fresh = spark.createDataFrame([(2, 6), (3, 1)], "deal_id bigint, total_activities bigint")
+    got = rows(apply_refresh(stored, fresh), "deal_id")
+    assert got == [(1, 3, 0.9), (2, 6, 0.1), (3, 1, None)]
