@@ -155,16 +155,31 @@ def deal_patterns_basic_from(deals: DataFrame, activities: DataFrame) -> DataFra
 def longest_silence_from(deals: DataFrame, activities: DataFrame, pause_days: int = 7) -> DataFrame:
     """Largest gap in whole days between consecutive activities of each deal.
 
-    Activities at the same instant collapse first (their gap is zero), so
-    the ordered window runs over distinct instants per deal only.
+    Activities at the same instant collapse first (their gap is zero).  Gaps
+    are then taken inside (deal, calendar day) partitions, and the gaps that
+    cross days come from one (first, last) row per active day, so a deal with
+    a very large share of activities is spread over its active days instead
+    of one ordered window.
     """
     owned = deal_owned(activities).where(F.col("created").isNotNull())
-    instants = owned.groupBy("deal_id", "created").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("deal_id").orderBy("created")
+    instants = owned.groupBy("deal_id", "created").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "day", F.to_date("created")
+    )
+    in_day = Window.partitionBy("deal_id", "day").orderBy("created")
     gaps = instants.select(
-        "deal_id", "n", seconds_between(F.lag("created").over(w), F.col("created")).alias("gap")
+        "deal_id", "day", "n", "created", seconds_between(F.lag("created").over(in_day), F.col("created")).alias("gap")
+    )
+    days = gaps.groupBy("deal_id", "day").agg(
+        F.sum("n").alias("n"), F.max("gap").alias("gap"), F.min("created").alias("first"),
+        F.max("created").alias("last"),
+    )
+    across = Window.partitionBy("deal_id").orderBy("day")
+    day_gaps = days.select(
+        "deal_id", "n", "gap", seconds_between(F.lag("last").over(across), F.col("first")).alias("cross")
+    )
+    per_deal = day_gaps.groupBy("deal_id").agg(
+        F.sum("n").alias("n"), F.greatest(F.max("gap"), F.max("cross")).alias("gap")
     )
-    per_deal = gaps.groupBy("deal_id").agg(F.sum("n").alias("n"), F.max("gap").alias("gap"))
     silence = F.when(F.col("n") >= 2, whole_days(F.coalesce(F.col("gap"), F.lit(0))))
     base = deals.select(F.col("id").alias("deal_id"))
     out = base.join(per_deal.select("deal_id", silence.alias("longest_silence_days")), "deal_id", "left")
@@ -176,21 +191,31 @@ def longest_silence_from(deals: DataFrame, activities: DataFrame, pause_days: in
 
 
 def response_time_from(deals: DataFrame, activities: DataFrame) -> DataFrame:
-    """Mean seconds from each incoming activity to the deal's next outgoing one."""
+    """Mean seconds from each incoming activity to the deal's next outgoing one.
+
+    The reply is searched inside the activity's (deal, calendar day)
+    partition first, then among the first outgoing activities of the deal's
+    later days (one row per active day), so no single ordered window holds
+    all of a deal's activities.
+    """
     owned = deal_owned(activities).where(F.col("created").isNotNull())
     per_instant = owned.groupBy("deal_id", "created").agg(
         F.count_if(_dir(INCOMING)).alias("incoming"),
         F.count_if(_dir(OUTGOING)).alias("outgoing"),
-    )
-    later = Window.partitionBy("deal_id").orderBy(F.col("created").desc()).rowsBetween(
+    ).withColumn("day", F.to_date("created"))
+    out_time = F.when(F.col("outgoing") > 0, F.col("created"))
+    same_day = Window.partitionBy("deal_id", "day").orderBy(F.col("created").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    reply = F.min(F.when(F.col("outgoing") > 0, F.col("created"))).over(later)
-    with_reply = per_instant.select("deal_id", "created", "incoming", reply.alias("reply")).where(
-        (F.col("incoming") > 0) & F.col("reply").isNotNull()
-    )
+    with_same_day = per_instant.withColumn("reply_same_day", F.min(out_time).over(same_day))
+    firsts = per_instant.groupBy("deal_id", "day").agg(F.min(out_time).alias("first_out"))
+    later_days = Window.partitionBy("deal_id").orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later = firsts.select("deal_id", "day", F.min("first_out").over(later_days).alias("reply_later"))
+    asked = with_same_day.where(F.col("incoming") > 0).join(later, ["deal_id", "day"])
+    reply = F.coalesce(F.col("reply_same_day"), F.col("reply_later"))
+    answered = asked.select("deal_id", "created", "incoming", reply.alias("reply")).where(F.col("reply").isNotNull())
     wait = F.timestamp_diff("MICROSECOND", F.col("created"), F.col("reply")) / F.lit(1_000_000.0)
-    per_deal = with_reply.groupBy("deal_id").agg(
+    per_deal = answered.groupBy("deal_id").agg(
         F.sum("incoming").alias("answered"),
         F.sum(wait * F.col("incoming")).alias("total_wait"),
     )
