@@ -421,13 +421,21 @@ def late_versions(spark: SparkSession, root: str) -> DataFrame:
             F.xxhash64(*recs.columns).alias("_h"),
         )
         first_copy = Window.partitionBy("_h", *POSITION).orderBy(*landing)
-        with_copy = base.withColumn("copy", F.row_number().over(first_copy) > 1)
-        per_id = Window.partitionBy("_id").orderBy(*landing)
-        earlier = per_id.rowsBetween(Window.unboundedPreceding, -1)
-        flagged = with_copy.withColumn("_newest_before", F.max("_i").over(earlier)).withColumn(
-            "_seen", F.count_if(~F.col("copy")).over(Window.partitionBy("_id", "_mod").orderBy(*landing)
-                                                      .rowsBetween(Window.unboundedPreceding, -1))
+        with_copy = base.withColumn("copy", F.row_number().over(first_copy) > 1).withColumn(
+            "_day", F.to_date("landed_at")
         )
+        # Newest instant landed earlier for the id: within the landing day by a running maximum,
+        # across days from one maximum per (id, day), so a much re-landed id spreads over its days.
+        in_day = Window.partitionBy("_id", "_day").orderBy(*landing).rowsBetween(Window.unboundedPreceding, -1)
+        day_max = with_copy.groupBy("_id", "_day").agg(F.max("_i").alias("_day_max"))
+        earlier_days = Window.partitionBy("_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+        before_day = day_max.select("_id", "_day", F.max("_day_max").over(earlier_days).alias("_before_day"))
+        seen = Window.partitionBy("_id", "_mod").orderBy(*landing).rowsBetween(Window.unboundedPreceding, -1)
+        flagged = with_copy.withColumn("_before_in_day", F.max("_i").over(in_day)).join(
+            before_day, ["_id", "_day"]
+        ).withColumn(
+            "_newest_before", F.greatest(F.col("_before_in_day"), F.col("_before_day"))
+        ).withColumn("_seen", F.count_if(~F.col("copy")).over(seen))
         part = flagged.groupBy("run_id").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if("copy").alias("copies"),
