@@ -23,6 +23,9 @@ MAX_LEXICON_TERMS = 10_000
 SENTIMENT_LABELS = ["positive", "negative"]
 TAG_KINDS = {"objection": "objections", "pain_point": "pain_points", "email_class": "email_classes"}
 
+# Buckets that split one deal's terms for the first ranking level.
+TERM_BUCKETS = 16
+
 # Terms searched by default: "commercial proposal" in Russian.
 DEFAULT_SEARCH_TERMS = ["коммерческое", "предложение"]
 
@@ -173,8 +176,8 @@ def deal_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Top ``k`` TF-IDF terms of each deal's activity texts; ties broken by term.
 
     Term counts are grouped per (deal, term) with map-side combining, document
-    frequency per term likewise; only the distinct terms of one deal meet in
-    the final per-deal ranking window.
+    frequency per term likewise; ranking is an exact two-level top-k over term
+    buckets, so the final per-deal window sees at most ``k`` terms per bucket.
     """
     wh = Warehouse(spark, root)
     texts = _deal_texts(wh, ["id", "owner_type_id", "owner_id", "description"])
@@ -187,8 +190,18 @@ def deal_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     scored = tf.join(df, "term").select(
         "deal_id", "term", (F.col("tf") * F.log(F.lit(float(max(n_docs, 1))) / F.col("df"))).alias("score")
     ).where(F.col("score") > 0)
-    w = Window.partitionBy("deal_id").orderBy(F.col("score").desc(), F.col("term"))
-    ranked = scored.select("*", F.row_number().over(w).alias("rank")).where(F.col("rank") <= k)
+    # Exact top-k in two levels: the best k inside each (deal, term bucket), then the best k of those
+    # candidates per deal, so no task orders all distinct terms of a very active deal.
+    order = [F.col("score").desc(), F.col("term")]
+    bucket = F.pmod(F.xxhash64("term"), F.lit(TERM_BUCKETS))
+    first = Window.partitionBy("deal_id", "_bucket").orderBy(*order)
+    candidates = scored.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(first)).where(
+        F.col("_r") <= k
+    )
+    w = Window.partitionBy("deal_id").orderBy(*order)
+    ranked = candidates.select("deal_id", "term", "score", F.row_number().over(w).alias("rank")).where(
+        F.col("rank") <= k
+    )
     return ranked.select("deal_id", F.col("rank").cast("bigint"), "term", "score")
 
 
