@@ -228,13 +228,27 @@ def response_time_from(deals: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def first_contact_from(deals: DataFrame, activities: DataFrame) -> DataFrame:
-    """Seconds from deal creation to its first activity, and first call, at or after creation."""
-    owned = deal_owned(activities).select("deal_id", "type_id", "created")
-    base = deals.select(F.col("id").alias("deal_id"), "date_create")
-    after = owned.join(base, "deal_id").where(F.col("created") >= F.col("date_create"))
-    firsts = after.groupBy("deal_id").agg(
-        F.min("created").alias("first_any"),
-        F.min(F.when(_is(CALL), F.col("created"))).alias("first_call"),
+    """Seconds from deal creation to its first activity, and first call, at or after creation.
+
+    Activities are reduced to one row per (deal, day) first; any activity on a
+    day after the creation day counts, so those days only contribute their
+    earliest times.  Activities of the creation day itself are matched row by
+    row on (deal, day), so a deal with very many activities spreads over days.
+    """
+    owned = deal_owned(activities).where(F.col("created").isNotNull()).select(
+        "deal_id", "type_id", "created", F.to_date("created").alias("day")
+    )
+    call_time = F.when(_is(CALL), F.col("created"))
+    base = deals.select(F.col("id").alias("deal_id"), "date_create", F.to_date("date_create").alias("created_day"))
+    per_day = owned.groupBy("deal_id", "day").agg(F.min("created").alias("any"), F.min(call_time).alias("call"))
+    later = per_day.join(base.select("deal_id", "created_day"), "deal_id").where(F.col("day") > F.col("created_day"))
+    later_firsts = later.groupBy("deal_id").agg(F.min("any").alias("any"), F.min("call").alias("call"))
+    same_day = owned.join(base.withColumnRenamed("created_day", "day"), ["deal_id", "day"]).where(
+        F.col("created") >= F.col("date_create")
+    )
+    same_firsts = same_day.groupBy("deal_id").agg(F.min("created").alias("any"), F.min(call_time).alias("call"))
+    firsts = later_firsts.unionByName(same_firsts).groupBy("deal_id").agg(
+        F.min("any").alias("first_any"), F.min("call").alias("first_call")
     )
     out = base.join(firsts, "deal_id", "left")
     return out.select(
