@@ -86,3 +86,22 @@ def test_stale_deals_cutoff(spark, data_dir):
     root = write_root(spark, data_dir, {"deal_records": deals, "activity_records": acts})
     got = [(r.id, r.days_no_contact) for r in reports.stale_deals(spark, root, dt.datetime(2026, 1, 1)).collect()]
     assert got == [(2, 8)] and as_of
+
+
+def test_gaps_and_replies_across_days(spark, data_dir):
+    deals = [deal(0, 1, "P", created="2024-01-01T00:00:00")]
+    acts = [
+        act(0, 1, 1, "2024-01-01T23:00:00", direction="2"),   # incoming late in the evening
+        act(1, 2, 1, "2024-01-02T01:00:00", direction="2"),   # incoming after midnight
+        act(2, 3, 1, "2024-01-03T09:00:00", direction="1"),   # the reply, two days on
+        act(3, 4, 1, "2024-01-12T09:00:00", direction="1"),   # nine days of silence before it
+    ]
+    root = write_root(spark, data_dir, {"deal_records": deals, "activity_records": acts})
+    silence = patterns.longest_silence(spark, root).first()
+    assert silence.longest_silence_days == 9 and silence.has_long_pause
+    reply = patterns.response_time(spark, root).first()
+    waits = [(dt.datetime(2024, 1, 3, 9) - dt.datetime(2024, 1, 1, 23)).total_seconds(),
+             (dt.datetime(2024, 1, 3, 9) - dt.datetime(2024, 1, 2, 1)).total_seconds()]
+    assert reply.answered == 2 and reply.avg_response_seconds == sum(waits) / 2
+    first = patterns.first_contact(spark, root).first()
+    assert first.first_contact_seconds == 23 * 3600 and first.first_call_seconds == 23 * 3600
