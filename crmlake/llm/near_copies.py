@@ -1,7 +1,7 @@
-"""Near copies among documents, by weighted sets of five-word shingles.
+"""Near copies among documents, by sets of five-word shingles.
 
-Every shingle of a text, weighted by how often it occurs, is a region at which
-darts are thrown that depend on the shingle alone. The earliest dart in each of
+Every shingle of a text is a region, as wide as its weight, at which darts are
+thrown that depend on the shingle alone. The earliest dart in each of
 a signature's coordinates is the same for two texts with a probability equal to
 their weighted Jaccard similarity, and drawing it costs time in proportion to
 the text, not to text times coordinates. Texts that share a band of coordinates
@@ -35,9 +35,10 @@ LETTER = np.array([chr(c).isalnum() if c < 128 else True for c in range(256)])
 
 
 def shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each block of texts: their number, and the owner, hash and count of each distinct shingle.
+    """For each block of texts: their number, and the owner, hash and weight of each distinct shingle.
 
-    Words are runs of letters and digits in lower case. A text with fewer than
+    A shingle weighs 1 however often it occurs: texts that share nothing but a
+    line which they repeat aren't alike. Words are runs of letters and digits in lower case. A text with fewer than
     five words is one shingle; one without any is the shingle of its characters.
     """
     texts = pc.utf8_lower(texts.cast(pa.large_string()))
@@ -57,7 +58,7 @@ def shingles(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         order = np.lexsort((hashes, owner))
         owner, hashes = owner[order], hashes[order]
         new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (hashes[1:] != hashes[:-1])))
-        yield len(block), owner[new], hashes[new], np.diff(np.append(new, len(owner)))
+        yield len(block), owner[new], hashes[new], np.ones(len(new))
 
 
 #: Chances of 0, 1, 2, ... darts in a region of area one.
@@ -123,7 +124,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                     buckets = textscan.mix(buckets * np.uint64(31) + rows[:, k::BAND_ROWS])
                 buckets = textscan.mix(buckets + np.arange(BANDS, dtype=np.uint64))
                 first = np.searchsorted(owner, np.arange(n))
-                sums = [np.add.reduceat(textscan.mix(elements + np.uint64(s)) * weights.astype(np.uint64), first).view(np.int64) for s in (3, 4)]
+                sums = [np.add.reduceat(textscan.mix(elements + np.uint64(s)), first).view(np.int64) for s in (3, 4)]
                 flat = pa.ListArray.from_arrays(pa.array(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32)), pa.array(buckets.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, n), flat, *map(pa.array, sums)], ["id", "buckets", "sum1", "sum2"])
                 at += n
@@ -132,7 +133,7 @@ def _signed(docs: DataFrame) -> DataFrame:
 
 
 def _sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each text's shingle hashes, in ascending order, and their counts."""
+    """Each text's shingle hashes, in ascending order, and their weights."""
     found = []
     for n, owner, elements, weights in shingles(texts):
         cut = np.searchsorted(owner, np.arange(n + 1))
