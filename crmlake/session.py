@@ -7,7 +7,6 @@ which on a cluster must be shared storage reachable by every executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -63,8 +62,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """The name of a new folder below the checkpoint root for one job run; Spark's writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
