@@ -15,6 +15,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -254,7 +255,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def _kept(text: str | None, spans: list[bytes] | None) -> tuple[bytes, list[bytes]]:
     """A text's bytes, and the pieces of them that stay."""
     data = (text or "").encode()
-    removed = _merged(np.frombuffer(b"".join(spans or []), SPAN))
+    removed = _merged(np.frombuffer(b"".join(() if spans is None else spans), SPAN))
     starts, ends = [0, *removed["end"].tolist()], [*removed["start"].tolist(), len(data)]
     return data, [data[a:b] for a, b in zip(starts, ends)]
 
@@ -294,8 +295,8 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def rest(texts, spans):
-        return texts.combine(spans, lambda text, own: b"".join(_kept(text, own)[1]).decode(errors="ignore"))
+    def rest(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([b"".join(_kept(*row)[1]).decode(errors="ignore") for row in zip(texts, spans)], dtype=object)
 
     joined = _with_spans(docs)
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(rest("text", "_spans"))
