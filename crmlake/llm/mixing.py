@@ -89,7 +89,9 @@ def plan(docs: DataFrame, share: float = BUDGET, weights: dict[str, dict[str, fl
     inside = keyed.join(_small(crossed, leaves), [*LEVELS, "part"])
     running = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*LEVELS).orderBy("key"))
     fitting = inside.withColumn("running", running).groupBy(*LEVELS).agg(F.max(F.when(F.col("running") <= F.col("rest"), F.col("key"))).alias("key"))
-    cuts = crossed.join(fitting, LEVELS).select(*LEVELS, F.coalesce("key", F.shiftleft("part", 64 - RANGE_BITS) - 1).alias("last"))
+    # If nothing fits in the range that is cut, the ranges below it are drawn whole.
+    below = F.when(F.col("part") > -(1 << RANGE_BITS - 1), F.shiftleft("part", 64 - RANGE_BITS) - 1)
+    cuts = crossed.join(fitting, LEVELS).select(*LEVELS, F.coalesce("key", below, F.lit(-(2**63))).alias("last"))
     return saved(drawn.join(cuts, LEVELS, "left"))
 
 
