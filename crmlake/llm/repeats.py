@@ -27,9 +27,9 @@ from crmlake.llm.suffixes import suffix_array
 
 LENGTH, ANCHOR = 50, 25
 #: Bytes of text whose anchors one task compares at a time.
-PER_PART = 8 << 20
+PER_PART = 6 << 20
 #: Anchors that a task holds before it sends them on.
-HELD = 1_000_000
+HELD = 500_000
 
 SEGMENT = np.dtype([("anchor", "u8"), ("text", "u8"), ("doc", "i8"), ("start", "i4"), ("end", "i4")])
 SPAN = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4"), ("anchor", "u8")])
