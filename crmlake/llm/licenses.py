@@ -193,7 +193,7 @@ def scan(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textscan.parts(batches):
             at = 0
             for block, owner, starts, ends, p in _scored(model, batch.column(1)):
                 found: list[list[dict]] = [[] for _ in range(len(block))]

@@ -115,7 +115,7 @@ def _signed(docs: DataFrame) -> DataFrame:
     """``id``, the bucket of each band, and two sums that are equal for equal sets of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textscan.parts(batches):
             at = 0
             for n, owner, elements, weights in shingles(batch.column(1)):
                 rows = signatures(n, owner, elements, weights)

@@ -118,7 +118,7 @@ class PieceModel:
         unknown = self.types.index(UNKNOWN)
         if self.kind == BPE:
             core = models.BPE({p: i for i, p in enumerate(self.pieces)}, self.merges(), unk_token=self.pieces[unknown],
-                              fuse_unk=True, byte_fallback=self.byte_fallback, cache_capacity=100_000)
+                              fuse_unk=True, byte_fallback=self.byte_fallback, cache_capacity=10_000)
         else:
             core = models.Unigram(list(zip(self.pieces, self.scores)), unk_id=unknown, byte_fallback=self.byte_fallback)
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
@@ -142,7 +142,9 @@ class Encoder:
 
     BLOCK_BYTES = 2 << 20
     #: Distinct words remembered between blocks.
-    REMEMBERED = 2_000_000
+    REMEMBERED = 1_000_000
+    #: Words whose encodings are held at once, each with more than its ids.
+    AT_ONCE = 5_000
     #: New words (or texts) of each block that are also encoded by the sentencepiece library.
     COMPARED = 50
 
@@ -175,7 +177,10 @@ class Encoder:
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
         """Encode and remember new words, each with the space before it; hashes are in ascending order."""
         texts = [w.decode() for w in words]
-        ids = [e.ids for e in self.core.encode_batch_fast([t.replace(" ", MARK) for t in texts], add_special_tokens=False)]
+        ids = []
+        for at in range(0, len(texts), self.AT_ONCE):
+            marked = [t.replace(" ", MARK) for t in texts[at : at + self.AT_ONCE]]
+            ids += [e.ids for e in self.core.encode_batch_fast(marked, add_special_tokens=False)]
         whole = [i for i, t in enumerate(texts[: self.COMPARED]) if t != " "]  # a lone space ends a text
         self._compare([texts[i][1:] for i in whole], [ids[i] for i in whole])
         sizes = np.array([len(x) for x in ids], dtype=np.int64)
@@ -267,7 +272,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in batches:
+        for batch in textscan.parts(batches):
             at = 0
             for count, ids, right in encoder(batch.column(1)):
                 offsets = np.append(0, np.cumsum(count)).astype(np.int32)

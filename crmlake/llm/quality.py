@@ -83,7 +83,7 @@ def measure(docs: DataFrame) -> DataFrame:
     """The base counts of every whole text, with its ``doc_id``, ``lang`` and ``source``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textscan.parts(batches):
             found = [_measure(block) for block in textscan.blocks(batch.column(3))]
             if found:
                 counts = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*found)]

@@ -120,7 +120,7 @@ def _find(texts: DataFrame, parts: int) -> DataFrame:
             yield _dealt(done, done["doc"], parts, 1)
 
         held: list[np.ndarray] = []
-        for batch in batches:
+        for batch in textscan.parts(batches):
             ids = batch.column(0).to_numpy()
             for block in textscan.blocks(batch.column(1)):
                 held.append(_segments(block, ids[block.first : block.first + len(block)]))

@@ -58,6 +58,13 @@ class Block:
         return len(self.starts)
 
 
+def parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that copies of a column stay small."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Block]:
     """The texts of an Arrow column in blocks of about ``most`` bytes; a null text is empty."""
     if isinstance(texts, pa.ChunkedArray):

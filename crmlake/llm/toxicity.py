@@ -179,7 +179,7 @@ def learn(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED) -> Grammar
         grammar = Grammar(_insults(labelled))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in textscan.parts(batches):
                 at = 0
                 for rows in grammar.features(batch.column(1)):
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(rows)), *map(pa.array, rows.T)], ["toxic", *"abcd"])
@@ -199,7 +199,7 @@ def score(docs: DataFrame, grammar: Grammar) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textscan.parts(batches):
             at = 0
             for rows in grammar.features(batch.column(1)):
                 p = 1 / (1 + np.exp(-np.clip(rows @ grammar.coefficients, -30, 30)))
