@@ -162,9 +162,9 @@ class Encoder:
         self.spelled = np.frombuffer(b"".join(spelled), dtype=np.uint8)
         self.spelled_sizes = np.array([len(x) for x in spelled], dtype=np.int64)
         self.spelled_starts = np.cumsum(self.spelled_sizes) - self.spelled_sizes
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.sizes, self.starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.right = np.zeros(0, bool)
@@ -231,7 +231,7 @@ class Encoder:
             hashes = textscan.span_hash(textscan.prefix_hash(block.data), starts, ends)
             distinct, at, each = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) + len(distinct) > self.REMEMBERED:
-                self._forget()
+                self.forget()
             new = ~np.isin(distinct, self.known, assume_unique=True)
             if new.any():
                 data = block.data.tobytes()
@@ -279,6 +279,8 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
                 tokens = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(count)), pa.array(count), tokens, pa.array(right)], ["id", "n_tokens", "tokens", "round_trip"])
                 at += len(count)
+        encoder.forget()
+        textscan.release()
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))

@@ -138,7 +138,10 @@ def _find(texts: DataFrame, parts: int) -> DataFrame:
         text = rows["text"]
         mixed = (np.minimum.reduceat(text, first) != np.maximum.reduceat(text, first))[np.cumsum(new) - 1] if len(rows) else new
         spans = np.concatenate([_merged(_as_spans(rows[covered])), _as_spans(rows[~covered & mixed], True), _unpacked(table, 1, SPAN)])
-        return _table([_dealt(spans, spans["doc"], parts, 0)])
+        result = _table([_dealt(spans, spans["doc"], parts, 0)])
+        del table, rows, covered, new, first, text, mixed, spans
+        textscan.release()
+        return result
 
     dealt = texts.mapInArrow(scan, PACKED).groupBy("part").applyInArrow(compare, PACKED)
     return dealt.groupBy("part").applyInArrow(_by_document, "id long, spans binary, undecided binary")
@@ -228,6 +231,7 @@ def _decide(texts: DataFrame, found: DataFrame, parts: int) -> DataFrame:
             hit = covered_windows(data, sizes, rows["doc"])
         finally:
             gc.enable()
+            textscan.release()
         count = sizes - LENGTH + 1
         owner = np.repeat(np.arange(len(rows)), count)[hit]
         spans = np.zeros(len(owner), SPAN)

@@ -8,6 +8,7 @@ that one text is never split.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -58,11 +59,20 @@ class Block:
         return len(self.starts)
 
 
+def release() -> None:
+    """Give freed memory back, as a Python worker outlives its task and shares its executor's limit."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in some C libraries
+    if trim:
+        trim(0)
+
+
 def parts(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that copies of a column stay small."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+        release()
 
 
 def blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[Block]:
