@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm import textscan
+from crmlake.llm.state import small_batches
 
 #: How each family is named in notices.
 NAMES = {
@@ -210,7 +211,7 @@ def scan(docs: DataFrame, model: Model) -> DataFrame:
                 at += len(block)
 
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, licenses array<string>, passages array<struct<family: string, passage: string, probability: double>>")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(run, f"doc_id {kind}, licenses array<string>, passages array<struct<family: string, passage: string, probability: double>>")
 
 
 def declared_licenses(spark: SparkSession, root: str) -> DataFrame:

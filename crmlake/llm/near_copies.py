@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from crmlake.llm import textscan
 from crmlake.llm.components import components
-from crmlake.llm.state import saved
+from crmlake.llm.state import saved, small_batches
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -129,7 +129,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, n), flat, *map(pa.array, sums)], ["id", "buckets", "sum1", "sum2"])
                 at += n
 
-    return docs.mapInArrow(run, "id long, buckets array<long>, sum1 long, sum2 long")
+    return small_batches(docs).mapInArrow(run, "id long, buckets array<long>, sum1 long, sum2 long")
 
 
 def _sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:

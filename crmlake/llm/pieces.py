@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from crmlake.llm import textscan
+from crmlake.llm.state import small_batches
 
 MARK = "▁"
 #: Piece types of the model format.
@@ -284,7 +285,7 @@ def encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    return texts.mapInArrow(run, f"id {kind}, n_tokens long, tokens array<int>, round_trip boolean").withColumnRenamed("id", id_col)
+    return small_batches(texts).mapInArrow(run, f"id {kind}, n_tokens long, tokens array<int>, round_trip boolean").withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, model: bytes, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crmlake.llm import textscan
-from crmlake.llm.state import saved
+from crmlake.llm.state import saved, small_batches
 
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -91,7 +91,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
     columns = ", ".join([*(f"{c} {kinds[c]}" for c in ("doc_id", "lang", "source")), *(f"{c} long" for c in COUNTS)])
-    return docs.select("doc_id", "lang", "source", "text").mapInArrow(run, columns)
+    return small_batches(docs.select("doc_id", "lang", "source", "text")).mapInArrow(run, columns)
 
 
 def sketch(measured: DataFrame) -> DataFrame:

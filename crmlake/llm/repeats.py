@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm import textscan
-from crmlake.llm.state import saved
+from crmlake.llm.state import saved, small_batches
 from crmlake.llm.suffixes import suffix_array
 
 LENGTH, ANCHOR = 50, 25
@@ -143,7 +143,7 @@ def _find(texts: DataFrame, parts: int) -> DataFrame:
         textscan.release()
         return result
 
-    dealt = texts.mapInArrow(scan, PACKED).groupBy("part").applyInArrow(compare, PACKED)
+    dealt = small_batches(texts).mapInArrow(scan, PACKED).groupBy("part").applyInArrow(compare, PACKED)
     return dealt.groupBy("part").applyInArrow(_by_document, "id long, spans binary, undecided binary")
 
 

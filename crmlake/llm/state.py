@@ -14,3 +14,16 @@ def saved(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return df.checkpoint()
+
+
+def small_batches(texts: DataFrame, rows: int = 500) -> DataFrame:
+    """The same rows, in a session that hands whole texts to Python in batches of up to ``rows``.
+
+    Spark's default of 10,000 rows would hold hundreds of megabytes of long texts
+    at once, in the executor and again in its Python workers.
+    """
+    conf = texts.sparkSession.conf
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(key)) <= rows:
+        conf.set(key, rows)
+    return texts

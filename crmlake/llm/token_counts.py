@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crmlake.llm.state import small_batches
+
 #: How texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths summed by one task at a time.
@@ -47,7 +49,7 @@ def length_histogram(docs: DataFrame, ranks: bytes, text_col: str = "text") -> D
             sizes = [len(encode(text.as_py() or "")) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], ["n_tokens"])
 
-    lengths = docs.select(docs[text_col].alias("text")).mapInArrow(run, "n_tokens long")
+    lengths = small_batches(docs.select(docs[text_col].alias("text"))).mapInArrow(run, "n_tokens long")
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("documents"))
 
 

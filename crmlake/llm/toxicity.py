@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm import textscan
+from crmlake.llm.state import small_batches
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 #: Words that address someone, negate, or report speech, in English, German, French and Spanish.
@@ -185,7 +186,7 @@ def learn(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED) -> Grammar
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(rows)), *map(pa.array, rows.T)], ["toxic", *"abcd"])
                     at += len(rows)
 
-        rows = labelled.select("toxic", "text").mapInArrow(run, "toxic int, a double, b double, c double, d double").collect()
+        rows = small_batches(labelled.select("toxic", "text")).mapInArrow(run, "toxic int, a double, b double, c double, d double").collect()
     finally:
         labelled.unpersist()
     rows = np.array(sorted(map(tuple, rows)), float).reshape(-1, 5)
@@ -207,7 +208,7 @@ def score(docs: DataFrame, grammar: Grammar) -> DataFrame:
                 at += len(p)
 
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, score double, predicted int")
+    return small_batches(docs.select("doc_id", "text")).mapInArrow(run, f"doc_id {kind}, score double, predicted int")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
