@@ -37,19 +37,3 @@ def ngrams(toks: Column, n: int) -> Column:
     starts = F.sequence(F.lit(1), F.size(toks) - F.lit(n - 1))
     grams = F.transform(starts, lambda i: F.array_join(F.slice(toks, i, F.lit(n)), " "))
     return F.when(F.size(toks) >= n, grams).otherwise(F.array().cast("array<string>"))
-
-
-def _member_of(wanted: Column):
-    """A one-argument predicate: is the element one of ``wanted``."""
-    return lambda g: F.array_contains(wanted, g)
-
-
-def phrase_hits(toks: Column, phrases_by_length: dict[int, list[str]]) -> Column:
-    """Every occurrence (overlaps included) of the given phrases in a token array."""
-    parts = []
-    for n, phrases in sorted(phrases_by_length.items()):
-        wanted = F.array(*[F.lit(p) for p in sorted(set(phrases))])
-        parts.append(F.filter(ngrams(toks, n), _member_of(wanted)))
-    if not parts:
-        return F.array().cast("array<string>")
-    return F.flatten(F.array(*parts)) if len(parts) > 1 else parts[0]

@@ -710,7 +710,7 @@ NORMALIZE_STAGES = f"WITH {_STAGES} SELECT * FROM stages"
 
 STAGE_FUNNEL = f"""WITH {_BASE}, {_STAGES},
 agg AS (SELECT category_id, stage_id, count(*) AS deals, sum(opportunity) AS amount FROM deals GROUP BY ALL),
-j AS (SELECT coalesce(agg.category_id, s.category_id) AS category_id, coalesce(agg.stage_id, s.id) AS stage_id,
+j AS (SELECT CASE WHEN agg.deals IS NULL THEN s.category_id ELSE agg.category_id END AS category_id, coalesce(agg.stage_id, s.id) AS stage_id,
         s.name AS stage_name, s.sort, CAST(coalesce(agg.deals, 0) AS BIGINT) AS deals,
         CAST(agg.amount AS DECIMAL(28,2)) AS amount
       FROM agg FULL OUTER JOIN stages s ON s.id = agg.stage_id)

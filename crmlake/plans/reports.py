@@ -46,11 +46,20 @@ def manager_name(name: Column, last_name: Column) -> Column:
 
 
 def rate(part: Column, whole: Column, digits: int | None = None) -> Column:
-    """100 * part / whole as double; rounded half away from zero when ``digits`` is set."""
+    """100 * part / whole as double; rounded half away from zero when ``digits`` is set.
+
+    The rounded value comes from whole numbers: a quotient of decimals would be
+    rounded to its own scale first, and then once more.
+    """
     if digits is None:
         return F.try_divide(F.lit(100.0) * part, whole)
-    exact = F.try_divide((F.lit(100) * part).cast("decimal(38,0)"), whole.cast("decimal(38,0)"))
-    return F.round(exact, digits).cast("double")
+    return rounded_quotient(part.cast("bigint") * (100 * 10**digits), whole) / F.lit(float(10**digits))
+
+
+def rounded_quotient(part: Column, whole: Column) -> Column:
+    """part / whole for whole numbers, rounded once to a whole number, half away from zero; NULL over zero."""
+    part, whole = part.cast("decimal(37,0)"), F.nullif(whole.cast("decimal(18,0)"), F.lit(0).cast("decimal(18,0)"))
+    return F.signum(part).cast("bigint") * F.call_function("div", F.abs(part) * 2 + whole, whole * 2)
 
 
 def _deals_with_patterns(wh: Warehouse, columns: list[str] | None = None) -> DataFrame:
@@ -143,10 +152,12 @@ def won_by_touches(spark: SparkSession, root: str) -> DataFrame:
     df = _deals_with_patterns(Warehouse.open(spark, root)).where(F.col("stage_semantic_id") == WON)
     per = df.groupBy("touches_count").agg(
         F.count(F.lit(1)).alias("won_deals"),
-        F.avg("opportunity").alias("avg_amount"),
+        F.sum("opportunity").alias("amount"),
+        F.count("opportunity").alias("amounts"),
     )
+    cents = rounded_quotient(F.col("amount") * 100, F.col("amounts"))
     return per.select(
-        "touches_count", "won_deals", F.round(F.col("avg_amount"), 2).cast("decimal(18,2)").alias("avg_amount")
+        "touches_count", "won_deals", (cents.cast("decimal(18,0)") / 100).cast("decimal(18,2)").alias("avg_amount")
     ).orderBy("touches_count")
 
 
@@ -342,34 +353,40 @@ def deals_analytics(spark: SparkSession, root: str) -> DataFrame:
 def win_rate_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Win rate among closed deals: overall, and by manager, UTM source and company type.
 
-    Each closed deal emits one row per segment kind (explode of a 4-element
-    array), so all segments come from one scan and one aggregate.
+    Deals are counted per company before companies are joined, so the many
+    deals without one are a few rows by then. Each count emits one row per
+    segment kind, so all segments come from one scan.
     """
     wh = Warehouse.open(spark, root)
     deals = wh.deals(["id", "stage_semantic_id", "assigned_by_id", "utm_source", "company_id"]).where(
         F.col("stage_semantic_id").isin(WON, LOST)
     )
-    companies = wh.companies(["id", "company_type"]).select(F.col("id").alias("company_id"), "company_type")
-    df = deals.join(companies, "company_id", "left")
     utm = F.nullif(F.lower(F.trim(F.col("utm_source"))), F.lit(""))
+    counted = deals.groupBy("company_id", "assigned_by_id", utm.alias("utm")).agg(
+        F.count(F.lit(1)).alias("closed"), F.count_if(F.col("stage_semantic_id") == WON).alias("won")
+    )
+    companies = wh.companies(["id", "company_type"]).select(F.col("id").alias("company_id"), "company_type")
+    df = counted.join(companies, "company_id", "left")
     segs = F.array(
         F.struct(F.lit("all").alias("k"), F.lit(None).cast("string").alias("v")),
         F.struct(F.lit("manager").alias("k"), F.col("assigned_by_id").cast("string").alias("v")),
-        F.struct(F.lit("utm_source").alias("k"), utm.alias("v")),
+        F.struct(F.lit("utm_source").alias("k"), F.col("utm").alias("v")),
         F.struct(F.lit("company_type").alias("k"), F.col("company_type").alias("v")),
     )
-    rows = df.select(F.explode(segs).alias("s"), "stage_semantic_id").select(
-        F.col("s.k").alias("segment_kind"), F.col("s.v").alias("segment_value"), "stage_semantic_id"
-    )
-    per = rows.groupBy("segment_kind", "segment_value").agg(
-        F.count(F.lit(1)).alias("closed"), F.count_if(F.col("stage_semantic_id") == WON).alias("won")
+    rows = df.select(F.explode(segs).alias("s"), "closed", "won").select(
+        F.col("s.k").alias("segment_kind"), F.col("s.v").alias("segment_value"), "closed", "won"
     )
+    per = rows.groupBy("segment_kind", "segment_value").agg(F.sum("closed").alias("closed"), F.sum("won").alias("won"))
     return per.select("segment_kind", "segment_value", "closed", "won",
                       rate(F.col("won"), F.col("closed"), 2).alias("win_rate"))
 
 
 def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Deals, amount and share per current stage within each pipeline, in stage order."""
+    """Deals, amount and share per current stage within each pipeline, in stage order.
+
+    Deals without a pipeline are a group of their own. Stages that no deal is in
+    appear with 0 deals in the pipeline that lists them.
+    """
     wh = Warehouse.open(spark, root)
     deals = wh.deals(["id", "category_id", "stage_id", "opportunity"])
     per = deals.groupBy("category_id", "stage_id").agg(
@@ -380,7 +397,7 @@ def stage_funnel(spark: SparkSession, root: str) -> DataFrame:
         F.col("name").alias("stage_name"), "sort",
     )
     joined = per.join(stages, "stage_id", "full_outer")
-    cat = F.coalesce(F.col("category_id"), F.col("dict_category"))
+    cat = F.when(F.col("deals").isNotNull(), F.col("category_id")).otherwise(F.col("dict_category"))
     deals_n = F.coalesce(F.col("deals"), F.lit(0)).cast("bigint")
     out = joined.select(
         cat.alias("category_id"), "stage_id", "stage_name", F.col("sort").cast("bigint"), deals_n.alias("deals"),

@@ -225,10 +225,11 @@ def upsert_replay(spark: SparkSession, root: str, through_run: str = "inc-202511
     )
 
 
-def enrichment_candidates_from(deals: DataFrame, n: int = 1000) -> DataFrame:
-    """The ``n`` lowest-id deals whose type or pipeline is missing."""
+def enrichment_candidates_from(deals: DataFrame, n: int | None = None) -> DataFrame:
+    """The deals whose type or pipeline is missing; with ``n``, those with the lowest ids."""
     missing = deals.where(F.col("type_id").isNull() | F.col("category_id").isNull())
-    return missing.orderBy("id").limit(n).select("id", "type_id", "category_id")
+    found = missing if n is None else missing.orderBy("id").limit(n)
+    return found.select("id", "type_id", "category_id")
 
 
 def enrichment_candidates(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
@@ -256,8 +257,8 @@ def deal_details(pages: DataFrame) -> DataFrame:
     return latest_versions(rows, "id", "_o")
 
 
-def backfill(deals: DataFrame, details: DataFrame, n: int = 1000) -> DataFrame:
-    """Overwrite type and pipeline of candidate deals that have a detail record."""
+def backfill(deals: DataFrame, details: DataFrame, n: int | None = None) -> DataFrame:
+    """Overwrite type and pipeline of candidate deals (all, or the first ``n``) that have a detail record."""
     cands = enrichment_candidates_from(deals, n).select("id")
     patch = details.join(cands, "id", "left_semi").select(
         "id", F.col("type_id").alias("_type"), F.col("category_id").alias("_cat"), F.lit(True).alias("_hit")
@@ -391,12 +392,15 @@ def field_reject_counts(spark: SparkSession, root: str) -> DataFrame:
 def raw_field_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Custom deal fields read from the kept source JSON as typed columns."""
     deals = normalize(read_records(spark, root, "deal"), "deal", ["id", "uf_crm_fields"])
-    raw = F.col("uf_crm_fields")
+    # As the only element of a list, so that anything after a valid start makes the text invalid.
+    parsed = F.try_parse_json(F.concat(F.lit("["), "uf_crm_fields", F.lit("]")))
+    deals = deals.withColumn("_raw", F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant")))
+    raw = F.col("_raw")
     return deals.select(
         "id",
-        F.get_json_object(raw, "$.UF_CRM_DELIVERY").alias("delivery"),
-        F.get_json_object(raw, "$.UF_CRM_PRIORITY").try_cast("bigint").alias("priority"),
-        F.get_json_object(raw, "$.UF_CRM_CONTRACT_NO").alias("contract_no"),
+        F.try_variant_get(raw, "$.UF_CRM_DELIVERY", "string").alias("delivery"),
+        F.try_variant_get(raw, "$.UF_CRM_PRIORITY", "string").try_cast("bigint").alias("priority"),
+        F.try_variant_get(raw, "$.UF_CRM_CONTRACT_NO", "string").alias("contract_no"),
     )
 
 

@@ -1,31 +1,29 @@
 """Activity texts: transcripts, search, lexicon sentiment, TF-IDF keywords, phrase tags.
 
 A text is the call transcript of an activity when there is a non-empty
-one, else its description.  Lexicon matching compares lower-cased token
-sequences; the lexicon is a supplied dictionary of a few dozen terms, so
-its normalised terms are read once (after a size check) and matched as
-array literals inside the projection, without exploding every token.
+one, else its description.  Lexicon matching joins lower-cased token
+sequences to the normalised terms.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmlake.functions.text import phrase_hits, phrase_key, tokens
+from crmlake.functions.text import ngrams, phrase_key, tokens
 from crmlake.operators.merge import column_patch
 from crmlake.plans.patterns import CALL, DEAL_OWNER
 from crmlake.plans.warehouse import Warehouse
 
-# Upper bound on lexicon rows matched as literals; a larger lexicon is a data table, not a dictionary.
-MAX_LEXICON_TERMS = 10_000
-
 SENTIMENT_LABELS = ["positive", "negative"]
 TAG_KINDS = {"objection": "objections", "pain_point": "pain_points", "email_class": "email_classes"}
 
 # Buckets that split one deal's terms for the first ranking level.
 TERM_BUCKETS = 16
 
+# Keys over which the deals that use one term are spread.
+TERM_SALTS = 16
+
 # Terms searched by default: "commercial proposal" in Russian.
 DEFAULT_SEARCH_TERMS = ["коммерческое", "предложение"]
 
@@ -99,44 +97,34 @@ def activity_search(spark: SparkSession, root: str, terms: list[str] | None = No
 # --- lexicon ------------------------------------------------------------------------------
 
 
-def lexicon_terms(lexicon: DataFrame, kinds: list[str]) -> list[tuple[str, str, str]]:
-    """Distinct (kind, label, normalised term) of the given kinds, read after a size check."""
-    rows = lexicon.where(F.col("kind").isin(kinds)).select(
-        "kind", "label", phrase_key(F.col("term")).alias("key")
-    ).where(F.col("key") != "").distinct()
-    if rows.limit(MAX_LEXICON_TERMS + 1).count() > MAX_LEXICON_TERMS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_TERMS} terms")
-    return sorted((r["kind"], r["label"], r["key"]) for r in rows.collect())
-
+def lexicon_terms(lexicon: DataFrame, kinds: list[str]) -> DataFrame:
+    """Distinct ``kind``, ``label`` and normalised term (``key``) of the given kinds."""
+    rows = lexicon.where(F.col("kind").isin(kinds)).select("kind", "label", phrase_key(F.col("term")).alias("key"))
+    return rows.where(F.col("key") != "").distinct()
 
-def _by_length(keys: list[str]) -> dict[int, list[str]]:
-    out: dict[int, list[str]] = {}
-    for k in keys:
-        out.setdefault(len(k.split(" ")), []).append(k)
-    return out
 
+def lexicon_hits(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every occurrence of a term in a text: the text's ``id`` and ``owner_id`` if any, ``kind``, ``label``, ``key``.
 
-def _count_hits(hits: Column, keys: list[str]) -> Column:
-    """Number of hits whose phrase is one of ``keys`` (each listed key counts once per hit)."""
-    if not keys:
-        return F.lit(0)
-    wanted = F.array(*[F.lit(k) for k in sorted(keys)])
-    return F.size(F.filter(hits, lambda h: F.array_contains(wanted, h)))
+    The word sequences of each length that terms have are joined to the terms,
+    so neither the number of terms nor that of texts is limited.
+    """
+    lengths = [row[0] for row in terms.select(F.size(F.split("key", " "))).distinct().collect()]
+    own = [c for c in ("id", "owner_id") if c in texts.columns]
+    words = texts.select(*own, tokens(F.col("text"), strip_markup=True).alias("_words"))
+    sequences = F.flatten(F.array(*(ngrams(F.col("_words"), n) for n in sorted(lengths)))) if lengths else F.array().cast("array<string>")
+    return words.select(*own, F.explode(sequences).alias("key")).join(terms, "key")
 
 
 def scored_texts(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each text with its sentiment score: (positive - negative) / all lexicon occurrences."""
     terms = lexicon_terms(lexicon.where(F.col("label").isin(SENTIMENT_LABELS)), ["sentiment"])
-    pos = [k for _, label, k in terms if label == "positive"]
-    neg = [k for _, label, k in terms if label == "negative"]
-    with_toks = texts.withColumn("_toks", tokens(F.col("text"), strip_markup=True))
-    with_hits = with_toks.withColumn("_hits", phrase_hits(F.col("_toks"), _by_length(sorted(set(pos) | set(neg)))))
-    counted = with_hits.withColumn("_p", _count_hits(F.col("_hits"), pos)).withColumn(
-        "_n", _count_hits(F.col("_hits"), neg)
+    counts = lexicon_hits(texts.select("id", "text"), terms).groupBy("id").agg(
+        F.count_if(F.col("label") == "positive").alias("_p"), F.count_if(F.col("label") == "negative").alias("_n")
     )
     p, n = F.col("_p"), F.col("_n")
-    score = F.when(p + n > 0, (p - n) / (p + n)).otherwise(F.lit(0.0))
-    return counted.withColumn("score", score.cast("double")).drop("_toks", "_hits", "_p", "_n")
+    score = F.coalesce((p - n) / (p + n), F.lit(0.0))
+    return texts.join(counts, "id", "left").withColumn("score", score.cast("double")).drop("_p", "_n")
 
 
 def _deal_texts(wh: Warehouse, columns: list[str]) -> DataFrame:
@@ -186,9 +174,12 @@ def deal_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     )
     tf = words.groupBy("deal_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = tf.select("deal_id").distinct().count()
-    scored = tf.join(df, "term").select(
-        "deal_id", "term", (F.col("tf") * F.log(F.lit(float(max(n_docs, 1))) / F.col("df"))).alias("score")
+    n_docs = tf.select("deal_id").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
+    # A term that nearly every deal uses is joined under several keys.
+    spread = df.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(TERM_SALTS - 1))))
+    salted = tf.withColumn("_salt", F.pmod(F.xxhash64("deal_id"), F.lit(TERM_SALTS)).cast("int"))
+    scored = salted.join(spread, ["term", "_salt"]).select(
+        "deal_id", "term", (F.col("tf") * F.log(n_docs / F.col("df"))).alias("score")
     ).where(F.col("score") > 0)
     # Exact top-k in two levels: the best k inside each (deal, term bucket), then the best k of those
     # candidates per deal, so no task orders all distinct terms of a very active deal.
@@ -210,21 +201,14 @@ def deal_keywords(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def tag_sets(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per deal with texts: sorted distinct labels of each tag kind found in its texts."""
-    terms = lexicon_terms(lexicon, list(TAG_KINDS))
-    with_toks = texts.withColumn("_toks", tokens(F.col("text"), strip_markup=True))
-    hits = phrase_hits(F.col("_toks"), _by_length(sorted({k for _, _, k in terms})))
-    found = []
-    for kind in TAG_KINDS:
-        pairs = sorted({(label, key) for kd, label, key in terms if kd == kind})
-        labels = [F.when(F.array_contains(F.col("_hits"), key), F.lit(label)) for label, key in pairs]
-        arr = F.array_compact(F.array(*labels)) if labels else F.array().cast("array<string>")
-        found.append(arr.alias(kind))
-    per_text = with_toks.withColumn("_hits", hits).select(F.col("owner_id").alias("deal_id"), *found)
-    aggs = [
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.col(kind))))).alias(out)
-        for kind, out in TAG_KINDS.items()
-    ]
-    return per_text.groupBy("deal_id").agg(*aggs)
+    hits = lexicon_hits(texts, lexicon_terms(lexicon, list(TAG_KINDS)))
+    found = hits.select("owner_id", "kind", "label").distinct().groupBy("owner_id").agg(
+        *(F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("label")))).alias(out) for kind, out in TAG_KINDS.items())
+    )
+    none = F.array().cast("array<string>")
+    return texts.select("owner_id").distinct().join(found, "owner_id", "left").select(
+        F.col("owner_id").alias("deal_id"), *(F.coalesce(out, none).alias(out) for out in TAG_KINDS.values())
+    )
 
 
 def phrase_tags(spark: SparkSession, root: str) -> DataFrame:
@@ -244,5 +228,5 @@ def phrase_tag_frequency(spark: SparkSession, root: str) -> DataFrame:
         ])).alias("k"),
     ).select("deal_id", F.col("k.kind").alias("kind"), F.explode("k.labels").alias("label"))
     per = long.groupBy("kind", "label").agg(F.count(F.lit(1)).alias("deals"))
-    total = tags.count()
-    return per.select("kind", "label", "deals", (F.col("deals") / F.lit(float(total))).alias("share"))
+    total = tags.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return per.select("kind", "label", "deals", (F.col("deals") / total).alias("share"))

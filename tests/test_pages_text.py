@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from crmlake.functions.text import ngrams, phrase_hits, phrase_key, tokens
+from crmlake.functions.text import ngrams, phrase_key, tokens
 from crmlake.plans import dictionaries, text
 from crmlake.sources import pages
 from tests.landing import landing, write_root
@@ -51,8 +51,9 @@ def test_tokens_and_overlapping_phrases(spark):
     df = spark.createDataFrame([("<p>Нет бюджета, нет бюджета!</p>[b]OK[/b] ёлка елка",)], "t string")
     toks = df.select(tokens(F.col("t"), strip_markup=True).alias("x")).first().x
     assert toks == ["нет", "бюджета", "нет", "бюджета", "ok", "ёлка", "елка"]
-    hits = df.select(phrase_hits(tokens(F.col("t"), True), {2: ["нет бюджета"], 1: ["ёлка"]}).alias("h")).first().h
-    assert sorted(hits) == ["нет бюджета", "нет бюджета", "ёлка"]
+    terms = spark.createDataFrame([("k", "a", "нет бюджета"), ("k", "b", "ёлка")], "kind string, label string, key string")
+    hits = text.lexicon_hits(df.selectExpr("1 AS id", "t AS text"), terms).collect()
+    assert sorted(r.key for r in hits) == ["нет бюджета", "нет бюджета", "ёлка"]
     grams = spark.createDataFrame([(["a", "a", "a"],)], "x array<string>").select(ngrams(F.col("x"), 2)).first()[0]
     assert grams == ["a a", "a a"]
     assert spark.range(1).select(phrase_key(F.lit("  Нет   Бюджета "))).first()[0] == "нет бюджета"
