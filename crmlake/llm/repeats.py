@@ -90,19 +90,48 @@ def _as_spans(rows: np.ndarray, open_rows: bool = False) -> np.ndarray:
     return spans
 
 
+#: How segments are shuffled: column by column in order of document and start, which compresses well.
+#: Within a part, half of an anchor's bits tell anchors apart; a mistake only costs a comparison.
+COLUMNS = {"anchor": "u4", "text": "u8", "doc": "i8", "start": "i4", "size": "u1"}
+ROW_BYTES = sum(np.dtype(kind).itemsize for kind in COLUMNS.values())
+
+
+def _packed(rows: np.ndarray) -> bytes:
+    if rows.dtype != SEGMENT:
+        return rows.tobytes()
+    values = {name: rows[name] for name in ("text", "doc", "start")} | {"anchor": rows["anchor"] >> np.uint64(32), "size": rows["end"] - rows["start"]}
+    return b"".join(values[name].astype(kind).tobytes() for name, kind in COLUMNS.items())
+
+
+def _segment_rows(packed: list[bytes]) -> np.ndarray:
+    result, at = np.zeros(sum(map(len, packed)) // ROW_BYTES, SEGMENT), 0
+    for data in packed:
+        n, offset = len(data) // ROW_BYTES, 0
+        own = result[at : at + n]
+        for name, kind in COLUMNS.items():
+            values = np.frombuffer(data, kind, n, offset)
+            offset += values.nbytes
+            if name == "size":
+                own["end"] = own["start"] + values
+            else:
+                own[name] = values
+        at += n
+    return result
+
+
 def _dealt(rows: np.ndarray, keys: np.ndarray, parts: int, kind: int) -> pa.RecordBatch:
     """Rows packed by the part that their key belongs to."""
     part = (textscan.mix(keys.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
+    order = np.lexsort((rows["start"], rows["doc"], part))
     rows, part = rows[order], part[order]
     cut = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
-    packed = [rows[a:b].tobytes() for a, b in zip(cut, np.append(cut[1:], len(rows)))]
+    packed = [_packed(rows[a:b]) for a, b in zip(cut, np.append(cut[1:], len(rows)))]
     return pa.RecordBatch.from_arrays([pa.array(part[cut], pa.int32()), pa.array(np.full(len(cut), kind, np.int32)), pa.array(packed, pa.binary())], ["part", "kind", "rows"])
 
 
 def _unpacked(table: pa.Table, kind: int, dtype: np.dtype) -> np.ndarray:
     rows = table.filter(pc.equal(table["kind"], kind))["rows"].to_pylist()
-    return np.frombuffer(b"".join(rows), dtype)
+    return _segment_rows(rows) if dtype == SEGMENT else np.frombuffer(b"".join(rows), dtype)
 
 
 def _table(batches: list[pa.RecordBatch]) -> pa.Table:
