@@ -130,7 +130,8 @@ def train(docs: DataFrame, sampled: int = SAMPLED) -> Model:
     passage = F.array_join(F.slice(words, F.lit(1) + F.pmod(F.xxhash64("text"), F.greatest(F.size(words) - PASSAGE, F.lit(1))).cast("int"), PASSAGE), " ")
     rows = docs.where("length(text) > 0").select(passage.alias("passage"), F.xxhash64("text").alias("key"))
     rows = rows.where(~F.col("passage").rlike("(?i)licen[cs]e|SPDX|creative commons|GPL")).orderBy("key").limit(sampled)
-    unknown = [row[0] for row in rows.select("passage").collect()]
+    # Gathered on an executor: a plain collect would send every task's candidates to the driver.
+    unknown = rows.agg(F.array_sort(F.collect_list(F.struct("key", "passage")))["passage"]).first()[0]
     held, used = unknown[::3], [x for i, x in enumerate(unknown) if i % 3]
     texts, families = notices()
     # Notices also stand within other text.
