@@ -53,11 +53,13 @@ CONTACT_COLUMNS = [
     "is_stub",
 ]
 
-# Columns each table adds beyond its published list (kept in written tables).
-DEAL_EXTRA = ["utm_content", "utm_term", "source_description", "raw_data"]
-ACTIVITY_EXTRA = ["provider_type_id", "priority", "status", "result_value", "call_recording_url", "raw_data"]
-COMPANY_EXTRA = ["raw_data"]
-CONTACT_EXTRA = ["source_description", "raw_data"]
+# Columns each table adds beyond its published list (kept in written tables); ``modified_micros``
+# ranks a stored row against versions that land later.
+DEAL_EXTRA = ["utm_content", "utm_term", "source_description", "modified_micros", "raw_data"]
+ACTIVITY_EXTRA = ["provider_type_id", "priority", "status", "result_value", "call_recording_url",
+                  "modified_micros", "raw_data"]
+COMPANY_EXTRA = ["modified_micros", "raw_data"]
+CONTACT_EXTRA = ["source_description", "modified_micros", "raw_data"]
 
 
 def _raw(fields: Iterable[str]) -> Column:
@@ -99,6 +101,7 @@ def deal_spec(fields: list[str]) -> dict[str, Column]:
         "utm_term": _text("UTM_TERM"),
         "source_description": _text("SOURCE_DESCRIPTION"),
         "uf_crm_fields": F.col("UF_CRM_FIELDS"),
+        "modified_micros": order_micros(F.col("DATE_MODIFY")),
         "raw_data": _raw(fields),
     }
 
@@ -130,6 +133,7 @@ def activity_spec(fields: list[str]) -> dict[str, Column]:
         "status": clean_integer("STATUS"),
         "result_value": _text("RESULT_VALUE"),
         "call_recording_url": _text("CALL_RECORD_URL"),
+        "modified_micros": order_micros(F.col("LAST_UPDATED")),
         "raw_data": _raw(fields),
     }
 
@@ -148,6 +152,7 @@ def company_spec(fields: list[str]) -> dict[str, Column]:
         "assigned_by_id": clean_id("ASSIGNED_BY_ID"),
         "created_by_id": clean_id("CREATED_BY_ID"),
         "is_stub": F.lit(False),
+        "modified_micros": order_micros(F.col("DATE_MODIFY")),
         "raw_data": _raw(fields),
     }
 
@@ -171,6 +176,7 @@ def contact_spec(fields: list[str]) -> dict[str, Column]:
         "assigned_by_id": clean_id("ASSIGNED_BY_ID"),
         "created_by_id": clean_id("CREATED_BY_ID"),
         "is_stub": F.lit(False),
+        "modified_micros": order_micros(F.col("DATE_MODIFY")),
         "raw_data": _raw(fields),
     }
 

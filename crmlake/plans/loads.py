@@ -1,4 +1,4 @@
-"""Warehouse loads: full and incremental sync, feature refreshes, deletes and exports.
+"""Warehouse loads: full sync, feature refreshes, deletes and exports.
 
 Loads write snapshots through :class:`crmlake.sources.store.TableStore`
 below the shared checkpoint folder.  Parents are written before children
@@ -14,16 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmlake.functions.clean import instant_micros, ntz_literal
+from crmlake.functions.clean import instant_micros, ntz_literal, order_micros
 from crmlake.operators.merge import cascade_delete as drop_with_children
 from crmlake.operators.merge import column_patch
-from crmlake.operators.versions import ORDER_COL, latest_versions
 from crmlake.plans import sync
 from crmlake.plans.dictionaries import lead_statuses
-from crmlake.plans.entities import FULL_COLUMNS, versioned
+from crmlake.plans.entities import FULL_COLUMNS
 from crmlake.plans.patterns import ACTIVITY_INPUT, DEAL_OWNER, PATTERN_COLUMNS, deal_patterns_from
 from crmlake.plans.reports import ANALYTICS_COLUMNS, deals_analytics_from, top_managers_from
-from crmlake.plans.warehouse import FilteredWarehouse, Warehouse
+from crmlake.plans.text import patch_transcripts
+from crmlake.plans.warehouse import TABLE_OF, FilteredWarehouse, Warehouse
 from crmlake.sources.landed import ENTITIES, MODIFIED_FIELD, RECORD_TABLES, read_records
 from crmlake.sources.store import TableStore
 
@@ -58,19 +58,13 @@ def build_tables(wh: Warehouse) -> dict[str, DataFrame]:
         "contacts": wh.contacts_with_stubs(FULL_COLUMNS["contact"]),
         "leads": wh.leads(),
         "deals": wh.deals(FULL_COLUMNS["deal"]),
-        "activities": wh.activities(FULL_COLUMNS["activity"]),
+        "activities": patch_transcripts(wh.activities(FULL_COLUMNS["activity"]), wh.table("call_transcripts")),
     }
 
 
-def write_warehouse(wh: Warehouse, store: TableStore, run_id: str, sync_type: str) -> DataFrame:
-    """Write the tables in load order, the quarantine and one log row per entity."""
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    tables = build_tables(wh)
-    for name in LOAD_ORDER:
-        store.write(tables[name], name, sort_key="id")
-    store.write(sync.quarantine(wh.spark, wh.root) if type(wh) is Warehouse else _quarantine_of(wh), "quarantine")
-    counts = _counts(store, LOAD_ORDER)
-    log = counts.where(F.col("table_name").isin("companies", "contacts", "deals", "activities")).select(
+def sync_log(counts: DataFrame, run_id: str, sync_type: str, started: dt.datetime) -> DataFrame:
+    """One log row per entity table of a finished run; ``counts`` has (table_name, rows)."""
+    return counts.where(F.col("table_name").isin(list(TABLE_OF.values()))).select(
         F.lit(run_id).alias("id"),
         F.lit(sync_type).alias("sync_type"),
         F.col("table_name").alias("entity_type"),
@@ -79,19 +73,31 @@ def write_warehouse(wh: Warehouse, store: TableStore, run_id: str, sync_type: st
         F.lit("completed").alias("status"),
         F.col("rows").alias("records_processed"),
     )
-    store.write(log, "sync_log")
-    return counts
 
 
-def _quarantine_of(wh: Warehouse) -> DataFrame:
-    out = None
-    for entity in ["deal", "activity"]:
-        recs = wh.table(RECORD_TABLES[entity])
-        part = recs.where(sync.record_id().isNull()).select(
-            F.lit(entity).alias("entity"), F.col("ID").alias("raw_id"), F.lit("id").alias("reason")
-        ).distinct()
-        out = part if out is None else out.unionByName(part)
-    return out
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def scored_patterns(features: DataFrame) -> DataFrame:
+    """Feature rows as stored: with empty score columns and the time of calculation."""
+    return features.select(*PATTERN_COLUMNS).withColumns(
+        {c: F.lit(None).cast("double") for c in SCORE_COLUMNS[:-1]}
+    ).withColumn("calculated_at", F.localtimestamp())
+
+
+def write_warehouse(wh: Warehouse, store: TableStore, run_id: str, sync_type: str) -> DataFrame:
+    """Write the tables in load order, deal features, the quarantine and one log row per entity."""
+    started = utc_now()
+    tables = build_tables(wh)
+    for name in LOAD_ORDER:
+        store.write(tables[name], name, sort_key="id")
+    features = deal_patterns_from(store.read("deals"), store.read("activities").select(*ACTIVITY_INPUT))
+    store.write(scored_patterns(features), "deal_patterns", sort_key="deal_id")
+    store.write(sync.quarantine({e: wh.table(RECORD_TABLES[e]) for e in ENTITIES}), "quarantine")
+    counts = _counts(store, LOAD_ORDER)
+    store.write(sync_log(counts, run_id, sync_type, started), "sync_log")
+    return counts
 
 
 def load_warehouse(spark: SparkSession, root: str, target: str | None = None,
@@ -111,68 +117,24 @@ def full_sync(spark: SparkSession, root: str, run_id: str = "full-sync") -> Data
     return load_warehouse(spark, root, run_id=run_id)[1]
 
 
-# --- incremental --------------------------------------------------------------------------
+# --- earlier states --------------------------------------------------------------------------
 
 
 def as_of_warehouse(spark: SparkSession, root: str, as_of_micros: int) -> FilteredWarehouse:
-    """The warehouse of versions modified at or before an instant (pages landed by then)."""
+    """The warehouse of record versions modified at or before an instant; pages aren't filtered.
+
+    A version whose modification time can't be read counts as the oldest.
+    """
     fields = {RECORD_TABLES[e]: MODIFIED_FIELD[e] for e in ENTITIES}
 
     def keep(df: DataFrame, name: str) -> DataFrame:
         if name in fields:
-            return df.where(instant_micros(F.col(fields[name])) <= as_of_micros)
+            return df.where(order_micros(F.col(fields[name])) <= as_of_micros)
         return df
 
     return FilteredWarehouse(spark, root, keep)
 
 
-def merge_versions(state_rows: DataFrame, window_rows: DataFrame, key: str = "id") -> DataFrame:
-    """Merge window versions into a keyed state: the greater version per key wins.
-
-    Both inputs carry the version struct; the merge is one aggregate over
-    their union, so replaying a window (or splitting it) gives the same state.
-    """
-    return latest_versions(state_rows.unionByName(window_rows), key, ORDER_COL)
-
-
-def incremental_sync(spark: SparkSession, root: str, as_of: dt.datetime = sync.DEFAULT_AS_OF,
-                     hours: int = sync.DEFAULT_HOURS, run_id: str = "incremental-sync") -> DataFrame:
-    """Apply one look-back window to the prior state; report inserted and updated keys.
-
-    The prior state is the latest version per id among versions modified at
-    or before the cutoff; window versions (after the cutoff, at or before
-    ``as_of``) are merged by version order, incomplete deals are backfilled
-    from detail responses, placeholders are added for new references, and
-    the resulting tables are written.
-    """
-    end = sync.epoch_micros_of(as_of)
-    cutoff = end - hours * 3600 * 1_000_000
-    store = TableStore(spark, name="incremental-sync")
-    for entity in ENTITIES:
-        recs = read_records(spark, root, entity)
-        typed = versioned(recs, entity, FULL_COLUMNS[entity])
-        mod_instant = F.col(f"{ORDER_COL}.modified")
-        typed = typed.where(F.col("id").isNotNull())
-        prior = typed.where(mod_instant <= cutoff)
-        window = typed.where((mod_instant > cutoff) & (mod_instant <= end))
-        state = merge_versions(prior, window).select(*[c for c in typed.columns if c != ORDER_COL])
-        if entity == "deal":
-            details = sync.deal_details(Warehouse(spark, root).pages())
-            patch = sync.backfill(state.select("id", "type_id", "category_id"), details).where("backfilled")
-            state = column_patch(state, patch.select("id", "type_id", "category_id"), "id",
-                                 ["type_id", "category_id"])
-        store.write(state, RECORD_TABLES[entity].replace("_records", "s_state"), sort_key="id")
-    wh = as_of_warehouse(spark, root, end)
-    for name, table in [("managers", wh.managers()), ("company_stubs", wh.company_stubs()),
-                        ("contact_stubs", wh.contact_stubs())]:
-        store.write(table, name)
-    log = spark.createDataFrame(
-        [(run_id, "incremental", e, "completed") for e in ENTITIES], "id string, sync_type string, entity_type string, status string"
-    )
-    store.write(log, "sync_log")
-    return sync.incremental_changes(spark, root, as_of, hours)
-
-
 # --- deal features -------------------------------------------------------------------------
 
 
@@ -231,9 +193,8 @@ def analytics_refresh(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark, name="analytics")
     deals = wh.deals(["id", "title", "stage_semantic_id", "opportunity", "assigned_by_id", "category_id",
                       "date_create", "closedate", "company_id", "contact_id"])
-    patterns = store.write(deal_patterns_from(deals, wh.activities(ACTIVITY_INPUT)).select(*PATTERN_COLUMNS)
-                           .withColumns({c: F.lit(None).cast("double") for c in SCORE_COLUMNS[:-1]})
-                           .withColumn("calculated_at", F.localtimestamp()), "deal_patterns", sort_key="deal_id")
+    patterns = store.write(scored_patterns(deal_patterns_from(deals, wh.activities(ACTIVITY_INPUT))),
+                           "deal_patterns", sort_key="deal_id")
     with_feats = deals.join(patterns.withColumnRenamed("deal_id", "id"), "id", "left")
     store.write(deals_analytics_from(wh).select(*ANALYTICS_COLUMNS), "deals_analytics", sort_key="id")
     store.write(top_managers_from(wh.managers(), with_feats), "top_managers", sort_key="id")

@@ -854,15 +854,6 @@ UNION ALL SELECT 'activity', raw_id, CASE WHEN owner_id IS NULL THEN 'owner_id'
 _AS_OF = "epoch_us(TIMESTAMP '2025-12-14 21:00:00')"
 _CUTOFF = "epoch_us(TIMESTAMP '2025-12-13 21:00:00')"
 
-INCREMENTAL_SYNC = "\nUNION ALL\n".join(f"""SELECT * FROM (
-  WITH v AS (SELECT {_int('ID')} AS id, {_instant(mod)} AS inst, {_ts(mod)} AS m, landed_at, run_id, shard, page_start,
-                    page_pos, coalesce({_instant(mod)}, -9223372036854775807) AS ord FROM {table} WHERE {_int('ID')} IS NOT NULL),
-  w AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ord DESC, landed_at DESC,
-          run_id DESC, shard DESC, page_start DESC, page_pos DESC) AS rn FROM v
-          WHERE inst > {_CUTOFF} AND inst <= {_AS_OF}) WHERE rn = 1)
-  SELECT '{entity}' AS entity, w.id, CASE WHEN EXISTS (SELECT 1 FROM v WHERE v.id = w.id AND v.ord <= {_CUTOFF})
-    THEN 'update' ELSE 'insert' END AS action, w.m AS modified_at FROM w)""" for entity, table, mod in _ENTITY_TABLES)
-
 _CUT_PLAIN = "epoch_us(TIMESTAMP '2025-12-14 21:00:00')"
 
 REFRESH_PATTERNS = f"""WITH {_BASE}, {_DA}, {_PATTERNS},
@@ -1050,7 +1041,6 @@ REFERENCE_SQL = {
     "late_versions": LATE_VERSIONS,
     "field_reject_counts": FIELD_REJECT_COUNTS,
     "table_conform": TABLE_CONFORM,
-    "incremental_sync": INCREMENTAL_SYNC,
     "refresh_patterns": REFRESH_PATTERNS,
     "full_sync": FULL_SYNC,
     "analytics_refresh": ANALYTICS_REFRESH,

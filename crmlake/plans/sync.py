@@ -84,35 +84,6 @@ def changed_since(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_A
     return out
 
 
-def incremental_changes(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                        hours: int = DEFAULT_HOURS) -> DataFrame:
-    """Keys of one look-back window: inserted (new to the prior state) or updated.
-
-    The prior state holds ids with a version modified at or before the
-    cutoff; the window holds versions after the cutoff and at or before
-    ``as_of``, however late they landed.
-    """
-    end = epoch_micros_of(as_of)
-    cutoff = end - hours * 3600 * 1_000_000
-    out = None
-    for entity in ENTITIES:
-        recs = read_records(spark, root, entity)
-        window = changes_after(recs, entity, cutoff, end)
-        # An unparseable modification time sorts earliest, so such a version belongs to the prior state.
-        prior = recs.select(record_id().alias("id"), order_micros(F.col(MODIFIED_FIELD[entity])).alias("_i")).where(
-            F.col("id").isNotNull() & (F.col("_i") <= cutoff)
-        ).select("id").distinct()
-        tagged = window.join(prior.withColumn("_known", F.lit(True)), "id", "left")
-        part = tagged.select(
-            F.lit(entity).alias("entity"),
-            "id",
-            F.when(F.col("_known"), F.lit("update")).otherwise(F.lit("insert")).alias("action"),
-            "modified_at",
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
 # --- run log -----------------------------------------------------------------------------
 
 LEDGER_COLUMNS = [
@@ -281,14 +252,22 @@ def deal_backfill(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
 
 # --- conformance and quality -----------------------------------------------------------------
 
-REQUIRED = {"deal": ["id", "stage_id"], "activity": ["id", "owner_id", "owner_type_id", "type_id"]}
+REQUIRED = {
+    "company": ["id"],
+    "contact": ["id"],
+    "deal": ["id", "stage_id"],
+    "activity": ["id", "owner_id", "owner_type_id", "type_id"],
+}
 
 
-def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rows lacking a key or a required field: unparseable ids and incomplete latest versions."""
+def quarantine(landed: dict[str, DataFrame]) -> DataFrame:
+    """Rows lacking a key or a required field: unparseable ids and incomplete latest versions.
+
+    ``landed`` maps entities to their landed records.
+    """
     out = None
-    for entity, required in REQUIRED.items():
-        recs = read_records(spark, root, entity)
+    for entity, recs in landed.items():
+        required = REQUIRED[entity]
         bad_ids = recs.where(record_id().isNull()).select(
             "run_id", "shard", "page_start", "page_pos", F.col("ID").alias("raw_id")
         ).dropDuplicates(["run_id", "shard", "page_start", "page_pos"]).select(
@@ -315,7 +294,7 @@ def quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def table_conform(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine of deal and activity rows lacking a key or a required field."""
-    return quarantine(spark, root)
+    return quarantine({entity: read_records(spark, root, entity) for entity in ["deal", "activity"]})
 
 
 # Typed columns checked for parse failures: warehouse column -> (source field, kind).
@@ -493,7 +472,7 @@ def page_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 __all__ = [
-    "DEAL_COLUMNS", "changed_since", "incremental_changes", "run_ledger", "recent_runs", "sync_cursor",
+    "DEAL_COLUMNS", "changed_since", "run_ledger", "recent_runs", "sync_cursor",
     "upsert_replay", "enrichment_candidates", "deal_backfill", "table_conform", "field_reject_counts",
     "raw_field_lookup", "late_versions", "page_audit",
 ]

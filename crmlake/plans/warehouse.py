@@ -35,6 +35,22 @@ MANAGER_REFS = {
 }
 
 
+def placeholders(table: str, ids: DataFrame) -> DataFrame:
+    """Placeholder rows of a parent table for the given ids."""
+    number = F.col("id").cast("string")
+    columns = {
+        "managers": {
+            "name": F.concat(F.lit("User "), number),
+            "last_name": F.lit(None).cast("string"),
+            "active": F.lit(True),
+            "is_admin": F.lit(False),
+        },
+        "companies": {"title": F.concat(F.lit("Company "), number)},
+        "contacts": {"name": F.concat(F.lit("Contact "), number), "full_name": F.lit(None).cast("string")},
+    }
+    return stub_rows(ids, {**columns[table], "is_stub": F.lit(True)})
+
+
 class Warehouse:
     """Typed tables and placeholders derived from the landed tables below ``root``."""
 
@@ -93,30 +109,15 @@ class Warehouse:
         return [(self.entity(entity, cols), cols) for entity, cols in MANAGER_REFS.items()]
 
     def manager_stubs(self) -> DataFrame:
-        ids = missing_parents(self.manager_refs(), self.users())
-        return stub_rows(ids, {
-            "name": F.concat(F.lit("User "), F.col("id").cast("string")),
-            "last_name": F.lit(None).cast("string"),
-            "active": F.lit(True),
-            "is_admin": F.lit(False),
-            "is_stub": F.lit(True),
-        })
+        return placeholders("managers", missing_parents(self.manager_refs(), self.users()))
 
     def company_stubs(self) -> DataFrame:
         refs = [(self.contacts(["company_id"]), "company_id"), (self.deals(["company_id"]), "company_id")]
-        ids = missing_parents(refs, self.companies(["id"]))
-        return stub_rows(ids, {
-            "title": F.concat(F.lit("Company "), F.col("id").cast("string")),
-            "is_stub": F.lit(True),
-        })
+        return placeholders("companies", missing_parents(refs, self.companies(["id"])))
 
     def contact_stubs(self) -> DataFrame:
-        ids = missing_parents([(self.deals(["contact_id"]), "contact_id")], self.contacts(["id"]))
-        return stub_rows(ids, {
-            "name": F.concat(F.lit("Contact "), F.col("id").cast("string")),
-            "full_name": F.lit(None).cast("string"),
-            "is_stub": F.lit(True),
-        })
+        refs = [(self.deals(["contact_id"]), "contact_id")]
+        return placeholders("contacts", missing_parents(refs, self.contacts(["id"])))
 
     def managers(self) -> DataFrame:
         """Staff list plus placeholder managers for every unknown referenced id."""

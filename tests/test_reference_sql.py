@@ -74,7 +74,6 @@ QUERIES = {
     "late_versions": sync.late_versions,
     "field_reject_counts": sync.field_reject_counts,
     "table_conform": sync.table_conform,
-    "incremental_sync": loads.incremental_sync,
     "refresh_patterns": loads.refresh_patterns,
     "full_sync": loads.full_sync,
     "analytics_refresh": loads.analytics_refresh,
