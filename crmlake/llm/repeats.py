@@ -26,6 +26,8 @@ from crmlake.llm.state import saved, small_batches
 from crmlake.llm.suffixes import suffix_array
 
 LENGTH, ANCHOR = 50, 25
+#: Strings of a segment at most, so that its size fits a byte; in text that repeats itself anchors reach further.
+LONGEST = 255 - LENGTH + 1
 #: Bytes of text whose anchors one task compares at a time.
 PER_PART = 6 << 20
 #: Anchors that a task holds before it sends them on.
@@ -52,6 +54,8 @@ def _segments(block: textscan.Block, ids: np.ndarray) -> np.ndarray:
     owner = np.repeat(np.arange(len(block)), block.ends - block.starts)[: len(low)]
     whole = np.arange(len(low)) + LENGTH <= block.ends[owner]
     edge = np.flatnonzero(np.append(True, (low[1:] != low[:-1]) | (owner[1:] != owner[:-1]) | (whole[1:] != whole[:-1])))
+    pieces = -(-np.diff(np.append(edge, len(low))) // LONGEST)
+    edge = np.repeat(edge, pieces) + LONGEST * (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces))
     last = np.append(edge[1:], len(low)) - 1 + LENGTH
     edge, last = edge[whole[edge]], last[whole[edge]]
     rows = np.zeros(len(edge), SEGMENT)

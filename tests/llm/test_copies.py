@@ -87,6 +87,14 @@ def test_repeated_passages_match_brute_force(spark):
     assert found == expected_digests(texts)
 
 
+def test_text_that_repeats_itself_matches_brute_force(spark):
+    """One anchor then serves hundreds of strings in a row."""
+    texts = [(i, prose(i, 5) + part * n + prose(50 + i, 5)) for i, (part, n) in enumerate(
+        [("=", 270), ("=", 900), ("=", 280), ("ab ", 200), ("ab ", 85), ("b a", 150), ("long, long ago ", 40), ("long ago, long ", 90), ("=", 3000)])]
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.digest(documents(spark, texts)).collect()}
+    assert found == expected_digests(texts)
+
+
 def test_documents_without_rest_are_dropped(spark):
     passage, own = prose(1, 20), prose(2, 20)
     docs = documents(spark, [(1, passage), (2, passage), (3, f"{own} {passage}"), (4, None), (None, passage)])
