@@ -94,17 +94,22 @@ def _as_spans(rows: np.ndarray, open_rows: bool = False) -> np.ndarray:
     return spans
 
 
-#: How segments are shuffled: column by column in order of document and start, which compresses well.
+#: How segments are shuffled: byte by byte of each column, in order of document and start, which compresses well.
 #: Within a part, half of an anchor's bits tell anchors apart; a mistake only costs a comparison.
 COLUMNS = {"anchor": "u4", "text": "u8", "doc": "i8", "start": "i4", "size": "u1"}
 ROW_BYTES = sum(np.dtype(kind).itemsize for kind in COLUMNS.values())
 
 
+def _bytes_apart(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones, and so on."""
+    return values.view("u1").reshape(len(values), values.itemsize).T.tobytes()
+
+
 def _packed(rows: np.ndarray) -> bytes:
     if rows.dtype != SEGMENT:
         return rows.tobytes()
     values = {name: rows[name] for name in ("text", "doc", "start")} | {"anchor": rows["anchor"] >> np.uint64(32), "size": rows["end"] - rows["start"]}
-    return b"".join(values[name].astype(kind).tobytes() for name, kind in COLUMNS.items())
+    return b"".join(_bytes_apart(values[name].astype(kind)) for name, kind in COLUMNS.items())
 
 
 def _segment_rows(packed: list[bytes]) -> np.ndarray:
@@ -113,8 +118,10 @@ def _segment_rows(packed: list[bytes]) -> np.ndarray:
         n, offset = len(data) // ROW_BYTES, 0
         own = result[at : at + n]
         for name, kind in COLUMNS.items():
-            values = np.frombuffer(data, kind, n, offset)
-            offset += values.nbytes
+            width = np.dtype(kind).itemsize
+            apart = np.frombuffer(data, "u1", n * width, offset).reshape(width, n)
+            values = np.ascontiguousarray(apart.T).view(kind)[:, 0]
+            offset += n * width
             if name == "size":
                 own["end"] = own["start"] + values
             else:
