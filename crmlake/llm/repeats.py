@@ -244,11 +244,20 @@ def covered_windows(data: np.ndarray, sizes: np.ndarray, docs: np.ndarray, lengt
     return result
 
 
-def _decide(texts: DataFrame, found: DataFrame, parts: int) -> DataFrame:
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their id as ``_key``, which is never null.
+
+    Without a filter on null keys, both joins with the texts read the same shuffle.
+    """
+    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).min)))
+
+
+def _decide(docs: DataFrame, found: DataFrame, parts: int) -> DataFrame:
     """Spans of the undecided segments that smaller documents hold too, per document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pc.is_valid(batch.column(2)))
             for at in range(0, batch.num_rows, 1000):
                 rows, pieces = [], []
                 for text, undecided in zip(*(batch.slice(at, 1000).column(k) for k in (0, 1))):
@@ -282,7 +291,8 @@ def _decide(texts: DataFrame, found: DataFrame, parts: int) -> DataFrame:
         return _table([_dealt(spans, spans["doc"], parts, 0)])
 
     undecided = found.where("undecided is not null").select("id", "undecided")
-    dealt = texts.join(undecided, "id").select("text", "undecided").mapInArrow(cut, "part int, rows binary, bytes binary")
+    texts = _keyed(docs.select("doc_id", "text")).join(undecided, F.col("_key") == F.col("id")).select("text", "undecided", "doc_id")
+    dealt = texts.mapInArrow(cut, "part int, rows binary, bytes binary")
     return dealt.groupBy("part").applyInArrow(decide, PACKED).groupBy("part").applyInArrow(_by_document, "id long, spans binary, undecided binary")
 
 
@@ -292,7 +302,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, -(-size // PER_PART))
     found = saved(_find(texts, parts))
-    spans = found.select("id", "spans").unionByName(_decide(texts, found, parts).select("id", "spans"))
+    spans = found.select("id", "spans").unionByName(_decide(docs, found, parts).select("id", "spans"))
     return spans.where("spans is not null").groupBy("id").agg(F.collect_list("spans").alias("spans"))
 
 
@@ -306,7 +316,8 @@ def _kept(text: str | None, spans: list[bytes] | None) -> tuple[bytes, list[byte
 
 def _with_spans(docs: DataFrame) -> DataFrame:
     spans = repeated_spans(docs).select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))
-    return docs.join(spans, docs.doc_id.cast("long") == F.col("_id"), "left").drop("_id")
+    same = (F.col("_key") == F.col("_id")) & F.col("doc_id").isNotNull()
+    return _keyed(docs).join(spans, same, "left").drop("_id", "_key")
 
 
 def digest(docs: DataFrame) -> DataFrame:
