@@ -1,10 +1,10 @@
 """Which licences the documents' texts declare.
 
-A softmax regression over hashed word n-grams assigns every passage to a licence
-family or to none. It is trained on phrasings of the families' notices and on a
-bounded sample of the corpus as the unknown class, whose threshold is calibrated
-on passages held back. A prediction counts once a notice of that family confirms
-it word by word.
+Every place where a family's name or opening sentence stands word by word, over
+line breaks too, is a possible notice. A softmax regression over hashed word
+n-grams judges from the words around it whether it declares a licence. It is
+trained on phrasings of the families' notices and on a bounded sample of the
+corpus as the unknown class, whose threshold is calibrated on passages held back.
 """
 
 from __future__ import annotations
@@ -52,13 +52,14 @@ OTHER_USES = ["The driver showed a license at the border", "a public version of
 UNKNOWN = 0
 FAMILIES = ["", *sorted(NAMES)]
 BUCKETS = 1 << 15
-#: Words of a passage, and how many lie between the starts of two in a long line.
-PASSAGE, STEP = 24, 8
+#: Words of a sampled passage, and words that are read on each side of a notice.
+PASSAGE, AROUND = 24, 8
 #: Passages of the corpus that training and calibration see.
 SAMPLED = 6_000
 #: Share of unlicensed passages that may exceed the threshold.
 FALSE_ALARMS = 1e-3
 WORD = np.array([chr(c).isalnum() if c < 128 else True for c in range(256)])
+LETTERS = re.compile(r"[^\W_]+")
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
@@ -68,11 +69,15 @@ def _features(hashes: np.ndarray) -> np.ndarray:
     return np.stack([hashes, pairs], axis=1) % np.uint64(BUCKETS)
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[textscan.Block, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each block, the words' starts, ends and hashes, in lower case."""
-    for block in textscan.blocks(pc.ascii_lower(texts.cast(pa.large_string()))):
+def _passage_features(passages: list[str]) -> list[np.ndarray]:
+    """The buckets of each passage's words and pairs, in lower case and without signs."""
+    features = []
+    for block in textscan.blocks(pa.array([" ".join(LETTERS.findall(p.lower())) for p in passages], pa.large_string())):
         starts, ends = textscan.runs(WORD[block.data], block.starts)
-        yield block, starts, ends, textscan.span_hash(textscan.prefix_hash(block.data), starts, ends)
+        hashes = textscan.span_hash(textscan.prefix_hash(block.data), starts, ends)
+        owner = np.searchsorted(starts, block.ends)
+        features += [_features(hashes[a:b]).ravel().astype(np.int64) for a, b in zip(np.append(0, owner[:-1]), owner)]
+    return features
 
 
 class Model:
@@ -88,11 +93,17 @@ class Model:
         logits = np.exp(logits - logits.max(axis=1, keepdims=True))
         return logits / logits.sum(axis=1, keepdims=True)
 
+    def declaring(self, passages: list[str]) -> np.ndarray:
+        """How likely each passage declares a licence of any family."""
+        likely = [np.zeros(0)]
+        for at in range(0, len(passages), 1000):
+            features = _passage_features(passages[at : at + 1000])
+            sums = np.array([self.weights[f].sum(axis=0) for f in features])
+            likely.append(1 - self.probabilities(sums, np.array([len(f) for f in features]))[:, UNKNOWN])
+        return np.concatenate(likely)
+
     def fit(self, texts: list[str], labels: np.ndarray, epochs: int = 12, rate: float = 0.5) -> Model:
-        features = []
-        for block, starts, _, hashes in _words(pa.array(texts)):
-            owner = np.searchsorted(starts, block.ends)
-            features += [_features(hashes[a:b]).ravel().astype(np.int64) for a, b in zip(np.append(0, owner[:-1]), owner)]
+        features = _passage_features(texts)
         shuffled, squares = np.random.default_rng(7), np.full_like(self.weights, 1e-2)
         for _ in range(epochs):
             for batch in np.array_split(shuffled.permutation(len(texts)), max(1, len(texts) // 64)):
@@ -141,75 +152,60 @@ def train(docs: DataFrame, sampled: int = SAMPLED) -> Model:
     others = [*used, *OTHER_USES * 20]
     model = Model().fit([*texts, *mixed, *others], np.array([*labels, *[UNKNOWN] * len(others)]))
     if held:
-        alarms = [1 - p[:, UNKNOWN].max(initial=1.0) if not len(p) else 1 - p[:, UNKNOWN].min() for p in _passages(model, pa.array(held))]
-        model.least = max(model.least, float(np.quantile(alarms, 1 - FALSE_ALARMS)))
+        model.least = max(model.least, float(np.quantile(model.declaring(held), 1 - FALSE_ALARMS)))
     return model
 
 
-def _scored(model: Model, texts: pa.Array) -> Iterator[tuple[textscan.Block, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each block: its passages' owners, starts and ends in bytes, and probabilities."""
-    for block, starts, ends, hashes in _words(texts):
-        if not len(starts):
-            yield block, *(np.zeros(0, np.int64) for _ in range(3)), np.zeros((0, len(FAMILIES)))
-            continue
-        owner = np.searchsorted(block.starts, starts, side="right") - 1
-        line = np.searchsorted(np.flatnonzero(block.data == 10), starts)
-        new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (line[1:] != line[:-1])))
-        sizes = np.diff(np.append(new, len(starts)))
-        count = 1 + np.maximum(0, -(-(sizes - PASSAGE) // STEP))
-        total = np.cumsum(count)
-        first = np.repeat(new, count) + STEP * (np.arange(total[-1]) - np.repeat(total - count, count))
-        last = np.minimum(first + PASSAGE, np.repeat(new + sizes, count))
-        found = _features(hashes)
-        sums = np.zeros((len(hashes) + 1, len(FAMILIES)))
-        np.cumsum(model.weights[found[:, 0]] + model.weights[found[:, 1]], axis=0, out=sums[1:], dtype=np.float64)
-        yield block, owner[first], starts[first], ends[last - 1], model.probabilities(sums[last] - sums[first], 2 * (last - first))
-
-
-def _passages(model: Model, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's passages' probabilities."""
-    for block, owner, _, _, p in _scored(model, texts):
-        yield from (p[owner == i] for i in range(len(block)))
+def _pattern(template: str, gap: str = r"[\W_]+") -> str:
+    return gap.join(LETTERS.findall(template))
 
 
-def _plain(text: str) -> str:
-    return f" {' '.join(re.findall(r'[^\W_]+', text.lower()))} "
+#: What a notice of each family holds: one of its names or opening sentences, word by word.
+TEMPLATES = {family: [*names, *GRANTS.get(family, [])] for family, names in NAMES.items()}
+NOTICES = {family: re.compile(rf"(?<![^\W_])(?:{'|'.join(map(_pattern, sorted(templates, key=len, reverse=True)))})(?![^\W_])", re.IGNORECASE) for family, templates in TEMPLATES.items()}
+#: Finds every text with a notice, and a few others, without a look at each in Python.
+ANY_NOTICE = "|".join(_pattern(t, "[^0-9A-Za-z]+") for templates in TEMPLATES.values() for t in templates)
 
 
-#: What confirms a family: one of its names or opening sentences, word by word.
-TEMPLATES = {family: [_plain(t) for t in [*names, *GRANTS.get(family, [])]] for family, names in NAMES.items()}
+def _around(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Passages in which a notice is judged: with ``AROUND`` words on each side, with openings of 7 and 3 words, and in its lines alone.
 
-
-def confirmed(family: str, passage: str) -> bool:
-    """Whether the passage holds a template of the family and no longer one of another family around it."""
-    passage = _plain(passage)
-    longest = {f: max((len(t) for t in templates if t in passage or t.strip() in passage and len(t) > 80), default=0) for f, templates in TEMPLATES.items()}
-    return longest[family] > 0 and longest[family] == max(longest.values())
+    A licence's own sentence needs no opening and is also judged by itself. A long passage shows its use, a short one isn't drowned by what stands beside it. Of endless words only the near part counts.
+    """
+    before = [m.start() for m in LETTERS.finditer(text, max(0, start - 50 * AROUND), start)][-AROUND:]
+    after = [m.end() for m in LETTERS.finditer(text, end, end + 50 * AROUND)][:AROUND]
+    low, high = min(before, default=start), max(after, default=end)
+    line_end = text.find("\n", end, high)
+    line = max(low, text.rfind("\n", low, start) + 1), high if line_end < 0 else line_end
+    short = start if end - start > 80 else min(before[-3:], default=start)
+    return [(low, high), (min(before[-7:], default=start), end), (short, end), line]
 
 
 def scan(docs: DataFrame, model: Model) -> DataFrame:
     """One row per document: ``doc_id``, its ``licenses`` in order of name, and the passages that declare them.
 
-    ``passages`` holds family, text and probability of each confirmed passage; of
-    those that overlap, the likeliest. Null and empty texts declare nothing.
+    ``passages`` holds family, text and probability of each notice with the words
+    around it; of a family's passages that overlap, the likeliest. Null and empty
+    texts declare nothing.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textscan.parts(batches):
-            at = 0
-            for block, owner, starts, ends, p in _scored(model, batch.column(1)):
-                found: list[list[dict]] = [[] for _ in range(len(block))]
-                family = p[:, 1:].argmax(axis=1) + 1 if len(p) else np.zeros(0, np.int64)
-                taken = np.zeros(len(block.data) + 1, bool)
-                likely = np.flatnonzero(1 - p[:, UNKNOWN] >= model.least)
-                for i in likely[np.argsort(p[likely, UNKNOWN], kind="stable")]:
-                    passage = block.data[starts[i] : ends[i]].tobytes().decode(errors="ignore")
-                    if not taken[starts[i] : ends[i]].any() and confirmed(FAMILIES[family[i]], passage):
-                        taken[starts[i] : ends[i]] = True
-                        found[owner[i]].append({"family": FAMILIES[family[i]], "passage": passage, "probability": float(1 - p[i, UNKNOWN])})
-                names = [sorted({x["family"] for x in own}) for own in found]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(block)), pa.array(names, pa.list_(pa.string())), pa.array(found, pa.list_(pa.struct([("family", pa.string()), ("passage", pa.string()), ("probability", pa.float64())])))], ["doc_id", "licenses", "passages"])
-                at += len(block)
+            found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
+            possible = pc.match_substring_regex(batch.column(1).cast(pa.large_binary()), ANY_NOTICE, ignore_case=True)
+            for i in pc.indices_nonzero(pc.fill_null(possible, False)).to_pylist():
+                text = batch.column(1)[i].as_py()
+                for family, notice in NOTICES.items():
+                    spans = [span for m in notice.finditer(text) for span in _around(text, *m.span())]
+                    likely = model.declaring([text[a:b] for a, b in spans])
+                    taken = bytearray(len(text) if spans else 0)
+                    for k in np.argsort(-likely, kind="stable"):
+                        a, b = spans[k]
+                        if likely[k] >= model.least and 1 not in taken[a:b]:
+                            taken[a:b] = b"\1" * (b - a)
+                            found[i].append({"family": family, "passage": text[a:b], "probability": float(likely[k])})
+            names = [sorted({x["family"] for x in own}) for own in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.list_(pa.string())), pa.array(found, pa.list_(pa.struct([("family", pa.string()), ("passage", pa.string()), ("probability", pa.float64())])))], ["doc_id", "licenses", "passages"])
 
     kind = docs.select("doc_id").schema[0].dataType.simpleString()
     return small_batches(docs.select("doc_id", "text")).mapInArrow(run, f"doc_id {kind}, licenses array<string>, passages array<struct<family: string, passage: string, probability: double>>")

@@ -1,6 +1,7 @@
 """Encoding, token counts, quality rules, licences and toxicity."""
 
 import os
+import textwrap
 from collections import Counter
 
 import pytest
@@ -73,6 +74,21 @@ def test_declared_licences_are_found_and_mentions_are_not(spark):
     assert found == {100: ["MIT"], 101: ["CC-BY-NC"], 105: ["Apache"]}
 
 
+def test_notices_are_found_wrapped_and_at_every_offset(spark):
+    texts, expected = [(i, prose(i)) for i in range(60)], {}
+    for family, (grant,) in licenses.GRANTS.items():
+        for offset in range(8):
+            words = [*prose(offset, offset).split(), *grant.split(), *prose(9, 30).split()]
+            wrapped = "\n".join(f" * {line}" for line in textwrap.wrap(" ".join(words), 60 + offset))
+            for text in (" ".join(words), wrapped):
+                expected[len(texts)] = [family]
+                texts.append((len(texts), text))
+    expected[len(texts)] = ["Apache", "MIT"]
+    texts.append((len(texts), "Licensed under either of Apache License, Version\n2.0 or MIT license at your option."))
+    docs = documents(spark, texts)
+    assert {r.doc_id: r.licenses for r in licenses.scan(docs, licenses.train(docs)).collect() if r.licenses} == expected
+
+
 def test_clauses_weigh_by_whom_they_address_and_deny():
     insult, other = toxicity.INSULT, toxicity.OTHER
     weigh = lambda *kinds: toxicity.clause_weight(list(kinds), [float(k in (insult, toxicity.THREAT)) for k in kinds])
