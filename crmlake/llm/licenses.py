@@ -22,23 +22,31 @@ from pyspark.sql import functions as F
 from crmlake.llm import textscan
 from crmlake.llm.state import small_batches
 
-#: How each family is named in notices.
+
+def _versions(forms: str, versions: str) -> list[str]:
+    return [form.format(v) for form in forms.split("|") for v in versions.split()]
+
+
+#: How each family is named in notices; a version also stands for those that begin with it, such as 2 for 2.1-or-later.
 NAMES = {
-    "AGPL": ["GNU Affero General Public License version 3", "AGPL-3.0"],
-    "Apache": ["Apache License, Version 2.0", "Apache-2.0", "Apache 2.0 license"],
-    "BSD": ["BSD 3-Clause License", "BSD 2-Clause License", "BSD license"],
-    "CC-BY": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "AGPL": _versions("GNU Affero General Public License version {}|GNU Affero General Public License v{}|AGPL-{}|AGPLv{}|AGPL v{}", "1 3"),
+    "Apache": [*_versions("Apache License, Version {}|Apache License {}|Apache-{}|Apache {} license", "1.0 1.1 2.0"), "Apache License v2.0"],
+    "BSD": [*_versions("BSD {}-Clause License|BSD-{}-Clause", "1 2 3 4"), "BSD license"],
+    "CC-BY": _versions("CC BY {}|Creative Commons Attribution {}", "1.0 2.0 2.5 3.0 4.0"),
+    "CC-BY-NC": _versions("CC BY-NC {}|Creative Commons Attribution-NonCommercial {}", "1.0 2.0 2.5 3.0 4.0"),
+    "CC-BY-SA": _versions("CC BY-SA {}|Creative Commons Attribution-ShareAlike {}", "1.0 2.0 2.5 3.0 4.0"),
     "CC0": ["CC0 1.0", "CC0 1.0 Universal public domain dedication"],
-    "GPL": ["GNU General Public License, version 3", "GNU General Public License version 2", "GPL-3.0", "GNU GPL v3"],
-    "LGPL": ["GNU Lesser General Public License version 3", "LGPL-3.0"],
+    "GPL": _versions("GNU General Public License, version {}|GNU General Public License v{}|GPL-{}|GPLv{}|GPL v{}", "1 2 3"),
+    "LGPL": _versions("GNU Lesser General Public License version {}|GNU Lesser General Public License v{}|LGPL-{}|LGPLv{}|LGPL v{}", "2 3") + ["GNU Library General Public License"],
     "MIT": ["MIT License", "MIT licence"],
-    "MPL": ["Mozilla Public License, version 2.0", "MPL-2.0"],
+    "MPL": _versions("Mozilla Public License, version {}|Mozilla Public License {}|MPL-{}|MPL {}", "1.0 1.1 2.0"),
 }
+#: Names that count only after an opening, as they also mean other things.
+SHORT_NAMES = {"AGPL": ["AGPL", "GNU Affero General Public License"], "Apache": ["Apache License"], "BSD": ["BSD", "0BSD"], "CC0": ["CC0"], "GPL": ["GPL", "GNU GPL", "GNU General Public License"],
+               "LGPL": ["LGPL", "GNU LGPL", "GNU Lesser General Public License"], "MIT": ["MIT"], "MPL": ["MPL", "Mozilla Public License"]}
 #: What stands before a name.
 OPENINGS = ["Licensed under", "Licensed under the", "This work is licensed under", "This work is licensed under the", "Released under the", "Released under",
-            "Distributed under the terms of the", "This program is free software under the", "SPDX-License-Identifier:", "Available under the", "Published under the"]
+            "Distributed under the terms of the", "This program is free software under the", "SPDX-License-Identifier:", "Available under the", "Published under the", "License:"]
 #: Opening sentences of licence texts.
 GRANTS = {
     "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
@@ -126,7 +134,7 @@ class Model:
 
 def notices() -> tuple[list[str], list[str]]:
     """Phrasings of every family's notices, and their families."""
-    made = [(f"{opening} {name}{end}", family) for family, names in NAMES.items() for opening, name, end in product(OPENINGS, names, (".", ""))]
+    made = [(f"{opening} {name}{end}", family) for family, names in NAMES.items() for opening, name, end in product(OPENINGS, [*names, *SHORT_NAMES.get(family, [])], (".", ""))]
     made += [(text, family) for family, texts in GRANTS.items() for text in texts * 10]
     return [t for t, _ in made], [f for _, f in made]
 
@@ -160,24 +168,32 @@ def _pattern(template: str, gap: str = r"[\W_]+") -> str:
     return gap.join(LETTERS.findall(template))
 
 
+def _any(templates: list[str], gap: str = r"[\W_]+") -> str:
+    return "|".join(_pattern(t, gap) for t in sorted(templates, key=len, reverse=True))
+
+
+#: A field that holds a licence, or an expression of several such as ``Apache-2.0 OR MIT``.
+FIELD = r"(?:SPDX[\W_]+License[\W_]+Identifier|licen[cs]e)[^\w:]{0,9}:[\W_]{0,9}"
+OPENED = rf"(?P<opening>{FIELD}(?:[\w.+-]+[\s()]+(?:or|and|with)[\s(]+){{0,9}}|(?:{_any([o for o in OPENINGS if ':' not in o])})[\W_]+)"
 #: What a notice of each family holds: one of its names or opening sentences, word by word.
 TEMPLATES = {family: [*names, *GRANTS.get(family, [])] for family, names in NAMES.items()}
-NOTICES = {family: re.compile(rf"(?<![^\W_])(?:{'|'.join(map(_pattern, sorted(templates, key=len, reverse=True)))})(?![^\W_])", re.IGNORECASE) for family, templates in TEMPLATES.items()}
-#: Finds every text with a notice, and a few others, without a look at each in Python.
-ANY_NOTICE = "|".join(_pattern(t, "[^0-9A-Za-z]+") for templates in TEMPLATES.values() for t in templates)
+NOTICES = {family: re.compile(rf"(?<![^\W_])(?:{OPENED}(?:{_any([*templates, *SHORT_NAMES.get(family, [])])})|{_any(templates)})(?![^\W_])", re.IGNORECASE) for family, templates in TEMPLATES.items()}
+#: Finds every text with a notice, and some others, without a look at each in Python.
+ANY_NOTICE = "|".join([r"licen[cs]e[^0-9A-Za-z:]*:|identifier[^0-9A-Za-z:]*:", rf"under[^0-9A-Za-z]+(?:the[^0-9A-Za-z]+)?(?:{_any(sum(SHORT_NAMES.values(), []), '[^0-9A-Za-z]+')})", _any(sum(TEMPLATES.values(), []), "[^0-9A-Za-z]+")])
 
 
-def _around(text: str, start: int, end: int) -> list[tuple[int, int]]:
+def _around(text: str, notice: re.Match) -> list[tuple[int, int]]:
     """Passages in which a notice is judged: with ``AROUND`` words on each side, with openings of 7 and 3 words, and in its lines alone.
 
-    A licence's own sentence needs no opening and is also judged by itself. A long passage shows its use, a short one isn't drowned by what stands beside it. Of endless words only the near part counts.
+    A licence's own sentence, or a name with a known opening, is also judged by itself. A long passage shows its use, a short one isn't drowned by what stands beside it. Of endless words only the near part counts.
     """
+    start, end = notice.span()
     before = [m.start() for m in LETTERS.finditer(text, max(0, start - 50 * AROUND), start)][-AROUND:]
     after = [m.end() for m in LETTERS.finditer(text, end, end + 50 * AROUND)][:AROUND]
     low, high = min(before, default=start), max(after, default=end)
     line_end = text.find("\n", end, high)
     line = max(low, text.rfind("\n", low, start) + 1), high if line_end < 0 else line_end
-    short = start if end - start > 80 else min(before[-3:], default=start)
+    short = start if notice["opening"] or end - start > 80 else min(before[-3:], default=start)
     return [(low, high), (min(before[-7:], default=start), end), (short, end), line]
 
 
@@ -196,7 +212,7 @@ def scan(docs: DataFrame, model: Model) -> DataFrame:
             for i in pc.indices_nonzero(pc.fill_null(possible, False)).to_pylist():
                 text = batch.column(1)[i].as_py()
                 for family, notice in NOTICES.items():
-                    spans = [span for m in notice.finditer(text) for span in _around(text, *m.span())]
+                    spans = [span for m in notice.finditer(text) for span in _around(text, m)]
                     likely = model.declaring([text[a:b] for a, b in spans])
                     taken = bytearray(len(text) if spans else 0)
                     for k in np.argsort(-likely, kind="stable"):

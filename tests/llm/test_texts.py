@@ -89,6 +89,18 @@ def test_notices_are_found_wrapped_and_at_every_offset(spark):
     assert {r.doc_id: r.licenses for r in licenses.scan(docs, licenses.train(docs)).collect() if r.licenses} == expected
 
 
+def test_identifiers_and_versions_declare_their_family(spark):
+    declared = {"MIT": ["MIT"], "BSD-3-Clause": ["BSD"], "GPL-2.0-only": ["GPL"], "LGPL-2.1-or-later": ["LGPL"], "AGPL-3.0-or-later": ["AGPL"], "Apache-1.1": ["Apache"], "MPL-1.1": ["MPL"], "CC0-1.0": ["CC0"],
+                "CC-BY-3.0": ["CC-BY"], "CC-BY-SA-3.0": ["CC-BY-SA"], "CC-BY-NC-2.5": ["CC-BY-NC"], "Apache-2.0 OR MIT": ["Apache", "MIT"], "(GPL-2.0-only WITH Classpath-exception-2.0) OR MIT": ["GPL", "MIT"]}
+    texts = [f"# SPDX-License-Identifier: {name}\n{prose(i)}" for i, name in enumerate(declared)]
+    others = {"license: mit": ["MIT"], "Licensed under the GNU General Public License v2.": ["GPL"], "Released under the GPL.": ["GPL"]}
+    texts += [f"{prose(50 + i, 30)} {text} {prose(70 + i, 30)}" for i, text in enumerate(others)]
+    texts += ["Wir kommen mit dem Auto.", "She studied at MIT in Boston.", *map(prose, range(100, 160))]
+    docs = documents(spark, list(enumerate(texts)))
+    found = {r.doc_id: r.licenses for r in licenses.scan(docs, licenses.train(docs)).collect() if r.licenses}
+    assert found == dict(enumerate([*declared.values(), *others.values()]))
+
+
 def test_clauses_weigh_by_whom_they_address_and_deny():
     insult, other = toxicity.INSULT, toxicity.OTHER
     weigh = lambda *kinds: toxicity.clause_weight(list(kinds), [float(k in (insult, toxicity.THREAT)) for k in kinds])
