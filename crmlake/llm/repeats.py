@@ -5,7 +5,9 @@ its anchor: equal strings have equal anchors. Neighbouring strings with the same
 anchor form a segment, and only hashes of segments are shuffled. A segment that
 an earlier document repeats whole is settled by that. Where documents differ
 within segments of one anchor, at the edges of passages and around edits, a
-suffix array of these segments decides.
+suffix array of these segments decides. Where very many segments of one anchor
+differ, around a passage that much of the corpus holds, their strings are dealt
+one by one by their own hashes instead, so that no task sorts them all.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ LONGEST = 255 - LENGTH + 1
 PER_PART = 6 << 20
 #: Anchors that a task holds before it sends them on.
 HELD = 500_000
+#: Undecided segments of one anchor from which their strings are dealt one by one, and the mark of such an anchor.
+COMMON, COMMON_MARK = 1_000, np.uint64(1 << 63)
 
 SEGMENT = np.dtype([("anchor", "u8"), ("text", "u8"), ("doc", "i8"), ("start", "i4"), ("end", "i4")])
 SPAN = np.dtype([("doc", "i8"), ("start", "i4"), ("end", "i4"), ("anchor", "u8")])
@@ -177,9 +181,13 @@ def _find(texts: DataFrame, parts: int) -> DataFrame:
         first = np.flatnonzero(new)
         text = rows["text"]
         mixed = (np.minimum.reduceat(text, first) != np.maximum.reduceat(text, first))[np.cumsum(new) - 1] if len(rows) else new
-        spans = np.concatenate([_merged(_as_spans(rows[covered])), _as_spans(rows[~covered & mixed], True), _unpacked(table, 1, SPAN)])
+        left = ~covered & mixed
+        common = (np.add.reduceat(left, first, dtype=np.int64) > COMMON)[np.cumsum(new) - 1] if len(rows) else new
+        undecided = _as_spans(rows[left], True)
+        undecided["anchor"][common[left]] |= COMMON_MARK
+        spans = np.concatenate([_merged(_as_spans(rows[covered])), undecided, _unpacked(table, 1, SPAN)])
         result = _table([_dealt(spans, spans["doc"], parts, 0)])
-        del table, rows, covered, new, first, text, mixed, spans
+        del table, rows, covered, new, first, text, mixed, left, common, undecided, spans
         textscan.release()
         return result
 
@@ -252,6 +260,37 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).min)))
 
 
+def _strings(spans: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+    """Every 50-byte string of these spans as a segment of its own, known by its hash."""
+    data, sizes = np.frombuffer(b"".join(pieces), np.uint8), (spans["end"] - spans["start"]).astype(np.int64)
+    count = sizes - LENGTH + 1
+    owner = np.repeat(np.arange(len(spans)), count)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    at = np.repeat(np.cumsum(sizes) - sizes, count) + inside
+    rows = np.zeros(len(owner), SEGMENT)
+    rows["anchor"] = rows["text"] = textscan.span_hash(textscan.prefix_hash(data), at, at + LENGTH)
+    rows["doc"], rows["start"] = spans["doc"][owner], spans["start"][owner] + inside
+    rows["end"] = rows["start"] + LENGTH
+    return rows
+
+
+def _shares(spans: np.ndarray, pieces: list[bytes], parts: int) -> Iterator[pa.RecordBatch]:
+    """Undecided spans and their bytes by part: strings of common anchors (kind 0), what these settle here (1), and whole segments (2)."""
+    common = spans["anchor"] >= COMMON_MARK
+    if common.any():
+        rows, covered = _settle(_strings(spans[common], [pieces[i] for i in np.flatnonzero(common)]))
+        done = _merged(_as_spans(rows[covered]))
+        for batch in (_dealt(rows[~covered], rows["anchor"][~covered], parts, 0), _dealt(done, done["doc"], parts, 1)):
+            yield batch.append_column("bytes", pa.nulls(batch.num_rows, pa.binary()))
+    rest = np.flatnonzero(~common)
+    if len(rest):
+        part = (textscan.mix(spans["anchor"][rest]) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        edges = np.flatnonzero(np.append(True, np.diff(part[order]) != 0))
+        groups = np.split(rest[order], edges[1:])
+        yield pa.RecordBatch.from_arrays([pa.array(part[order[edges]]), pa.array(np.full(len(edges), 2, np.int32)), pa.array([spans[g].tobytes() for g in groups]), pa.array([b"".join(pieces[i] for i in g) for g in groups])], ["part", "kind", "rows", "bytes"])
+
+
 def _decide(docs: DataFrame, found: DataFrame, parts: int) -> DataFrame:
     """Spans of the undecided segments that smaller documents hold too, per document."""
 
@@ -264,16 +303,15 @@ def _decide(docs: DataFrame, found: DataFrame, parts: int) -> DataFrame:
                     text, spans = text.as_py().encode(), np.frombuffer(undecided.as_py(), SPAN)
                     rows.append(spans)
                     pieces += [text[a:b] for a, b in zip(spans["start"].tolist(), spans["end"].tolist())]
-                rows = np.concatenate(rows)
-                part = (textscan.mix(rows["anchor"]) % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                edges = np.flatnonzero(np.append(True, np.diff(part[order]) != 0))
-                groups = np.split(order, edges[1:])
-                yield pa.RecordBatch.from_arrays([pa.array(part[order[edges]]), pa.array([rows[g].tobytes() for g in groups]), pa.array([b"".join(pieces[i] for i in g) for g in groups])], ["part", "rows", "bytes"])
+                if rows:
+                    yield from _shares(np.concatenate(rows), pieces, parts)
 
     def decide(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table["rows"].to_pylist()), SPAN)
-        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+        strings, covered = _settle(_unpacked(table, 0, SEGMENT))
+        settled = [_merged(_as_spans(strings[covered])), _unpacked(table, 1, SPAN)]
+        del strings, covered
+        rows = _unpacked(table, 2, SPAN)
+        data = np.frombuffer(b"".join(table.filter(pc.equal(table["kind"], 2))["bytes"].to_pylist()), np.uint8)
         sizes = (rows["end"] - rows["start"]).astype(np.int64)
         gc.disable()  # millions of lists without a cycle
         try:
@@ -287,12 +325,12 @@ def _decide(docs: DataFrame, found: DataFrame, parts: int) -> DataFrame:
         spans["doc"] = rows["doc"][owner]
         spans["start"] = rows["start"][owner] + (np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count))[hit]
         spans["end"] = spans["start"] + LENGTH
-        spans = _merged(spans)
+        spans = _merged(np.concatenate([spans, *settled]))
         return _table([_dealt(spans, spans["doc"], parts, 0)])
 
     undecided = found.where("undecided is not null").select("id", "undecided")
     texts = _keyed(docs.select("doc_id", "text")).join(undecided, F.col("_key") == F.col("id")).select("text", "undecided", "doc_id")
-    dealt = texts.mapInArrow(cut, "part int, rows binary, bytes binary")
+    dealt = texts.mapInArrow(cut, f"{PACKED}, bytes binary")
     return dealt.groupBy("part").applyInArrow(decide, PACKED).groupBy("part").applyInArrow(_by_document, "id long, spans binary, undecided binary")
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +96,28 @@ def test_text_that_repeats_itself_matches_brute_force(spark):
     assert found == expected_digests(texts)
 
 
+def test_a_passage_that_most_documents_hold_is_dealt_to_many_tasks(spark):
+    passage = prose(1, 12)
+    texts = [(i, f"{prose(10 + i % 1900, 9)} {passage} {prose(5000 + i % 1700, 9)}") for i in range(2000)]
+    docs = documents(spark, texts)
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.digest(docs).collect()}
+    assert found == expected_digests(texts)
+    undecided = repeats._find(docs.selectExpr("doc_id as id", "text"), 8).where("undecided is not null").collect()
+    spans = np.concatenate([np.frombuffer(r.undecided, repeats.SPAN) for r in undecided])
+    data = {i: t.encode() for i, t in texts}
+    pieces = [data[d][a:b] for d, a, b in zip(*(spans[c].tolist() for c in ("doc", "start", "end")))]
+    assert max(Counter(spans["anchor"].tolist()).values()) > repeats.COMMON
+    sizes, whole = Counter(), Counter()
+    for batch in repeats._shares(spans, pieces, 64):
+        for row in batch.to_pylist():
+            if row["kind"] == 0:
+                sizes[row["part"]] += len(row["rows"])
+            elif row["kind"] == 2:
+                whole.update(np.frombuffer(row["rows"], repeats.SPAN)["anchor"].tolist())
+    assert len(sizes) == 64 and max(sizes.values()) < 2 * sum(sizes.values()) / 64
+    assert max(whole.values(), default=0) <= 2 * repeats.COMMON
+
+
 def test_documents_without_rest_are_dropped(spark):
     passage, own = prose(1, 20), prose(2, 20)
     docs = documents(spark, [(1, passage), (2, passage), (3, f"{own} {passage}"), (4, None), (None, passage)])
