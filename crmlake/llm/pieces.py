@@ -146,8 +146,6 @@ class Encoder:
     REMEMBERED = 1_000_000
     #: Words whose encodings are held at once, each with more than its ids.
     AT_ONCE = 5_000
-    #: New words (or texts) of each block that are also encoded by the sentencepiece library.
-    COMPARED = 50
 
     def __init__(self, data: bytes):
         import sentencepiece
@@ -172,7 +170,8 @@ class Encoder:
         self.ids = np.zeros(0, np.int32)
 
     def _compare(self, texts: list[str], ids: list[list[int]]) -> None:
-        if ids[: self.COMPARED] != self.original.encode(texts[: self.COMPARED], num_threads=1):
+        """Every new word (or text) is also encoded by the sentencepiece library."""
+        if ids != self.original.encode(texts, num_threads=1):
             raise ValueError("the rebuilt tokenizer and the SentencePiece model disagree")
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
@@ -182,8 +181,8 @@ class Encoder:
         for at in range(0, len(texts), self.AT_ONCE):
             marked = [t.replace(" ", MARK) for t in texts[at : at + self.AT_ONCE]]
             ids += [e.ids for e in self.core.encode_batch_fast(marked, add_special_tokens=False)]
-        whole = [i for i, t in enumerate(texts[: self.COMPARED]) if t != " "]  # a lone space ends a text
-        self._compare([texts[i][1:] for i in whole], [ids[i] for i in whole])
+            whole = [i for i in range(at, len(ids)) if texts[i] != " "]  # a lone space ends a text
+            self._compare([texts[i][1:] for i in whole], [ids[i] for i in whole])
         sizes = np.array([len(x) for x in ids], dtype=np.int64)
         flat = np.array([i for x in ids for i in x], dtype=np.int32)
         starts = np.cumsum(sizes) - sizes

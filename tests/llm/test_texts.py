@@ -4,6 +4,7 @@ import os
 import textwrap
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -27,6 +28,23 @@ def test_pieces_equal_the_original_library_and_come_back(spark):
     assert pieces.encode(docs.limit(0), model).count() == 0
 
 
+def test_a_difference_in_any_word_is_noticed():
+    encoder = pieces.Encoder(pieces.read_model())
+    core = encoder.core
+
+    class LastWordWrong:
+        def encode_batch_fast(self, words, **options):
+            found = core.encode_batch_fast(words, **options)
+            return [*found[:-1], found[0]]
+
+    texts = pa.array([prose(1, 300)])
+    assert len(list(encoder(texts))) == 1
+    encoder.forget()
+    encoder.core = LastWordWrong()
+    with pytest.raises(ValueError, match="disagree"):
+        list(encoder(texts))
+
+
 def test_totals_for_every_context_limit(spark):
     sizes = [0, 0, 3, 3, 3, 7, 2000, 5000]
     histogram = spark.createDataFrame(list(Counter(sizes).items()), "n_tokens long, documents long")
