@@ -1,5 +1,6 @@
 """Encoding, token counts, quality rules, licences and toxicity."""
 
+import io
 import os
 import textwrap
 from collections import Counter
@@ -45,6 +46,18 @@ def test_a_difference_in_any_word_is_noticed():
         list(encoder(texts))
 
 
+def test_unigram_models_are_rebuilt_too():
+    written = io.BytesIO()
+    sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter([prose(i % 40, 60) for i in range(400)]), model_writer=written, model_type="unigram", vocab_size=400, byte_fallback=True,
+                                             normalization_rule_name="identity", remove_extra_whitespaces=False, hard_vocab_limit=False, minloglevel=2)
+    encoder, original = pieces.Encoder(written.getvalue()), sentencepiece.SentencePieceProcessor(model_proto=written.getvalue())
+    assert encoder.model.kind == pieces.UNIGRAM
+    texts = [prose(i) for i in range(30, 60)] + ["", "  a  b ", "日本語"]
+    found = [(sizes.tolist(), ids.tolist()) for sizes, ids, _ in encoder(pa.array(texts))]
+    expected = original.encode(texts)
+    assert found == [([len(x) for x in expected], [i for x in expected for i in x])]
+
+
 def test_totals_for_every_context_limit(spark):
     sizes = [0, 0, 3, 3, 3, 7, 2000, 5000]
     histogram = spark.createDataFrame(list(Counter(sizes).items()), "n_tokens long, documents long")
