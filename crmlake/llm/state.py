@@ -16,14 +16,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_batches(texts: DataFrame, rows: int = 500) -> DataFrame:
-    """The same rows, in a session that hands whole texts to Python in batches of up to ``rows``.
+def small_batches(texts: DataFrame, size: int = 4 << 20) -> DataFrame:
+    """The same rows, in a session that hands them to Python in batches of up to ``size`` bytes.
 
-    Spark's default of 10,000 rows would hold hundreds of megabytes of long texts
-    at once, in the executor and again in its Python workers.
+    An executor and its Python workers each hold a batch more than once, and
+    Spark's own limit of 64 MB would add up. Batches of short rows stay as they are.
     """
     conf = texts.sparkSession.conf
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(key)) <= rows:
-        conf.set(key, rows)
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(conf.get(key).rstrip("b")) <= size:
+        conf.set(key, size)
     return texts
