@@ -157,6 +157,7 @@ def _similar(pairs: DataFrame, least: float) -> DataFrame:
                 part = batch.slice(at, 256)
                 right = [similarity(x, y) >= least for x, y in zip(_sets(part.column(2)), _sets(part.column(3)))]
                 yield part.select(["a", "b"]).filter(pa.array(right, pa.bool_()))
+            textscan.release()
 
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
@@ -191,6 +192,7 @@ def _grouped(members: DataFrame, least: float) -> DataFrame:
                     wanted = first & (sides[1][1] != c) & ((sides[1][0] > a) if same else True)
                     found += [(a, sides[1][0][j]) for j in np.flatnonzero(wanted) if similarity(one, sides[1][3][j]) >= least]
                 yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            textscan.release()
 
     return met.select("bucket", F.col("i") == F.col("j"), "left", "right").mapInArrow(run, "a long, b long")
 

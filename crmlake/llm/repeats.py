@@ -33,7 +33,7 @@ LONGEST = 255 - LENGTH + 1
 #: Bytes of text whose anchors one task compares at a time.
 PER_PART = 6 << 20
 #: Anchors that a task holds before it sends them on.
-HELD = 500_000
+HELD = 250_000
 #: Undecided segments of one anchor from which their strings are dealt one by one, and the mark of such an anchor.
 COMMON, COMMON_MARK = 1_000, np.uint64(1 << 63)
 
