@@ -196,11 +196,11 @@ def verify(docs: DataFrame, received: DataFrame) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("="), "lang"), F.lit(""))
     leaves = docs.select("doc_id", tree.alias("tree"), digest.alias("node")).join(copies, "doc_id", "left")
     tiers = grow(saved(leaves.select("tree", F.struct("doc_id", "received").alias("id"), "node")))
-    subroots = roots(tiers)
+    subroots = saved(roots(tiers))
     top = grow(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("id"), "node"))
-    root = roots(top).select(F.col("node").alias("root"), F.lit("").alias("tree"))
+    root = roots(top).select("tree", F.col("node").alias("root"))
     over = _each_path(ways(top, root.select("tree", F.lit(b"").alias("above"))), "language").join(root, "tree")
-    over = over.select(F.col("language").alias("tree"), "above", "root").join(subroots.withColumnRenamed("node", "subroot"), "tree")
+    over = saved(over.select(F.col("language").alias("tree"), "above", "root").join(subroots.withColumnRenamed("node", "subroot"), "tree"))
     blocks = ways(tiers, over.select("tree", "above")).select("tree", "ids", _checked("nodes", "ids.received", "above").alias("checks"))
     rows = blocks.select("tree", F.explode(F.arrays_zip("ids", "checks")).alias("row")).join(over.drop("above"), "tree")
     text = {"leaf": "row.checks.leaf", "subroot": "subroot", "root": "root", "proof_sha256": "row.checks.proof", "folded_root": "row.checks.folded"}
