@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed join partitions.
@@ -64,3 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """The name of a new folder below the checkpoint root for one job run; Spark's writers create it."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, computed once and read back from the shared folder, so that losing an executor costs no recomputation."""
+    sc = df.sparkSession.sparkContext
+    root = checkpoint_root(df.sparkSession)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint()

@@ -15,10 +15,16 @@ from crmlake.session import new_work_dir
 
 
 class TableStore:
-    """Parquet tables below one run folder of the shared checkpoint root."""
+    """Parquet tables below one run folder of the shared checkpoint root.
 
-    def __init__(self, spark: SparkSession, root: str | None = None, name: str = "warehouse"):
+    A run that replaces few tables names the store it started from as ``base``,
+    where the others are then read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, name: str = "warehouse",
+                 base: TableStore | None = None):
         self.spark = spark
+        self.base = base
         self.root = root or new_work_dir(spark, name)
 
     def path(self, table: str) -> str:
@@ -31,6 +37,8 @@ class TableStore:
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
+        if self.base and not path_exists(self.spark, self.path(table)):
+            return self.base.read(table)
         return self.spark.read.parquet(self.path(table))
 
 
