@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm import boosting, textscan
-from crmlake.llm.state import small_batches
+from crmlake.llm.state import hashed_sample, small_batches
 
 #: Labelled documents that the trees learn from, about.
 SAMPLED = 20_000
@@ -87,9 +87,7 @@ def learn(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED) -> boostin
     A document with several labels is good if all say so; null labels are none.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
-    share = min(1.0, sampled / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    known = known.groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
+    known = hashed_sample(known, F.col("doc_id"), sampled).groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textscan.parts(batches):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm import textscan
-from crmlake.llm.state import small_batches
+from crmlake.llm.state import hashed_sample, small_batches
 
 
 def _versions(forms: str, versions: str) -> list[str]:
@@ -140,17 +140,17 @@ def notices() -> tuple[list[str], list[str]]:
 
 
 def train(docs: DataFrame, sampled: int = SAMPLED) -> Model:
-    """A model for this corpus, from the notices and at most ``sampled`` of its passages.
+    """A model for this corpus, from the notices and about ``sampled`` of its passages.
 
     Passages that name a licence are left out of the unknown class, a third of
     which calibrates the threshold. Without documents, the notices alone count.
     """
     words = F.split("text", r"\s+")
     passage = F.array_join(F.slice(words, F.lit(1) + F.pmod(F.xxhash64("text"), F.greatest(F.size(words) - PASSAGE, F.lit(1))).cast("int"), PASSAGE), " ")
-    rows = docs.where("length(text) > 0").select(passage.alias("passage"), F.xxhash64("text").alias("key"))
-    rows = rows.where(~F.col("passage").rlike("(?i)licen[cs]e|SPDX|creative commons|GPL")).orderBy("key").limit(sampled)
-    # Gathered on an executor: a plain collect would send every task's candidates to the driver.
-    unknown = rows.agg(F.array_sort(F.collect_list(F.struct("key", "passage")))["passage"]).first()[0]
+    chosen = hashed_sample(docs.where("length(text) > 0").select("doc_id", "text"), F.col("doc_id"), sampled)
+    rows = chosen.select(passage.alias("passage"), F.xxhash64("text").alias("key"))
+    rows = rows.where(~F.col("passage").rlike("(?i)licen[cs]e|SPDX|creative commons|GPL")).collect()  # bounded by the sample
+    unknown = [r.passage for r in sorted(rows, key=lambda r: (r.key, r.passage))]
     held, used = unknown[::3], [x for i, x in enumerate(unknown) if i % 3]
     texts, families = notices()
     # Notices also stand within other text.

@@ -22,6 +22,8 @@ BUDGET = 0.9
 #: A source is drawn so many times at most.
 EPOCHS = 3
 SEED = 20_240
+#: UTF-8 bytes per token, about; close enough to share a budget in any script without encoding the texts.
+TOKEN_BYTES = 4
 #: Leaves up to this number are sent to every task; more are joined by shuffling.
 FEW_LEAVES = 20_000
 #: Order keys are summed in 2**12 ranges, so that a source of any size spreads over tasks.
@@ -34,8 +36,8 @@ def domain_of(source: Column) -> Column:
 
 
 def _leaves(docs: DataFrame) -> DataFrame:
-    """The documents' ids and tree positions, with their length in words; a null name is ``''``."""
-    tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
+    """The documents' ids and tree positions, with their length in tokens; a null name is ``''``."""
+    tokens = F.coalesce(F.ceil(F.octet_length("text") / TOKEN_BYTES), F.lit(0)).cast("long")
     names = [F.coalesce(c, F.lit("")).alias(n) for n, c in zip(LEVELS, (domain_of(docs.source), docs.lang, docs.source))]
     return docs.select("doc_id", *names, tokens.alias("n_tokens"))
 
@@ -100,21 +102,32 @@ def _small(few: DataFrame, leaves: DataFrame) -> DataFrame:
     return F.broadcast(few) if leaves.count() <= FEW_LEAVES else few
 
 
+def draw_once(docs: DataFrame, share: float = BUDGET, weights: dict[str, dict[str, float]] = WEIGHTS, seed: int = SEED) -> DataFrame:
+    """The documents drawn in a single epoch, unchanged."""
+    return _drawn(docs, share, weights, 1, seed).select(docs.columns)
+
+
 def draw(docs: DataFrame, share: float = BUDGET, weights: dict[str, dict[str, float]] = WEIGHTS, epochs: int = EPOCHS, seed: int = SEED) -> DataFrame:
     """The documents drawn, with all their columns and the number of the ``epoch``, from 0.
 
     Documents are drawn whole, as long as the source's budget holds them. Rows
     that repeat an id are drawn together. Null names are a branch of their own;
-    sources without a word of text give nothing.
+    sources without text give nothing. A column that is called ``epoch`` already
+    is replaced.
     """
+    drawn = _drawn(docs, share, weights, epochs, seed)
+    return drawn.select(*(c for c in docs.columns if c != "epoch"), F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch"))
+
+
+def _drawn(docs: DataFrame, share: float, weights: dict[str, dict[str, float]], epochs: int, seed: int) -> DataFrame:
+    """The documents drawn, with the number of ``_times``."""
     leaves = plan(docs, share, weights, epochs, seed)
     leaves = leaves.select(*(F.col(c).alias(f"_{c}") for c in LEVELS), F.col("whole").alias("_whole"), F.col("last").alias("_last"))
     same = [F.coalesce(c, F.lit("")) == F.col(f"_{n}") for n, c in zip(LEVELS, (domain_of(docs.source), docs.lang, docs.source))]
     joined = docs.join(_small(leaves, leaves), same)
     # Without a cut, the budget ends between epochs or holds the source whole.
     times = F.col("_whole") + F.when(_order(F.col("_whole"), seed) <= F.col("_last"), 1).otherwise(0)
-    joined = joined.withColumn("_times", times.cast("int")).where("_times > 0")
-    return joined.select(*(joined[c] for c in docs.columns), F.explode(F.sequence(F.lit(0), F.col("_times") - 1)).alias("epoch"))
+    return joined.withColumn("_times", times.cast("int")).where("_times > 0")
 
 
 def training_mix(spark: SparkSession, root: str) -> DataFrame:

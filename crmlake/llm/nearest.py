@@ -24,9 +24,18 @@ PACKED = "part int, ids binary, width int, vectors binary"
 
 
 def integer_vector(vector: Column, scale: int = 1024) -> Column:
-    """Components as floor(scale * x); null if one is null, not finite or too large for an integer."""
-    usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < 2**31 / scale))
-    return F.when(usable & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("int")))
+    """Components as floor(scale * x); null if one is null or not finite. What a long can't hold becomes its nearest value."""
+    usable = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
+    return F.when(usable & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
+
+
+def _narrow(matrix: np.ndarray) -> np.ndarray:
+    """Integers in four bytes each if they fit, else in eight."""
+    return matrix.astype(np.int32) if len(matrix) and -(2**31) < matrix.min() and matrix.max() < 2**31 else matrix
+
+
+def _matrix(data: bytes, rows: int, width: int) -> np.ndarray:
+    return np.frombuffer(data, f"i{len(data) // (rows * width)}").reshape(rows, width)
 
 
 def _pack(most: int):
@@ -38,13 +47,13 @@ def _pack(most: int):
             ids = batch.column(1).to_numpy()
             vectors = batch.column(2)
             offsets = vectors.offsets.to_numpy()
-            values = vectors.values.to_numpy().astype(np.int32)
+            values = vectors.values.to_numpy().astype(np.int64)
             widths = np.diff(offsets)
             for p, width in sorted(set(zip(part.tolist(), widths.tolist()))):
                 rows = np.flatnonzero((part == p) & (widths == width))
                 for at in range(0, len(rows), most):
                     own = rows[at : at + most]
-                    matrix = values[offsets[own][:, None] + np.arange(width)]
+                    matrix = _narrow(values[offsets[own][:, None] + np.arange(width)])
                     yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "ids": [ids[own].tobytes()], "width": pa.array([width], pa.int32()), "vectors": [matrix.tobytes()]})
 
     return run
@@ -52,11 +61,11 @@ def _pack(most: int):
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each query's ``k`` best of these vectors: its number, their ids and scores."""
-    # Doubles hold the sums exactly below 2**53.
-    exact = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1] < 2**53
-    kind = np.float64 if exact else np.int64
+    # Doubles hold the sums exactly below 2**53, and longs below 2**63; beyond, Python's integers do.
+    most = float(np.abs(queries.astype(float)).max(initial=0)) * float(np.abs(vectors.astype(float)).max(initial=0)) * vectors.shape[1]
+    kind = np.float64 if most < 2**53 else np.int64 if most < 2**62 else object
     # Vectors with the same strongest component are neighbours, which tightens the bounds.
-    strongest = np.abs(vectors).argmax(axis=1)
+    strongest = np.abs(vectors.astype(float)).argmax(axis=1)
     order = np.lexsort((vectors[np.arange(len(vectors)), strongest], strongest))
     vectors, ids, queries = vectors[order].astype(kind), ids[order], queries.astype(kind)
     starts = np.arange(0, len(vectors), BLOCK)
@@ -76,9 +85,12 @@ def _best(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             rows = rows[rows < len(vectors)]
             rows = rows[ids[rows] != query_ids[i]]
             best_ids, best_scores = np.concatenate([best_ids, ids[rows]]), np.concatenate([best_scores, vectors[rows] @ query])
-            top = np.lexsort((best_ids, -best_scores))[:k]
+            by_id = np.argsort(best_ids, kind="stable")
+            top = by_id[np.argsort(-best_scores[by_id], kind="stable")][:k]
             best_ids, best_scores = best_ids[top], best_scores[top]
             at, step = at + step, step * 2
+        if kind is object:
+            best_scores = np.clip(best_scores, -(2**63), 2**63 - 1)
         yield i, best_ids, best_scores.astype(np.int64)
 
 
@@ -87,7 +99,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables have ``id`` and an integer ``vector``. Rows with a null in either
     take no part, and vectors are compared with those of the same width. Equal
-    scores go to smaller ids. A query id that is repeated counts once, with its
+    scores go to smaller ids, and scores beyond a long become its nearest value. A query id that is repeated counts once, with its
     smallest vector; repeated candidates each count. Returns ``query_id``,
     ``rank`` from 1, ``id`` and ``score``.
     """
@@ -106,7 +118,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         for batch in batches:
             for width, ids, rows, query_ids, asking in zip(*(c.to_pylist() for c in batch.columns)):
                 query_ids = np.frombuffer(query_ids, np.int64)
-                found = list(_best(np.frombuffer(asking, np.int32).reshape(-1, width), query_ids, np.frombuffer(rows, np.int32).reshape(-1, width), np.frombuffer(ids, np.int64), k))
+                ids = np.frombuffer(ids, np.int64)
+                found = list(_best(_matrix(asking, len(query_ids), width), query_ids, _matrix(rows, len(ids), width), ids, k))
                 numbers = np.repeat([i for i, _, _ in found], [len(x) for _, x, _ in found]).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(query_ids[numbers]), pa.array(np.concatenate([x for _, x, _ in found])), pa.array(np.concatenate([x for _, _, x in found]))], ["query_id", "id", "score"])
 

@@ -34,8 +34,8 @@ SIGNALS = {
 }
 #: How many interquartile ranges above the upper quartile a text may lie.
 RANGES = 4.0
-#: A source with fewer texts uses the limits of its language.
-LEAST_TEXTS = 200
+#: The limits of a source's language weigh as much in its own as so many of its texts.
+LANGUAGE_TEXTS = 200
 
 
 def _repeats(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,11 +119,13 @@ def _limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def thresholds(sketches: DataFrame) -> DataFrame:
-    """Limits per language and source; small sources take those of their language."""
+    """Limits per language and source, drawn to those of the language the more, the fewer texts a source has."""
     own, wider = _limits(sketches, ["lang", "source"]), _limits(sketches, ["lang"])
     wider = wider.select(F.col("lang").alias("wider_lang"), F.col("limits").alias("wider_limits"))
     joined = own.join(wider, F.col("lang").eqNullSafe(F.col("wider_lang")))
-    return joined.select("lang", "source", F.when(F.col("texts") >= LEAST_TEXTS, F.col("limits")).otherwise(F.col("wider_limits")).alias("limits"))
+    own_share = F.col("texts") / (F.col("texts") + LANGUAGE_TEXTS)
+    blended = F.map_zip_with("limits", "wider_limits", lambda _, own, wider: own_share * own + (1 - own_share) * wider)
+    return joined.select("lang", "source", blended.alias("limits"))
 
 
 def judge(docs: DataFrame) -> DataFrame:

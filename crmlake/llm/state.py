@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from crmlake.session import checkpoint_root
+from crmlake.session import saved
 
+__all__ = ["hashed_sample", "saved", "small_batches"]
 
-def saved(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and read back from the folder of ``spark.checkpoint.dir``."""
-    sc = df.sparkSession.sparkContext
-    root = checkpoint_root(df.sparkSession)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return df.checkpoint()
+
+def hashed_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    """About ``size`` of the rows, chosen by a hash of their key; all, if there are fewer.
+
+    Each row is judged alone, so no task gathers candidates of the others.
+    """
+    share = min(1.0, size / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(F.lit(size), key), F.lit(1 << 40)) < int(share * (1 << 40)))
 
 
 def small_batches(texts: DataFrame, size: int = 4 << 20) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crmlake.llm.state import small_batches
+from crmlake.llm.state import saved, small_batches
 
 #: How texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -96,4 +96,5 @@ def truncated_total(limits: DataFrame, most: int) -> DataFrame:
 
 def corpus_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Token totals and quantiles of all documents for every context limit."""
-    return context_limits(length_histogram(spark.read.parquet(f"{root}/documents.parquet"), read_ranks()))
+    # Stored first, as the limits read the histogram twice and texts are encoded but once.
+    return context_limits(saved(length_histogram(spark.read.parquet(f"{root}/documents.parquet"), read_ranks())))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.llm import textscan
-from crmlake.llm.state import small_batches
+from crmlake.llm.state import hashed_sample, small_batches
 
 OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 #: Words that address someone, negate, or report speech, in English, German, French and Spanish.
@@ -33,10 +33,10 @@ WORDS = {
 THREATS = ["kill", "murder", "strangl", "töten", "umbring", "tuer", "matar", "mataré"]
 CLASSES = {word: kind for kind, words in WORDS.items() for word in words.split()}
 
-#: Labelled documents that the grammar learns from, at most.
+#: Labelled documents that the grammar learns from, about.
 SAMPLED = 20_000
-#: Lengths of word beginnings that are tried, and how many are kept at most.
-BEGINNINGS, LEXICON = range(4, 9), 2_000
+#: Lengths of word beginnings that are tried. Shorter words count whole, with a mark at their end.
+BEGINNINGS, SHORTEST, END = range(4, 9), 2, " "
 #: Evidence (in nats) and likelihood ratio from which a beginning counts as an insult.
 EVIDENCE, RATIO = 12.0, 15.0
 PREDICTED_FROM = 0.3
@@ -91,14 +91,15 @@ class Grammar:
 
     def __init__(self, insults: dict[str, float]):
         found = {**{t: (THREAT, 1.0) for t in THREATS}, **{b: (INSULT, w) for b, w in insults.items()}}
-        self.sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        #: By size in bytes, and whether the word must end there: hashes, kinds and weights.
+        self.sizes: dict[tuple[int, bool], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         self.first = np.zeros(1 << 16, bool)
-        by_size: dict[int, list] = {}
+        by_size: dict[tuple[int, bool], list] = {}
         for beginning, (kind, weight) in found.items():
-            letters = np.frombuffer(beginning.encode(), np.uint8)
+            letters = np.frombuffer(beginning.rstrip(END).encode(), np.uint8)
             self.first[int(letters[0]) << 8 | int(letters[1])] = True
             value = textscan.span_hash(textscan.prefix_hash(letters), np.array([0]), np.array([len(letters)]))[0]
-            by_size.setdefault(len(letters), []).append((value, kind, weight))
+            by_size.setdefault((len(letters), beginning.endswith(END)), []).append((value, kind, weight))
         for size, rows in by_size.items():
             rows.sort()
             self.sizes[size] = tuple(np.array(x, t) for x, t in zip(zip(*rows), (np.uint64, np.int64, np.float64)))
@@ -111,12 +112,13 @@ class Grammar:
             starts, ends = textscan.runs(LETTER[data], block.starts)
             owner = np.searchsorted(block.starts, starts, side="right") - 1
             kinds, weights = np.zeros(len(starts), np.int64), np.zeros(len(starts))
-            maybe = np.flatnonzero(ends - starts > 3)
+            maybe = np.flatnonzero(ends - starts >= SHORTEST)
             maybe = maybe[self.first[data[starts[maybe]].astype(np.int64) << 8 | data[starts[maybe] + 1]]]
             if len(maybe):
                 sums = textscan.prefix_hash(data)
-                for size, (values, kind, weight) in self.sizes.items():
-                    long = maybe[ends[maybe] - starts[maybe] >= size]
+                for (size, whole), (values, kind, weight) in self.sizes.items():
+                    letters = ends[maybe] - starts[maybe]
+                    long = maybe[letters == size if whole else letters >= size]
                     hashes = textscan.span_hash(sums, starts[long], starts[long] + size)
                     place = np.minimum(np.searchsorted(values, hashes), len(values) - 1)
                     hit = (values[place] == hashes) & (weight[place] > weights[long])
@@ -151,12 +153,13 @@ def _insults(labelled: DataFrame) -> dict[str, float]:
     toxic, all_rows = labelled.agg(F.sum("toxic"), F.count("*")).first()
     toxic, clean = toxic or 0, all_rows - (toxic or 0)
     word = labelled.select("doc_id", "toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-    begun = F.explode(F.transform(F.sequence(F.lit(BEGINNINGS.start), F.least(F.length("word"), F.lit(BEGINNINGS.stop - 1))), lambda n: F.substring("word", F.lit(1), n)))
-    begun = word.where(F.length("word") >= BEGINNINGS.start).select("doc_id", "toxic", begun.alias("begun")).distinct()
+    word = word.where(F.length("word") >= SHORTEST).withColumn("word", F.when(F.length("word") < BEGINNINGS.start, F.concat("word", F.lit(END))).otherwise(F.col("word")))
+    begun = F.explode(F.transform(F.sequence(F.least(F.length("word"), F.lit(BEGINNINGS.start)), F.least(F.length("word"), F.lit(BEGINNINGS.stop - 1))), lambda n: F.substring("word", F.lit(1), n)))
+    begun = word.select("doc_id", "toxic", begun.alias("begun")).distinct()
     counts = begun.groupBy("begun").agg(F.sum("toxic").alias("t"), F.count("*").alias("all"))
     ratio = F.log((F.col("t") + 0.5) / (toxic + 1) * (clean + 1) / (F.col("all") - F.col("t") + 0.5))
     rows = counts.withColumn("weight", ratio).where((F.col("weight") >= math.log(RATIO)) & (F.col("t") * F.col("weight") >= EVIDENCE))
-    rows = rows.orderBy(F.desc(F.col("t") * F.col("weight")), "begun").limit(LEXICON).collect()
+    rows = rows.collect()  # bounded by the words of the sample that pass both thresholds
     seen = {r.begun: r.t for r in rows}
     # Of beginnings of the same words, the longest says most.
     return {r.begun: r.weight for r in rows if not any(x != r.begun and x.startswith(r.begun) and t >= 0.95 * r.t for x, t in seen.items())}
@@ -168,12 +171,12 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn(docs: DataFrame, labels: DataFrame, sampled: int = SAMPLED) -> Grammar:
-    """A grammar from at most ``sampled`` labelled documents that aren't held out.
+    """A grammar from about ``sampled`` labelled documents that aren't held out.
 
     A document with several labels is toxic if one says so; null labels are none.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull() & ~held_out(F.col("doc_id")))
-    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sampled)
+    known = hashed_sample(known, F.col("doc_id"), sampled).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     texts = docs.select("doc_id", "text").where("text is not null")
     labelled = texts.join(F.broadcast(known), "doc_id").persist()  # bounded by the sample
     try:

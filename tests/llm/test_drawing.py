@@ -22,7 +22,7 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
 
 
 def test_documents_are_drawn_up_to_the_budget(spark):
-    texts = [(i, prose(i, 10), "en", "web1" if i < 300 else "book1") for i in range(330)] + [(900, None, None, None), (901, "", "en", "web1"), (None, prose(1, 10), None, "web2")]
+    texts = [(i, f"{i:040}", "en", "web1" if i < 300 else "book1") for i in range(330)] + [(900, None, None, None), (901, "", "en", "web1"), (None, f"{1:040}", None, "web2")]
     docs = documents(spark, texts)
     drawn = mixing.draw(docs, share=0.5, epochs=2)
     assert drawn.columns == [*docs.columns, "epoch"]
@@ -35,6 +35,15 @@ def test_documents_are_drawn_up_to_the_budget(spark):
     assert mixing.draw(docs.limit(0)).count() == 0
 
 
+def test_scripts_weigh_by_their_bytes_and_own_columns_stay(spark):
+    texts = [(i, "汉字" * 100, "zh", "a1") for i in range(50)] + [(100 + i, "word " * 120, "zh", "a2") for i in range(50)]
+    docs = documents(spark, texts).withColumn("epoch", F.lit("own"))
+    once = mixing.draw_once(docs, share=0.5)
+    assert once.columns == docs.columns and {r.epoch for r in once.collect()} == {"own"}
+    assert Counter(r.source for r in once.collect()) == {"a1": 25, "a2": 25}
+    assert mixing.draw(docs).columns == docs.columns and {r.epoch for r in mixing.draw(docs, epochs=1).collect()} == {0}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-50, 50, (700, 8))
@@ -52,9 +61,18 @@ def test_nearest_vectors_match_brute_force(spark):
 
 
 def test_unusable_vectors_are_null(spark):
-    rows = [([0.5, -0.001],), ([float("nan"), 1.0],), ([float("inf")],), ([None, 1.0],), ([],), (None,)]
+    rows = [([0.5, -0.001],), ([float("nan"), 1.0],), ([float("inf")],), ([None, 1.0],), ([],), (None,), ([3000000.0, 1.0],)]
     table = spark.createDataFrame(rows, "v array<float>").select(nearest.integer_vector(F.col("v")).alias("v"))
-    assert [r.v for r in table.collect()] == [[512, -2], None, None, None, None, None]
+    assert [r.v for r in table.collect()] == [[512, -2], None, None, None, None, None, [3072000000, 1024]]
+
+
+def test_large_components_score_exactly(spark):
+    rows = [(1, [3 * 2**40, 1]), (2, [2**40, 7]), (3, [2**40, 8]), (4, [-(2**60), 0]), (5, [2**61, 2**61])]
+    for used in (rows[:3], rows):
+        table = spark.createDataFrame(used, "id long, vector array<long>")
+        found = {(r.query_id, r.id): r.score for r in nearest.nearest(table, table).collect()}
+        exact = {(i, j): max(-(2**63), min(2**63 - 1, sum(a * b for a, b in zip(v, w)))) for i, v in used for j, w in used if i != j}
+        assert found == exact
 
 
 def test_conversations_read_back_exactly(spark):

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from crmlake.llm import licenses, pieces, quality, token_counts, toxicity
 from tests.llm.rows import documents, prose
 
+needs_tokenizers = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizers")
 ODD = ["", None, " ", "  a  b ", "a\x00b", "日本語 🎉", "a\n\n  b\t c", " " * 40 + "x", "<s> </s> <0x41>", prose(1), "word " * 5000, "▁ marked"]
 
 
+@needs_tokenizers
 def test_pieces_equal_the_original_library_and_come_back(spark):
     docs = documents(spark, list(enumerate(ODD)))
     model = pieces.read_model()
@@ -29,6 +31,7 @@ def test_pieces_equal_the_original_library_and_come_back(spark):
     assert pieces.encode(docs.limit(0), model).count() == 0
 
 
+@needs_tokenizers
 def test_a_difference_in_any_word_is_noticed():
     encoder = pieces.Encoder(pieces.read_model())
     core = encoder.core
@@ -71,6 +74,7 @@ def test_totals_for_every_context_limit(spark):
     assert token_counts.context_limits(histogram.limit(0)).count() == 0
 
 
+@needs_tokenizers
 def test_lengths_are_those_of_the_encoding(spark):
     encoding = token_counts._encoding(token_counts.read_ranks())
     rows = token_counts.length_histogram(documents(spark, list(enumerate(ODD))), token_counts.read_ranks()).collect()
@@ -89,6 +93,16 @@ def test_quality_rules_reject_outliers_of_their_source(spark):
     assert quality.judge(docs.limit(0)).count() == 0
 
 
+def test_one_more_text_changes_no_verdict(spark):
+    def kept(size: int) -> dict:
+        tables = [(i, " ".join(w + "|" * (i % 3) for w in prose(i).split()), "en", "tables") for i in range(size)]
+        rows = quality.judge(documents(spark, tables + [(1000 + i, prose(i), "en", "web1") for i in range(300)])).collect()
+        return {r.doc_id: r.kept for r in rows}
+
+    few, more = kept(199), kept(200)
+    assert few == {i: more[i] for i in few}
+
+
 def test_sketches_of_parts_merge_to_that_of_the_whole(spark):
     measured = quality.measure(documents(spark, [(i, prose(i, 30 + i)) for i in range(60)]))
     parts = quality.sketch(measured.where("doc_id % 2 = 0")).unionByName(quality.sketch(measured.where("doc_id % 2 = 1")))
@@ -140,17 +154,11 @@ def test_clauses_weigh_by_whom_they_address_and_deny():
 
 
 def test_toxicity_of_documents_that_were_held_out(spark):
-    # Made-up insults, inflected, among made-up words.
-    texts = [(i, prose(i, 60) + (f". You zorgling{i % 7} and quixnar{i % 5}. " if i % 4 == 0 else ". ") + prose(i + 5000, 20)) for i in range(400)] + [(900, None), (901, "")]
+    # Made-up insults, inflected, among made-up words; some documents hold only a very short one.
+    texts = [(i, prose(i, 60) + ([f". You zorgling{i % 7} and quixnar{i % 5}. ", ". You zq. "][i % 8 // 4] if i % 4 == 0 else ". ") + prose(i + 5000, 20)) for i in range(400)] + [(900, None), (901, "")]
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)] + [(None, 1, 1), (3, 1, None)], "doc_id long, quality int, toxic int")
     found = toxicity.score(docs, toxicity.learn(docs, labels)).withColumn("out", toxicity.held_out(F.col("doc_id"))).collect()
     assert len(found) == 402 and all(0 <= r.score <= 1 for r in found)
     assert all(r.predicted == int(r.doc_id % 4 == 0) for r in found if r.out and r.doc_id < 400)
     assert toxicity.score(docs, toxicity.learn(docs, labels.limit(0))).count() == 402
-
-
-@pytest.fixture(autouse=True)
-def tokenizer_folder():
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR names no folder of tokenizers")
