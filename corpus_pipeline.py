@@ -1,7 +1,8 @@
 """From raw documents to token ids: the steps that prepare a training corpus.
 
-Run it with ``spark-submit corpus_pipeline.py INPUT OUTPUT``, where INPUT is the
-folder that holds ``documents.parquet``.
+Run it with ``spark-submit --py-files crmlake.zip corpus_pipeline.py INPUT OUTPUT``,
+where INPUT is the folder that holds ``documents.parquet`` and the archive holds
+the ``crmlake`` package.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn towards the target weights, each once at most."""
-    return mixing.draw(docs, epochs=1).drop("epoch")
+    return mixing.draw_once(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
