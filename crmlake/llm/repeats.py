@@ -33,7 +33,7 @@ LONGEST = 255 - LENGTH + 1
 #: Bytes of text whose anchors one task compares at a time.
 PER_PART = 6 << 20
 #: Anchors that a task holds before it sends them on.
-HELD = 250_000
+HELD = 500_000
 #: Undecided segments of one anchor from which their strings are dealt one by one, and the mark of such an anchor.
 COMMON, COMMON_MARK = 1_000, np.uint64(1 << 63)
 
@@ -99,21 +99,21 @@ def _as_spans(rows: np.ndarray, open_rows: bool = False) -> np.ndarray:
 
 
 #: How segments are shuffled: byte by byte of each column, in order of document and start, which compresses well.
-#: Within a part, half of an anchor's bits tell anchors apart; a mistake only costs a comparison.
-COLUMNS = {"anchor": "u4", "text": "u8", "doc": "i8", "start": "i4", "size": "u1"}
-ROW_BYTES = sum(np.dtype(kind).itemsize for kind in COLUMNS.values())
+#: Within a part, 4 bytes of an anchor and 6 of a segment's hash are enough: there are more parts, not larger ones, for more text.
+COLUMNS = {"anchor": ("u4", 4), "text": ("u8", 6), "doc": ("i8", 8), "start": ("i4", 4), "size": ("u1", 1)}
+ROW_BYTES = sum(width for _, width in COLUMNS.values())
 
 
-def _bytes_apart(values: np.ndarray) -> bytes:
-    """All first bytes of the values, then all second ones, and so on."""
-    return values.view("u1").reshape(len(values), values.itemsize).T.tobytes()
+def _bytes_apart(values: np.ndarray, width: int) -> bytes:
+    """All lowest bytes of the values, then all second ones, and so on up to ``width`` of them."""
+    return values.view("u1").reshape(len(values), values.itemsize).T[:width].tobytes()
 
 
 def _packed(rows: np.ndarray) -> bytes:
     if rows.dtype != SEGMENT:
         return rows.tobytes()
     values = {name: rows[name] for name in ("text", "doc", "start")} | {"anchor": rows["anchor"] >> np.uint64(32), "size": rows["end"] - rows["start"]}
-    return b"".join(_bytes_apart(values[name].astype(kind)) for name, kind in COLUMNS.items())
+    return b"".join(_bytes_apart(values[name].astype(kind), width) for name, (kind, width) in COLUMNS.items())
 
 
 def _segment_rows(packed: list[bytes]) -> np.ndarray:
@@ -121,10 +121,9 @@ def _segment_rows(packed: list[bytes]) -> np.ndarray:
     for data in packed:
         n, offset = len(data) // ROW_BYTES, 0
         own = result[at : at + n]
-        for name, kind in COLUMNS.items():
-            width = np.dtype(kind).itemsize
-            apart = np.frombuffer(data, "u1", n * width, offset).reshape(width, n)
-            values = np.ascontiguousarray(apart.T).view(kind)[:, 0]
+        for name, (kind, width) in COLUMNS.items():
+            values = np.zeros(n, kind)
+            values.view("u1").reshape(n, values.itemsize)[:, :width] = np.frombuffer(data, "u1", n * width, offset).reshape(width, n).T
             offset += n * width
             if name == "size":
                 own["end"] = own["start"] + values
