@@ -211,16 +211,21 @@ def analytics_refresh(spark: SparkSession, root: str) -> DataFrame:
 PURGE_LOST_BEFORE = dt.datetime(2022, 1, 1)
 
 
-def cascade_delete(spark: SparkSession, root: str, closed_before: dt.datetime = PURGE_LOST_BEFORE) -> DataFrame:
-    """Purge lost deals closed before a day, with their feature rows; activities stay.
+def cascade_delete(spark: SparkSession, root: str, closed_before: dt.datetime = PURGE_LOST_BEFORE,
+                   ids: DataFrame | None = None) -> DataFrame:
+    """Delete the deals in ``ids``, or else lost ones closed before a day, with their feature rows; activities stay.
 
-    Returns rows before and after per table (deals, deal_patterns, activities).
+    The deals and deal_patterns that remain are written. Returns rows before and
+    after per table (deals, deal_patterns, activities).
     """
     wh = Warehouse(spark, root)
     deals = wh.deals(["id", "stage_semantic_id", "date_create", "closedate"])
     patterns = deal_patterns_from(deals, wh.activities(ACTIVITY_INPUT))
     doomed = deals.where((F.col("stage_semantic_id") == "F") & (F.col("closedate") < ntz_literal(closed_before)))
-    kept_deals, kept_patterns = drop_with_children(deals, patterns, doomed.select("id"))
+    kept_deals, kept_patterns = drop_with_children(deals, patterns, doomed.select("id") if ids is None else ids)
+    store = TableStore(spark, name="deleted")
+    kept_deals = store.write(wh.deals(FULL_COLUMNS["deal"]).join(kept_deals.select("id"), "id", "left_semi"), "deals", sort_key="id")
+    kept_patterns = store.write(scored_patterns(kept_patterns), "deal_patterns", sort_key="deal_id")
     acts = wh.activities(["id"])
     befores, afters = None, None
     for name, before, after in [("deals", deals, kept_deals), ("deal_patterns", patterns, kept_patterns),
