@@ -41,20 +41,30 @@ def _matrix(data: bytes, rows: int, width: int) -> np.ndarray:
 def _pack(most: int):
     """Rows of ``part``, ``id`` and ``vector`` as rows of up to ``most`` vectors of one part and width."""
 
+    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        part = batch.column(0).to_numpy()
+        ids = batch.column(1).to_numpy()
+        vectors = batch.column(2)
+        offsets = vectors.offsets.to_numpy()
+        values = vectors.values.to_numpy().astype(np.int64)
+        widths = np.diff(offsets)
+        for p, width in sorted(set(zip(part.tolist(), widths.tolist()))):
+            rows = np.flatnonzero((part == p) & (widths == width))
+            for at in range(0, len(rows), most):
+                own = rows[at : at + most]
+                matrix = _narrow(values[offsets[own][:, None] + np.arange(width)])
+                yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "ids": [ids[own].tobytes()], "width": pa.array([width], pa.int32()), "vectors": [matrix.tobytes()]})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in batches:
-            part = batch.column(0).to_numpy()
-            ids = batch.column(1).to_numpy()
-            vectors = batch.column(2)
-            offsets = vectors.offsets.to_numpy()
-            values = vectors.values.to_numpy().astype(np.int64)
-            widths = np.diff(offsets)
-            for p, width in sorted(set(zip(part.tolist(), widths.tolist()))):
-                rows = np.flatnonzero((part == p) & (widths == width))
-                for at in range(0, len(rows), most):
-                    own = rows[at : at + most]
-                    matrix = _narrow(values[offsets[own][:, None] + np.arange(width)])
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "ids": [ids[own].tobytes()], "width": pa.array([width], pa.int32()), "vectors": [matrix.tobytes()]})
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= most:
+                yield from pack(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+                held, rows = [], 0
+        if rows:
+            yield from pack(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
     return run
 
