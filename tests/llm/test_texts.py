@@ -146,6 +146,22 @@ def test_identifiers_and_versions_declare_their_family(spark):
     assert found == dict(enumerate([*declared.values(), *others.values()]))
 
 
+def test_further_families_disclaimers_and_denials(spark):
+    declared = {
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA"], "This work is licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND"],
+        "Released under the ISC License.": ["ISC"], "SPDX-License-Identifier: EPL-2.0": ["EPL"], "Available under the Eclipse Public License v 2.0.": ["EPL"],
+        'The Software is provided \u201cas is\u201d, ' + licenses.WARRANTIES["MIT"][0]: ["MIT"], licenses.WARRANTIES["BSD"][0].upper(): ["BSD"],
+        "This is not released under the MIT License.": [], "The code isn't available under the GPL.": [], "This is not legal advice. Released under the MIT License.": ["MIT"],
+    }
+    texts = [f"{prose(i, 30)}. {text} {prose(i + 50, 30)}" for i, text in enumerate(declared)] + [None, "", "MIT License", prose(7, 40_000) + " Released under the MIT License. " + prose(8, 40_000)]
+    docs = documents(spark, [*enumerate(texts), *((i, prose(i)) for i in range(100, 160)), (12, "MIT License")])
+    model = licenses.train(docs)
+    found = [(r.doc_id, r.licenses) for r in licenses.scan(docs, model).orderBy("doc_id").collect()]
+    assert found[:15] == [*enumerate(declared.values()), (10, []), (11, []), (12, ["MIT"]), (12, ["MIT"]), (13, ["MIT"])]
+    assert not any(names for _, names in found[15:])
+    assert licenses.scan(docs.limit(0), licenses.train(docs.limit(0))).count() == 0
+
+
 def test_clauses_weigh_by_whom_they_address_and_deny():
     insult, other = toxicity.INSULT, toxicity.OTHER
     weigh = lambda *kinds: toxicity.clause_weight(list(kinds), [float(k in (insult, toxicity.THREAT)) for k in kinds])
