@@ -117,28 +117,28 @@ class Model:
         self.least = 0.0
 
     def fit(self, passages: list[str], labels: np.ndarray, epochs: int = 8, rate: float = 0.5) -> Model:
-        features = []
+        features, known = [], []
         for block in textscan.blocks(pa.array(passages, pa.large_string())):
             starts, _, hashes = _words(block)
-            for a, b in zip(np.searchsorted(starts, block.starts), np.searchsorted(starts, block.ends)):
-                features.append(_features(hashes[a:b]).ravel()[:-1])
+            for i, (a, b) in enumerate(zip(np.searchsorted(starts, block.starts), np.searchsorted(starts, block.ends)), block.first):
+                if a < b:
+                    features.append(_features(hashes[a:b]).ravel()[:-1])
+                    known.append(labels[i])
+        known = np.array(known)
         shuffled, squares = np.random.default_rng(7), np.full_like(self.weights, 1e-2)
         for _ in range(epochs):
-            for batch in np.array_split(shuffled.permutation(len(passages)), max(1, len(passages) // 64)):
+            for batch in np.array_split(shuffled.permutation(len(features)), max(1, len(features) // 64)):
                 sizes = np.array([len(features[i]) for i in batch])
-                roots = np.sqrt(np.maximum(sizes, 1))[:, None]
+                roots = np.sqrt(sizes)[:, None].astype(np.float32)
                 flat = np.concatenate([features[i] for i in batch])
-                row = np.repeat(np.arange(len(batch)), sizes)
-                sums = np.zeros((len(batch), len(FAMILIES)), np.float32)
-                np.add.at(sums, row, self.weights[flat])
-                slope = sums / roots + self.bias
+                slope = np.add.reduceat(self.weights[flat], np.cumsum(sizes) - sizes) / roots + self.bias
                 slope = np.exp(slope - slope.max(axis=1, keepdims=True))
                 slope /= slope.sum(axis=1, keepdims=True)
-                slope[np.arange(len(batch)), labels[batch]] -= 1
+                slope[np.arange(len(batch)), known[batch]] -= 1
                 self.bias -= 0.1 * rate * slope.mean(axis=0)
-                used, place = np.unique(flat, return_inverse=True)
-                change = np.zeros((len(used), len(FAMILIES)), np.float32)
-                np.add.at(change, place, (slope / roots)[row])
+                order = np.argsort(flat, kind="stable")
+                used, new = np.unique(flat[order], return_index=True)
+                change = np.add.reduceat(np.repeat(slope / roots, sizes, axis=0)[order], new)
                 squares[used] += change**2
                 self.weights[used] -= rate * change / np.sqrt(squares[used])
         return self
