@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.functions.clean import strip
 from crmlake.operators.components import components
+from crmlake.plans.entities import FULL_COLUMNS
 from crmlake.plans.reference_sql import _ALL, _COMPANY_STUBS
 from crmlake.plans.warehouse import Warehouse
 from crmlake.session import saved
+from crmlake.sources.store import TableStore
 
 CONTACT, LEAD = "contact", "lead"
 #: Digits at the end of a phone number that tell customers apart, whatever the country code looks like.
 PHONE_DIGITS = 10
 #: Owner type codes of activities.
-DEAL_OWNER, CONTACT_OWNER, COMPANY_OWNER = 2, 3, 4
+LEAD_OWNER, DEAL_OWNER, CONTACT_OWNER, COMPANY_OWNER = 1, 2, 3, 4
 
 
 def same_customers(members: DataFrame) -> DataFrame:
@@ -48,6 +50,67 @@ def duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     return same_customers(contacts.unionByName(wh.leads().select(F.lit(LEAD).alias("entity"), *columns)))
 
 
+def _first_filled(column: str) -> Column:
+    """The value of a group's first member that has one, contacts before leads."""
+    filled = F.length(strip(column)) > 0
+    return F.min_by(column, F.when(filled, F.struct("entity", "id"))).alias(column)
+
+
+def move_deals(deals: DataFrame, became: DataFrame) -> DataFrame:
+    """Deals that point to the merged customers, named by ``customer_entity`` and ``customer_id``.
+
+    A deal goes with its contact or, if that is unknown, with its lead. A lead that
+    became a contact is no longer referred to; unknown contacts and leads stay.
+    """
+    contacts = became.where(F.col("entity") == CONTACT).select(F.col("id").alias("contact_id"), F.col("customer_id").alias("_contact"))
+    leads = became.where(F.col("entity") == LEAD).select(F.col("id").alias("lead_id"), F.col("customer_entity").alias("_kind"), F.col("customer_id").alias("_lead"))
+    entity = F.when(F.col("_contact").isNotNull(), CONTACT).otherwise(F.col("_kind"))
+    rows = deals.drop("customer_entity", "customer_id").join(contacts, "contact_id", "left").join(leads, "lead_id", "left")
+    rows = rows.withColumns({"customer_entity": entity, "customer_id": F.coalesce("_contact", "_lead")})
+    return rows.withColumns({
+        "contact_id": F.when(F.col("customer_entity") == CONTACT, F.col("customer_id")).otherwise(F.col("contact_id")),
+        "lead_id": F.when(F.col("_kind").isNull() | (F.col("_kind") == LEAD), F.coalesce("_lead", "lead_id")),
+    }).drop("_contact", "_kind", "_lead")
+
+
+def move_activities(activities: DataFrame, became: DataFrame) -> DataFrame:
+    """Activities whose owning contact or lead is the merged customer; other owners stay."""
+    def code(entity: str) -> Column:
+        return F.when(F.col(entity) == CONTACT, CONTACT_OWNER).otherwise(LEAD_OWNER).cast("bigint")
+
+    owners = became.select(code("entity").alias("owner_type_id"), F.col("id").alias("owner_id"), code("customer_entity").alias("_type"), F.col("customer_id").alias("_id"))
+    rows = activities.join(owners, ["owner_type_id", "owner_id"], "left")
+    return rows.withColumns({"owner_type_id": F.coalesce("_type", "owner_type_id"), "owner_id": F.coalesce("_id", "owner_id")}).drop("_type", "_id")
+
+
+def merge(members: DataFrame, deals: DataFrame, activities: DataFrame, store: TableStore) -> DataFrame:
+    """Merge ``members`` (``entity``, ``id``, ``name``, ``email``, ``phone``) that are one customer.
+
+    Writes ``customers``, which customer each member became (``customer_members``),
+    and ``deals`` and ``activities`` that point to the customers. Merging what was
+    written changes nothing. Returns the customers with their deals and activities counted.
+    """
+    became = store.write(same_customers(members), "customer_members")
+    key = ["customer_entity", "customer_id"]
+    merged = members.join(became, ["entity", "id"]).groupBy(*key).agg(F.first("members").alias("members"), *map(_first_filled, ("name", "email", "phone")))
+    deals = store.write(move_deals(deals, became), "deals", sort_key="id")
+    activities = store.write(move_activities(activities, became), "activities", sort_key="id")
+    sold = deals.where("customer_id is not null").groupBy(*key).agg(F.count("*").alias("deals"))
+    owner = F.when(F.col("owner_type_id") == CONTACT_OWNER, CONTACT).when(F.col("owner_type_id") == LEAD_OWNER, LEAD)
+    touched = activities.groupBy(owner.alias("customer_entity"), F.col("owner_id").alias("customer_id")).agg(F.count("*").alias("activities"))
+    merged = merged.join(sold, key, "left").join(touched, key, "left")
+    return store.write(merged.fillna(0, ["deals", "activities"]), "customers", sort_key="customer_id")
+
+
+def merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One record for every customer known as several contacts or leads, with the deals and activities of all of them."""
+    wh = Warehouse.open(spark, root)
+    contacts = wh.contacts(["id", "full_name", "email", "phone"]).select(F.lit(CONTACT).alias("entity"), "id", F.col("full_name").alias("name"), "email", "phone")
+    parts = [F.when(F.length(strip(c)) > 0, F.col(c)) for c in ("name", "last_name")]
+    leads = wh.leads().select(F.lit(LEAD).alias("entity"), "id", F.concat_ws(" ", *parts).alias("name"), "email", "phone")
+    return merge(contacts.unionByName(leads), wh.deals(FULL_COLUMNS["deal"]), wh.activities(FULL_COLUMNS["activity"]), TableStore(spark, name="customers"))
+
+
 def company_overview(spark: SparkSession, root: str) -> DataFrame:
     """Everything known about each company in one row: contacts, deals, revenue and all communication with it.
 

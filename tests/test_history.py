@@ -60,6 +60,44 @@ def test_customers_share_an_email_or_phone_in_chains(spark):
     assert len(found) == len(rows) and group["lead", 5] == ("contact", 100)
 
 
+def test_merged_customers_take_deals_and_activities_along(spark):
+    # Made-up customers: contacts 1 and 2 and lead 1 are one, leads 5 and 6 another, contact 9 and lead 9 stand alone.
+    members = [("contact", 2, "Second", "a@x.ru", "8 900 000-00-01"), ("contact", 1, " ", "A@x.ru", None), ("lead", 1, "Lead", None, "+7 900 000 00 01"),
+               ("lead", 6, "Six", "six@x.ru", None), ("lead", 5, None, " SIX@x.ru", ""), ("contact", 9, "Alone", None, None), ("lead", 9, None, None, None)]
+    deals = [(1, 2, None), (2, 77, 1), (3, None, 6), (4, 9, 1), (5, 9, 6), (6, 77, 88), (7, None, None)]
+    activities = [(1, 3, 2), (2, 1, 1), (3, 1, 6), (4, 2, 2), (5, 3, 77), (6, None, None), (7, 3, 9)]
+    tables = [spark.createDataFrame(members, "entity string, id long, name string, email string, phone string"),
+              spark.createDataFrame(deals, "id long, contact_id long, lead_id long"), spark.createDataFrame(activities, "id long, owner_type_id long, owner_id long")]
+    store = TableStore(spark, name="test")
+    merged = customers.merge(*tables, store)
+    assert {tuple(r) for r in merged.collect()} == {
+        ("contact", 1, 3, "Second", "A@x.ru", "8 900 000-00-01", 2, 2), ("lead", 5, 2, "Six", " SIX@x.ru", None, 1, 1),
+        ("contact", 9, 1, "Alone", None, None, 2, 1), ("lead", 9, 1, None, None, None, 0, 0)}
+    moved = store.read("deals").select("id", "contact_id", "lead_id").orderBy("id").collect()
+    assert [tuple(r) for r in moved] == [(1, 1, None), (2, 1, None), (3, None, 5), (4, 9, None), (5, 9, 5), (6, 77, 88), (7, None, None)]
+    assert [tuple(r) for r in store.read("activities").select("id", "owner_type_id", "owner_id").orderBy("id").collect()] == [
+        (1, 3, 1), (2, 3, 1), (3, 1, 5), (4, 2, 2), (5, 3, 77), (6, None, None), (7, 3, 9)]
+    again = TableStore(spark, name="test")
+    written = merged.select(F.col("customer_entity").alias("entity"), F.col("customer_id").alias("id"), "name", "email", "phone")
+    second = customers.merge(written, store.read("deals"), store.read("activities"), again)
+    assert {tuple(r) for r in second.drop("members").collect()} == {tuple(r) for r in merged.drop("members").collect()}
+    for table in ("deals", "activities"):
+        columns = store.read(table).columns
+        assert again.read(table).select(columns).exceptAll(store.read(table)).count() == 0
+
+
+def test_merging_keeps_every_deal_and_activity(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    merged = customers.merge_customers(spark, root)
+    store = TableStore(spark, merged.inputFiles()[0].rsplit("/", 2)[0])
+    for table, plain in (("deals", "deal_records"), ("activities", "activity_records")):
+        landed = spark.read.parquet(f"{root}/{plain}.parquet").select(F.expr("try_cast(ID as bigint)").alias("id")).dropna().distinct()
+        assert store.read(table).count() == store.read(table).select("id").distinct().count() == landed.count()
+    groups = customers.duplicate_customers(spark, root).select("customer_entity", "customer_id", "members").distinct()
+    assert merged.select(groups.columns).exceptAll(groups).count() == groups.exceptAll(merged.select(groups.columns)).count() == 0
+    assert merged.agg(F.sum("deals")).first()[0] == store.read("deals").where("customer_id is not null").count() > 0
+
+
 def test_gone_deals_are_purged_once(spark, data_dir):
     def page(n: int, deal: int, body: str) -> dict:
         return {"entity": "deal_detail", "params": f'{{"id": {deal}}}', "body": body, **landing(n, f"r{n}")}

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from crmlake.operators.ordered import medians
-from crmlake.plans import stages
+from crmlake.plans import forecast, stages
 from tests.compare import duck, duck_rows, spark_rows
 from tests.landing import landing, write_root
 
@@ -46,7 +46,8 @@ def test_what_stood_open_at_the_end_of_each_month(spark, root):
     assert found == {(1, "OFFER"): (2, 12.5), (1, "WON"): (1, None), (2, "OFFER"): (1, 2.0), (2, "WON"): (1, None)}
 
 
-@pytest.mark.parametrize("job, sql", [(stages.stage_velocity, stages.STAGE_VELOCITY), (stages.funnel_conversion, stages.FUNNEL_CONVERSION)])
+@pytest.mark.parametrize("job, sql", [(stages.stage_velocity, stages.STAGE_VELOCITY), (stages.funnel_conversion, stages.FUNNEL_CONVERSION),
+                                      (forecast.revenue_forecast, forecast.REVENUE_FORECAST)])
 def test_reference_sql(spark, data_dir, job, sql):
     con = duck(f"{data_dir}/sf0.01")
     con.sql(f"CREATE VIEW deal_stage_records AS SELECT * FROM read_parquet('{data_dir}/sf0.01/deal_stage_records.parquet')")
