@@ -30,6 +30,26 @@ def with_previous(rows: DataFrame, key: str, order: list[str], values: list[str]
     return joined.select(*rows.columns, F.coalesce("_in_day", "_before").alias(name))
 
 
+def with_latest(rows: DataFrame, states: DataFrame, key: str, at: str, order: list[str], value: str) -> DataFrame:
+    """Each row with the ``value`` of its key's last state begun by the time ``at``; rows without one go.
+
+    States follow the columns in ``order``, the first of which is a non-null
+    timestamp, as is ``at``; together these must tell a key's states apart.
+    """
+    state = F.struct(*order, value)
+    asked = rows.select(F.col(key).alias("_key"), F.col(at).alias("_at"), F.struct(*rows.columns).alias("_row"))
+    begun = states.select(F.col(key).alias("_key"), F.col(order[0]).alias("_at"), state.alias("_state"))
+    both = asked.unionByName(begun, allowMissingColumns=True).withColumn("_day", F.to_date("_at"))
+    # Rows of the same moment share a frame, so a state counts from its first moment on.
+    in_day = Window.partitionBy("_key", "_day").orderBy("_at")
+    found = both.withColumn("_in_day", F.max("_state").over(in_day)).where("_row is not null")
+    days = both.groupBy("_key", "_day").agg(F.max("_state").alias("_last"))
+    earlier = Window.partitionBy("_key").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_key", "_day", F.max("_last").over(earlier).alias("_before"))
+    latest = found.join(days, ["_key", "_day"]).select("_row.*", F.coalesce("_in_day", "_before").alias("_state"))
+    return latest.where("_state is not null").select(*rows.columns, F.col(f"_state.{value}").alias(value))
+
+
 def medians(rows: DataFrame, key: str, value: str, width: int) -> DataFrame:
     """The exact median of a whole-numbered ``value`` per ``key``; of an even count, the mean of the middle two.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crmlake.functions.clean import clean_id, clean_integer, epoch_micros, wall_clock
 from crmlake.operators.ordered import medians, with_previous
-from crmlake.operators.versions import latest_versions
+from crmlake.operators.versions import ORDER_COL, latest_versions
 from crmlake.plans.reference_sql import NORMALIZE_DEALS, _int, _ref, _ts
 from crmlake.plans.warehouse import Warehouse
 
@@ -19,12 +19,22 @@ MICROS_PER_DAY = 86_400_000_000
 WON, LOST = "S", "F"
 
 
-def stage_changes(records: DataFrame) -> DataFrame:
-    """Stage changes of deals: ``id``, ``deal_id``, ``stage_id`` and ``created``, each once however often it landed."""
-    landed = F.struct("landed_at", "run_id", "shard", "page_start", "page_pos").alias("_landed")
+def change_versions(records: DataFrame) -> DataFrame:
+    """Every landing of a stage change (``id``, ``deal_id``, ``stage_id``, ``created``), with its version order."""
+    landed = F.struct("landed_at", "run_id", "shard", "page_start", "page_pos").alias(ORDER_COL)
     rows = records.select(clean_integer("ID").alias("id"), clean_id("OWNER_ID").alias("deal_id"), F.col("STAGE_ID").alias("stage_id"), wall_clock("CREATED_TIME").alias("created"), landed)
-    rows = latest_versions(rows.where("id is not null"), "id", "_landed")
-    return rows.where("deal_id is not null and created is not null")
+    return rows.where("id is not null")
+
+
+def stage_changes(records: DataFrame) -> DataFrame:
+    """Stage changes of deals, each once however often it landed."""
+    return latest_versions(change_versions(records), "id").where("deal_id is not null and created is not null")
+
+
+def entries(changes: DataFrame) -> DataFrame:
+    """The changes that start a stay: all but those into the stage where the deal already is."""
+    moved = with_previous(changes, "deal_id", ["created", "id"], ["stage_id"])
+    return moved.where(F.col("previous").isNull() | ~F.col("previous.stage_id").eqNullSafe(F.col("stage_id"))).drop("previous")
 
 
 def stays(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,9 +43,7 @@ def stays(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``left`` orders a deal's finished stays.
     """
     order = ["created", "id"]
-    moved = with_previous(changes, "deal_id", order, ["stage_id"])
-    entered = moved.where(F.col("previous").isNull() | ~F.col("previous.stage_id").eqNullSafe(F.col("stage_id"))).drop("previous")
-    linked = with_previous(entered, "deal_id", order, ["stage_id", "created"]).where("previous is not null")
+    linked = with_previous(entries(changes), "deal_id", order, ["stage_id", "created"]).where("previous is not null")
     micros = epoch_micros(F.col("created")) - epoch_micros(F.col("previous.created"))
     finished = linked.select("deal_id", F.col("previous.stage_id").alias("stage_id"), micros.alias("micros"), F.struct(*order).alias("left"))
     last = changes.groupBy("deal_id").agg(F.max_by("stage_id", F.struct(*order)).alias("stage_id"))

@@ -50,12 +50,13 @@ class VersionedTable:
     """A keyed table maintained as a version log plus compacted snapshots."""
 
     def __init__(self, spark: SparkSession, path: str, entity: str, key: str = "id",
-                 compact_every: int = DEFAULT_COMPACT_EVERY):
+                 compact_every: int = DEFAULT_COMPACT_EVERY, columns: list[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.entity = entity
         self.key = key
         self.compact_every = compact_every
+        self.columns = columns or FULL_COLUMNS.get(entity)
 
     def log_path(self, batch_id: int) -> str:
         return f"{self.path}/log/{BATCH_COL}={batch_id}"
@@ -65,7 +66,7 @@ class VersionedTable:
 
     def typed_versions(self, records: DataFrame) -> DataFrame:
         """Typed rows of landed records with their version order (ids that parse only)."""
-        rows = versioned(records, self.entity, FULL_COLUMNS[self.entity])
+        rows = versioned(records, self.entity, self.columns)
         return rows.where(F.col(self.key).isNotNull())
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
