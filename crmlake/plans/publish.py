@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmlake.plans import patterns, reports, sync
+from crmlake.plans.catch_up import replace_rows
 from crmlake.plans.entities import FULL_COLUMNS, SPECS
+from crmlake.plans.integrity import DIMENSIONS, placeholder_uses
 from crmlake.plans.loads import apply_refresh, refresh_patterns_for, scored_patterns
 from crmlake.plans.warehouse import TABLE_OF, Warehouse
 from crmlake.sources.store import TableStore
@@ -77,3 +79,19 @@ def refresh_stored_patterns(before: TableStore, root: str, cutoff: dt.datetime =
     fresh = after.write(fresh.withColumn("calculated_at", F.localtimestamp()), "refreshed_patterns")
     after.write(apply_refresh(before.read("deal_patterns"), fresh), "deal_patterns", sort_key="deal_id")
     return after, fresh.select(REFRESHED_COLUMNS)
+
+
+def repair_placeholders(before: TableStore, wh: Warehouse, target: str | None = None) -> tuple[TableStore, DataFrame]:
+    """Put real rows that have arrived in the place of stored placeholders; the next state, and every placeholder's uses.
+
+    Other rows of the three tables stay as they were stored.
+    """
+    after = TableStore(before.spark, target, name="repaired", base=before)
+    arrived = {"manager": wh.users(), "company": wh.companies(FULL_COLUMNS["company"]), "contact": wh.contacts(FULL_COLUMNS["contact"])}
+    stubs, real = {}, {}
+    for dimension, table in DIMENSIONS.items():
+        stored = before.read(table)
+        stubs[dimension] = stored.where("is_stub").select("id")
+        rows = arrived[dimension].join(stubs[dimension], "id", "left_semi").withColumn("is_stub", F.lit(False))
+        real[dimension] = after.write(replace_rows(stored, rows), table, sort_key="id").where("not is_stub")
+    return after, placeholder_uses(wh, stubs, real)

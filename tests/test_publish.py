@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crmlake.plans import entities, patterns, publish, reports, sync
 from crmlake.plans.loads import as_of_warehouse, scored_patterns
 from crmlake.plans.patterns import ACTIVITY_INPUT, deal_patterns_from
+from crmlake.plans.warehouse import Warehouse, placeholders
 from crmlake.sources.store import TableStore
 
 
@@ -58,3 +59,17 @@ def test_refresh_replaces_touched_rows_alone(spark, data_dir):
     assert 0 < touched.count() == fresh.count() == table.where(F.col("calculated_at") > F.lit(then)).count() < table.count()
     assert same(table.select(patterns.PATTERN_COLUMNS), patterns.deal_patterns(spark, root))
     assert table.where("risk_score is null").join(before.read("deal_patterns"), "deal_id", "left_semi").count() == 0
+
+
+def test_real_rows_take_the_place_of_placeholders(spark, data_dir):
+    wh, before = Warehouse(spark, f"{data_dir}/sf0.001"), TableStore(spark, name="test")
+    first = {}
+    for table, real in (("managers", wh.users()), ("companies", wh.companies(entities.FULL_COLUMNS["company"])), ("contacts", wh.contacts(entities.FULL_COLUMNS["contact"]))):
+        first[table] = real.agg(F.min("id")).first()[0]
+        ids = spark.createDataFrame([(first[table],), (-5,)], "id long")
+        before.write(real.where("false").unionByName(placeholders(table, ids), allowMissingColumns=True), table)
+    after, uses = publish.repair_placeholders(before, wh)
+    assert {(r.dimension, r.id): r.repaired for r in uses.collect()} == {(d, i): i > 0 for d, t in (("manager", "managers"), ("company", "companies"), ("contact", "contacts")) for i in (first[t], -5)}
+    for table, id_ in first.items():
+        assert {r.id: r.is_stub for r in after.read(table).collect()} == {id_: False, -5: True}
+    assert after.read("companies").where("not is_stub").first().title == wh.companies(["id", "title"]).where(F.col("id") == first["companies"]).first().title
