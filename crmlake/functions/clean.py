@@ -13,6 +13,8 @@ row.  The rules follow how the CRM exports values:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -135,6 +137,14 @@ def utc_wall_clock(c) -> Column:
     return F.timestamp_add("MINUTE", -offset_minutes(c), wc)
 
 
+def maybe_after(c, moment: dt.datetime) -> Column:
+    """A text comparison that every ISO time after a UTC or wall-clock moment passes, and few others.
+
+    Scans can skip rows by it before any time is parsed. Its slack covers every offset.
+    """
+    return _col(c) >= (moment - dt.timedelta(days=5)).date().isoformat()
+
+
 def clean_date(c) -> Column:
     """Date part of an ISO time; impossible dates are NULL."""
     return F.to_date(wall_clock(c))

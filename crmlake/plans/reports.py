@@ -34,6 +34,7 @@ from crmlake.plans.patterns import (
     whole_days,
 )
 from crmlake.plans.warehouse import Warehouse
+from crmlake.sources.store import TableStore
 
 WON, LOST, OPEN = "S", "F", "P"
 DEAL_FEATURE_INPUT = ["id", "title", "stage_semantic_id", "opportunity", "assigned_by_id", "category_id",
@@ -499,7 +500,8 @@ def predicted_close(spark: SparkSession, root: str) -> DataFrame:
     """Expected close date of each open deal from the median days to close of won deals in its pipeline.
 
     ``percentile`` keeps a count per distinct value, and days to close are
-    bounded by the calendar span, so each pipeline's state stays small.
+    bounded by the calendar span, so each pipeline's state stays small. The medians
+    are stored first: knowing their size, Spark needn't shuffle the open deals.
     """
     wh = Warehouse.open(spark, root)
     deals = wh.deals(["id", "stage_semantic_id", "category_id", "date_create", "closedate"])
@@ -508,6 +510,7 @@ def predicted_close(spark: SparkSession, root: str) -> DataFrame:
     medians = won.join(pats, "deal_id").where(F.col("days_to_close").isNotNull()).groupBy("category_id").agg(
         F.floor(F.percentile("days_to_close", 0.5)).cast("bigint").alias("median_days")
     )
+    medians = TableStore(spark, name="medians").write(medians, "median_days")
     open_deals = deals.where(F.col("stage_semantic_id") == OPEN)
     out = open_deals.join(medians, "category_id", "left")
     return out.select(

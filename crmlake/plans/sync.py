@@ -20,6 +20,7 @@ from crmlake.functions.clean import (
     clean_integer,
     instant_micros,
     is_present,
+    maybe_after,
     ntz_literal,
     order_micros,
     wall_clock,
@@ -60,7 +61,8 @@ def changes_after(records: DataFrame, entity: str, cutoff_micros: int, until_mic
     ``modified_at`` is the wall-clock time of the latest such version.
     """
     mod = F.col(MODIFIED_FIELD[entity])
-    rows = records.select(
+    cutoff = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cutoff_micros)
+    rows = records.where(maybe_after(mod, cutoff)).select(
         record_id().alias("id"),
         instant_micros(mod).alias("_i"),
         wall_clock(mod).alias("modified_at"),
@@ -145,12 +147,11 @@ def sync_cursor(spark: SparkSession, root: str) -> DataFrame:
     for entity in ENTITIES:
         if entity not in starts:
             continue
-        recs = read_records(spark, root, entity).select(
-            record_id().alias("id"), wall_clock(MODIFIED_FIELD[entity]).alias("modified")
-        ).where(F.col("id").isNotNull())
-        start = starts[entity]
+        recs, start = read_records(spark, root, entity), starts[entity]
         if start is not None:
-            recs = recs.where(F.col("modified") > ntz_literal(start))
+            modified = MODIFIED_FIELD[entity]
+            recs = recs.where(maybe_after(modified, start) & (wall_clock(modified) > ntz_literal(start)))
+        recs = recs.select(record_id().alias("id")).where(F.col("id").isNotNull())
         part = recs.select("id").distinct().agg(F.count(F.lit(1)).alias("changed")).select(
             F.lit(entity).alias("entity_type"), "changed"
         )

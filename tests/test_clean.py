@@ -61,3 +61,10 @@ def test_first_value_and_names(spark):
 def test_presence_for_reject_counts(spark):
     got = one_column(spark, [None, "", " NULL ", "x", "0"], C.is_present)
     assert got == [False, False, False, True, True]
+
+
+def test_coarse_text_filter_loses_no_later_time(spark):
+    after = dt.datetime(2025, 3, 2, 12)
+    texts = ["2025-03-02T12:00:01Z", "2025-03-01T01:00:00-12:00", "2025-02-28T09:00:00-99:00", "2025-03-03", "9999-01-01 00:00"]
+    rows = spark.createDataFrame([(t,) for t in [*texts, "2025-02-20", "", None]], "t string")
+    assert [r.t for r in rows.where(C.maybe_after("t", after)).collect()] == texts
