@@ -3,8 +3,9 @@
 State layout below a table folder:
 
 * ``log/batch=N``: the typed versions of micro-batch N, with their version
-  order.  Each batch writes only its own folder, and a replayed batch
-  (after a failure or restart) rewrites the same folder with the same
+  order, written where they are read: versions meet only when the table is
+  read or compacted.  Each batch writes only its own folder, and a replayed
+  batch (after a failure or restart) rewrites the same folder with the same
   rows, so every batch is applied exactly once in effect.
 * ``snapshot/upto=N``: every ``compact_every`` batches, the latest version
   per key of the previous snapshot plus the logs since, so reads never
@@ -71,8 +72,7 @@ class VersionedTable:
 
     def apply(self, records: DataFrame, batch_id: int) -> None:
         """Append one micro-batch of landed records (idempotent per batch id)."""
-        batch = latest_versions(self.typed_versions(records), self.key, ORDER_COL, keep_order=True)
-        batch.write.mode("overwrite").parquet(self.log_path(batch_id))
+        self.typed_versions(records).write.mode("overwrite").parquet(self.log_path(batch_id))
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -102,34 +102,37 @@ class VersionedTable:
             latest = latest_versions(versions, self.key, ORDER_COL, keep_order=True)
             latest.write.mode("overwrite").parquet(self.snapshot_path(upto))
 
-    def current_versions(self, through: int | None = None) -> DataFrame | None:
-        """Latest version per key (through batch ``through``), still carrying the version order."""
+    def current_versions(self, through: int | None = None, columns: list[str] | None = None) -> DataFrame | None:
+        """Latest version per key (through batch ``through``), still carrying the version order.
+
+        Naming ``columns`` keeps the others out of the scan and the shuffle.
+        """
         versions = self._versions(through)
         if versions is None:
             return None
+        if columns:
+            versions = versions.select(self.key, *[c for c in columns if c != self.key], ORDER_COL)
         return latest_versions(versions, self.key, ORDER_COL, keep_order=True)
 
     def current(self, schema_columns: list[str] | None = None) -> DataFrame:
         """The current table (without the version order)."""
-        cur = self.current_versions()
+        cur = self.current_versions(columns=schema_columns)
         if cur is None:
             raise ValueError(f"no batch has been applied to {self.path}")
         cols = schema_columns or [c for c in cur.columns if c != ORDER_COL]
         return cur.select(*cols)
 
 
-def record_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Landed record files of one folder as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source_dir)
-    )
+def record_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """Landed record files of one folder as a stream, oldest files first; all new ones at once if ``files_per_batch`` is None."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def run_upsert_stream(spark: SparkSession, source_dir: str, schema: StructType, table: VersionedTable,
-                      checkpoint_dir: str, files_per_batch: int = 1) -> None:
+                      checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
     """Apply every available landed file to ``table`` and stop (restartable from the checkpoint)."""
     stream = record_stream(spark, source_dir, schema, files_per_batch)
     query = (
