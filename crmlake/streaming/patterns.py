@@ -22,20 +22,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crmlake.functions.clean import clean_integer
-from crmlake.plans.patterns import DEAL_OWNER, PATTERN_COLUMNS, deal_patterns_from
+from crmlake.plans.patterns import ACTIVITY_INPUT, DEAL_OWNER, PATTERN_COLUMNS, deal_patterns_from
+from crmlake.sources.landed import LANDING_COLUMNS
 from crmlake.streaming.upsert import BATCH_COL, VersionedTable, _subdirs, record_stream
 
 ENTITY_COL = "_entity"
 
+# What features depend on: columns of the two tables, and the source fields that these are typed from.
+DEAL_STATE = ["id", "date_create", "closedate"]
+ACTIVITY_STATE = ["id", *ACTIVITY_INPUT]
+DEAL_FIELDS = ["ID", "DATE_CREATE", "CLOSEDATE", "DATE_MODIFY", *LANDING_COLUMNS]
+ACTIVITY_FIELDS = ["ID", "OWNER_TYPE_ID", "OWNER_ID", "TYPE_ID", "PROVIDER_ID", "DIRECTION", "CREATED", "RESULT_VALUE",
+                   "LAST_UPDATED", *LANDING_COLUMNS]
+
 
 class DealPatternStream:
-    """Deal and activity tables plus the deal feature table, below one folder."""
+    """The deal feature table, and of deals and activities what it depends on, below one folder."""
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 8):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.deals = VersionedTable(spark, f"{self.path}/deals", "deal", compact_every=compact_every)
-        self.activities = VersionedTable(spark, f"{self.path}/activities", "activity", compact_every=compact_every)
+        self.deals = VersionedTable(spark, f"{self.path}/deals", "deal", compact_every=compact_every, columns=DEAL_STATE)
+        self.activities = VersionedTable(spark, f"{self.path}/activities", "activity", compact_every=compact_every, columns=ACTIVITY_STATE)
 
     def features_path(self, batch_id: int) -> str:
         return f"{self.path}/deal_patterns/{BATCH_COL}={batch_id}"
@@ -55,7 +63,7 @@ class DealPatternStream:
             clean_integer("OWNER_ID").alias("deal_id")
         )
         touched = deal_recs.select(clean_integer("ID").alias("deal_id")).unionByName(batch_owners)
-        before = self.activities.current_versions(through=batch_id - 1)
+        before = self.activities.current_versions(through=batch_id - 1, columns=["owner_type_id", "owner_id"])
         if before is not None:
             old_owners = before.join(act_ids, "id", "left_semi").where(
                 F.col("owner_type_id") == DEAL_OWNER
@@ -67,11 +75,10 @@ class DealPatternStream:
         affected = self.spark.read.parquet(f"{self.path}/affected/{BATCH_COL}={batch_id}")
         self.deals.apply(deal_recs, batch_id)
         self.activities.apply(act_recs, batch_id)
-        deals = self.deals.current(["id", "date_create", "closedate"]).join(
+        deals = self.deals.current(DEAL_STATE).join(
             affected.select(F.col("deal_id").alias("id")), "id", "left_semi"
         )
-        acts = self.activities.current(["id", "owner_type_id", "owner_id", "type_id", "direction", "created",
-                                        "call_duration"])
+        acts = self.activities.current(ACTIVITY_STATE)
         acts = acts.join(affected.select(F.col("deal_id").alias("owner_id")), "owner_id", "left_semi")
         feats = deal_patterns_from(deals, acts).select(*PATTERN_COLUMNS).withColumn(BATCH_COL, F.lit(batch_id))
         feats.write.mode("overwrite").parquet(self.features_path(batch_id))
@@ -89,17 +96,15 @@ class DealPatternStream:
 
 def run_pattern_stream(spark: SparkSession, deal_dir: str, deal_schema: StructType, activity_dir: str,
                        activity_schema: StructType, state: DealPatternStream, checkpoint_dir: str,
-                       files_per_batch: int = 1) -> None:
+                       files_per_batch: int | None = 1) -> None:
     """Apply every available landed deal and activity file and stop (restartable)."""
-    deals = record_stream(spark, deal_dir, deal_schema, files_per_batch).withColumn(ENTITY_COL, F.lit("deal"))
-    acts = record_stream(spark, activity_dir, activity_schema, files_per_batch).withColumn(
+    deals = record_stream(spark, deal_dir, deal_schema, files_per_batch).select(*DEAL_FIELDS).withColumn(ENTITY_COL, F.lit("deal"))
+    acts = record_stream(spark, activity_dir, activity_schema, files_per_batch).select(*ACTIVITY_FIELDS).withColumn(
         ENTITY_COL, F.lit("activity")
     )
     both = deals.unionByName(acts, allowMissingColumns=True)
-    deal_fields = deal_schema.fieldNames()
-    act_fields = activity_schema.fieldNames()
     query = (
-        both.writeStream.foreachBatch(lambda df, batch_id: state.apply(df, deal_fields, act_fields, batch_id))
+        both.writeStream.foreachBatch(lambda df, batch_id: state.apply(df, DEAL_FIELDS, ACTIVITY_FIELDS, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -2,6 +2,7 @@
 
 from crmlake.plans.entities import normalize
 from crmlake.session import new_work_dir
+from crmlake.streaming.patterns import ACTIVITY_STATE, DealPatternStream, run_pattern_stream
 from crmlake.streaming.upsert import VersionedTable, run_upsert_stream
 
 
@@ -25,3 +26,14 @@ def test_all_new_files_can_make_one_batch(spark, data_dir):
         run_upsert_stream(spark, f"{work}/landing", records.schema, table, f"{work}/checkpoint", files_per_batch=None)
         assert spark.read.parquet(table.log_path(batch)).count() == records.count()
     assert table.current(["id"]).count() == records.select("ID").distinct().count()
+
+
+def test_feature_state_holds_what_features_need(spark, data_dir):
+    work, tables = new_work_dir(spark, "features"), []
+    for name in ("deal", "activity"):
+        records = spark.read.parquet(f"{data_dir}/sf0.001/{name}_records.parquet")
+        records.write.parquet(f"{work}/{name}")
+        tables += [f"{work}/{name}", records.schema]
+    state = DealPatternStream(spark, f"{work}/state")
+    run_pattern_stream(spark, *tables, state, f"{work}/checkpoint")
+    assert set(spark.read.parquet(state.activities.log_path(0)).columns) == {*ACTIVITY_STATE, "_version"}
