@@ -17,11 +17,17 @@ from crmlake.operators.ordered import with_latest, with_previous
 from crmlake.plans.patterns import deal_owned
 from crmlake.plans.reference_sql import NORMALIZE_ACTIVITIES, NORMALIZE_STAGES
 from crmlake.plans.stages import _STAYS, LOST, WON, change_versions, entries
+from crmlake.sources.landed import LANDING_COLUMNS
 from crmlake.streaming.upsert import BATCH_COL, VersionedTable, _subdirs, record_stream
 
 SILENT_AFTER = "interval '7' day"
 KIND = "_kind"
 CHANGE, ACTIVITY = "stage change", "activity"
+#: The source fields that alerts depend on.
+FIELDS = {
+    CHANGE: ["ID", "OWNER_ID", "STAGE_ID", "CREATED_TIME", *LANDING_COLUMNS],
+    ACTIVITY: ["ID", "OWNER_TYPE_ID", "OWNER_ID", "CREATED", "LAST_UPDATED", *LANDING_COLUMNS],
+}
 
 
 class StageChangeTable(VersionedTable):
@@ -104,7 +110,8 @@ class AlertStream:
     def current(self, stages: DataFrame) -> DataFrame:
         """The alerts that hold after all batches so far, given the stages (``id``, ``semantics``)."""
         newest = self._read("touched").groupBy("deal_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
-        rows = self._read("alerts").join(newest, ["deal_id", BATCH_COL])
+        # Alerts pack into small files; taken for a small table, they would be gathered whole on the driver.
+        rows = self._read("alerts").hint("merge").join(newest, ["deal_id", BATCH_COL])
         closed = stages.where(F.col("semantics").isin(WON, LOST)).select(F.col("id").alias("stage_id"), "semantics")
         reached = self._read("reached").agg(F.max("landed_at").cast("string")).first()[0]
         rows = rows.join(closed, "stage_id", "left")
@@ -114,14 +121,13 @@ class AlertStream:
 
 
 def run_alert_stream(spark: SparkSession, change_dir: str, change_schema: StructType, activity_dir: str,
-                     activity_schema: StructType, state: AlertStream, checkpoint_dir: str, files_per_batch: int = 1) -> None:
+                     activity_schema: StructType, state: AlertStream, checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
     """Apply every available landed stage change and activity file and stop (restartable)."""
-    changes = record_stream(spark, change_dir, change_schema, files_per_batch).withColumn(KIND, F.lit(CHANGE))
-    activities = record_stream(spark, activity_dir, activity_schema, files_per_batch).withColumn(KIND, F.lit(ACTIVITY))
-    fields = {CHANGE: change_schema.fieldNames(), ACTIVITY: activity_schema.fieldNames()}
+    changes = record_stream(spark, change_dir, change_schema, files_per_batch).select(*FIELDS[CHANGE]).withColumn(KIND, F.lit(CHANGE))
+    activities = record_stream(spark, activity_dir, activity_schema, files_per_batch).select(*FIELDS[ACTIVITY]).withColumn(KIND, F.lit(ACTIVITY))
     query = (
         changes.unionByName(activities, allowMissingColumns=True)
-        .writeStream.foreachBatch(lambda batch, batch_id: state.apply(batch, fields, batch_id))
+        .writeStream.foreachBatch(lambda batch, batch_id: state.apply(batch, FIELDS, batch_id))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
