@@ -1,6 +1,6 @@
 """Streamed tables: what a batch stores, what a read needs, and how arrivals are cut."""
 
-from crmlake.plans.entities import normalize
+from crmlake.plans.entities import FULL_COLUMNS, normalize
 from crmlake.session import new_work_dir
 from crmlake.streaming.patterns import ACTIVITY_STATE, DealPatternStream, run_pattern_stream
 from crmlake.streaming.upsert import VersionedTable, run_upsert_stream
@@ -37,3 +37,12 @@ def test_feature_state_holds_what_features_need(spark, data_dir):
     state = DealPatternStream(spark, f"{work}/state")
     run_pattern_stream(spark, *tables, state, f"{work}/checkpoint")
     assert set(spark.read.parquet(state.activities.log_path(0)).columns) == {*ACTIVITY_STATE, "_version"}
+
+
+def test_whole_rows_equal_single_columns(spark, data_dir):
+    for entity in ("deal", "contact"):
+        records = spark.read.parquet(f"{data_dir}/sf0.001/{entity}_records.parquet")
+        whole, columns = normalize(records, entity, FULL_COLUMNS[entity]), [c for c in FULL_COLUMNS[entity] if c != "raw_data"]
+        assert whole.columns == FULL_COLUMNS[entity]
+        single = normalize(records, entity, columns)
+        assert whole.select(columns).exceptAll(single).count() == 0 and whole.count() == single.count()
