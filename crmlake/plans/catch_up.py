@@ -22,7 +22,7 @@ from crmlake.plans import sync
 from crmlake.plans.entities import FULL_COLUMNS
 from crmlake.plans.loads import apply_refresh, build_tables, sync_log, utc_now
 from crmlake.plans.patterns import ACTIVITY_INPUT, DEAL_OWNER, PATTERN_COLUMNS, deal_patterns_from
-from crmlake.plans.text import patch_transcripts
+from crmlake.plans.text import new_transcripts, patch_transcripts
 from crmlake.plans.warehouse import MANAGER_REFS, TABLE_OF, FilteredWarehouse, Warehouse, placeholders
 from crmlake.sources.landed import ENTITIES, MODIFIED_FIELD, RECORD_TABLES
 from crmlake.sources.store import TableStore
@@ -150,9 +150,12 @@ def apply_landings(spark: SparkSession, folder: str, landed: FilteredWarehouse,
     deals = store.write(deals, "deals", sort_key="id")
 
     # A new activity may have been transcribed long ago, a stored one only since.
-    kept = before.read("activities").join(rows["activities"].select("id"), "id", "left_anti")
+    # Only texts that changed meet the whole stored rows, which then needn't be shuffled for a few of them.
+    stored = before.read("activities")
+    texts = store.write(new_transcripts(stored, landed.table("call_transcripts")), "changes/transcripts")
+    kept = stored.join(rows["activities"].select("id"), "id", "left_anti")
     activities = store.write(
-        patch_transcripts(kept, landed.table("call_transcripts")).unionByName(
+        column_patch(kept, texts, "id", ["call_transcript"]).unionByName(
             patch_transcripts(rows["activities"], everything.table("call_transcripts"))),
         "activities", sort_key="id",
     )

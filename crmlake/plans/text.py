@@ -43,7 +43,15 @@ def patch_transcripts(activities: DataFrame, transcripts: DataFrame) -> DataFram
     acts = activities if "call_transcript" in activities.columns else activities.withColumn(
         "call_transcript", F.lit(None).cast("string")
     )
-    return column_patch(acts, latest_transcripts(transcripts), "id", ["call_transcript"], insert=False)
+    # Texts unpack to many times their files' size, too much to gather on the driver.
+    return column_patch(acts, latest_transcripts(transcripts).hint("merge"), "id", ["call_transcript"], insert=False)
+
+
+def new_transcripts(activities: DataFrame, transcripts: DataFrame) -> DataFrame:
+    """Latest transcripts (``id``, ``call_transcript``) that differ from what the activities hold; cleared ones are null."""
+    held = activities.select("id", F.col("call_transcript").alias("_held"))
+    latest = latest_transcripts(transcripts).hint("merge").join(held, "id")
+    return latest.where(~F.col("_held").eqNullSafe(F.col("call_transcript"))).drop("_held")
 
 
 def _patched(wh: Warehouse, columns: list[str]) -> DataFrame:
