@@ -9,7 +9,8 @@ State layout below a table folder:
   rows, so every batch is applied exactly once in effect.
 * ``snapshot/upto=N``: every ``compact_every`` batches, the latest version
   per key of the previous snapshot plus the logs since, so reads never
-  scan more than a bounded tail of logs.
+  scan more than a bounded tail of logs.  Whole rows are shuffled for it, to
+  more tasks as the table grows.
 
 The current table is the greatest version per key over the newest
 snapshot and the later logs.  Version order is the modification instant,
@@ -19,16 +20,22 @@ the table and no watermark is needed (late rows are never dropped).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crmlake.operators.versions import ORDER_COL, latest_versions
 from crmlake.plans.entities import FULL_COLUMNS, versioned
+from crmlake.session import with_shuffle_partitions
 
 BATCH_COL = "batch"
 DEFAULT_COMPACT_EVERY = 8
 
+# Stored bytes that one task of a compaction gets at most, about.
+COMPACT_TASK_BYTES = 32 * 1024 * 1024
+
 
 def _subdirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numeric suffixes of sub-folders named ``prefix=N`` that hold a finished write."""
@@ -47,6 +54,13 @@ def _subdirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
+def _stored_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the files below ``paths``."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    return sum(p.getFileSystem(conf).getContentSummary(p).getLength() for p in found)
+
+
 class VersionedTable:
     """A keyed table maintained as a version log plus compacted snapshots."""
 
@@ -76,28 +90,28 @@ class VersionedTable:
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
             self.compact(batch_id)
 
-    def _versions(self, through: int | None = None) -> DataFrame | None:
+    def _version_paths(self, through: int | None = None) -> tuple[list[str], list[str]]:
+        """The newest snapshot (if any) and the later logs, through batch ``through``."""
         snaps = [s for s in _subdirs(self.spark, f"{self.path}/snapshot", "upto") if through is None or s <= through]
-        base = self.snapshot_path(snaps[-1]) if snaps else None
         since = snaps[-1] if snaps else -1
         logs = [b for b in _subdirs(self.spark, f"{self.path}/log", BATCH_COL)
                 if b > since and (through is None or b <= through)]
-        parts = []
-        if base:
-            parts.append(self.spark.read.parquet(base))
-        if logs:
-            paths = [self.log_path(b) for b in logs]
-            parts.append(self.spark.read.parquet(*paths))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return [self.snapshot_path(s) for s in snaps[-1:]], [self.log_path(b) for b in logs]
+
+    def _versions(self, through: int | None = None) -> DataFrame | None:
+        return self._read(self.spark, self._version_paths(through))
+
+    @staticmethod
+    def _read(spark: SparkSession, paths: tuple[list[str], list[str]]) -> DataFrame | None:
+        parts = [spark.read.parquet(*p) for p in paths if p]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def compact(self, upto: int) -> None:
         """Write the latest version per key through batch ``upto`` as a snapshot."""
-        versions = self._versions(upto)
+        paths = self._version_paths(upto)
+        tasks = -(-_stored_bytes(self.spark, [*paths[0], *paths[1]]) // COMPACT_TASK_BYTES)
+        enough = tasks <= int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        versions = self._read(self.spark if enough else with_shuffle_partitions(self.spark, tasks), paths)
         if versions is not None:
             latest = latest_versions(versions, self.key, ORDER_COL, keep_order=True)
             latest.write.mode("overwrite").parquet(self.snapshot_path(upto))

@@ -2,6 +2,7 @@
 
 from crmlake.plans.entities import FULL_COLUMNS, normalize
 from crmlake.session import new_work_dir
+from crmlake.streaming import upsert
 from crmlake.streaming.patterns import ACTIVITY_STATE, DealPatternStream, run_pattern_stream
 from crmlake.streaming.upsert import VersionedTable, run_upsert_stream
 
@@ -28,6 +29,25 @@ def test_all_new_files_can_make_one_batch(spark, data_dir):
     assert table.current(["id"]).count() == records.select("ID").distinct().count()
 
 
+def test_compaction_gets_more_tasks_as_the_table_grows(spark, monkeypatch):
+    records = spark.range(0, 2000, 1, 4).selectExpr(
+        "string(id % 1000) ID", "sha2(string(id), 256) SUBJECT", "'2025-10-01T10:00:00+00:00' LAST_UPDATED", "'run' run_id", "0 shard",
+        "0 page_start", "id page_pos", "timestamp_ntz'2025-10-01' landed_at")
+    table = VersionedTable(spark, new_work_dir(spark, "growing"), "activity", columns=["id", "subject"], compact_every=0)
+    table.apply(records, 0)
+    expected = normalize(records, "activity", ["id", "subject"])
+    monkeypatch.setattr(upsert, "COMPACT_TASK_BYTES", 8000)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # tasks this small would be joined again
+    try:
+        table.compact(0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    snapshot = spark.read.parquet(table.snapshot_path(0))
+    assert len(snapshot.inputFiles()) > 2 * int(partitions) and spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert snapshot.count() == 1000 and table.current(["id", "subject"]).exceptAll(expected).count() == 0
+
+
 def test_feature_state_holds_what_features_need(spark, data_dir):
     work, tables = new_work_dir(spark, "features"), []
     for name in ("deal", "activity"):
